@@ -31,7 +31,8 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes``: ``(node, batch, ok)``, one row per candidate row; ``node`` is any
     comparable identity column.  ``edges``: ``(node, other)`` conflict pairs,
-    listed in both directions.  Returns ``(node, accepted)`` for every node.
+    listed in both directions.  Returns ``(node, pre, accepted)`` for every
+    node, ``pre`` telling whether it survived the earlier batches.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -48,7 +49,7 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     settled = (nodes.join(active.withColumn("_active", F.lit(True)), "node", "left")
                     .where(F.col("_active").isNull())
-                    .select("node", F.col("ok").alias("accepted")))
+                    .select("node", F.col("ok").alias("pre"), F.col("ok").alias("accepted")))
 
     earlier = both_ok.where(F.col("obatch") < F.col("batch")).select("node", "other")
     same = both_ok.where(F.col("obatch") == F.col("batch")).select("node", "other")
@@ -59,7 +60,7 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     status = status.checkpoint()
     while status.where(F.col("acc").isNull()).limit(1).count() > 0:
         status = _round(status, earlier, same).checkpoint()
-    return settled.unionByName(status.select("node", F.col("acc").alias("accepted")))
+    return settled.unionByName(status.select("node", "pre", F.col("acc").alias("accepted")))
 
 
 def _neighbour_summary(status: DataFrame, links: DataFrame, value: str) -> DataFrame:
