@@ -170,9 +170,8 @@ def load_employees(employee: DataFrame, positions: DataFrame, shift_assignment:
     return LoadResult(current, rejected)
 
 
-def load_stock(stock: DataFrame, warehouses: DataFrame, products: DataFrame) -> LoadResult:
-    """Validate counts, merge valid counts and deletes into current stock per pair."""
-    raw = stock.columns
+def stock_judgements(stock: DataFrame, warehouses: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock rows with the reasons they fail (empty when valid)."""
     df = _member(stock, warehouses, "warehouse_id", "_wh_ok")
     df = _member(df, products, "product_id", "_pr_ok")
     live = F.col("op").isin("I", "U")
@@ -183,13 +182,18 @@ def load_stock(stock: DataFrame, warehouses: DataFrame, products: DataFrame) ->
              ("warehouse_missing", live & F.col("warehouse_id").isNotNull() & ~F.col("_wh_ok")),
              ("product_missing", live & F.col("product_id").isNotNull() & ~F.col("_pr_ok")),
              ("quantity_range", live & ~F.col("quantity").between(0, 32_767))]
-    judged = df.withColumn("reasons", reasons_of(*flags))
-    valid = judged.where(F.size("reasons") == 0).select(*raw)
+    return df.withColumn("reasons", reasons_of(*flags)).select(*stock.columns, "reasons")
+
+
+def load_stock(stock: DataFrame, warehouses: DataFrame, products: DataFrame) -> LoadResult:
+    """Validate counts, merge valid counts and deletes into current stock per pair."""
+    judged = stock_judgements(stock, warehouses, products)
+    valid = judged.where(F.size("reasons") == 0).select(*stock.columns)
     latest = latest_per_key(valid, ["warehouse_id", "product_id"], ["counted_at", "batch_id"], ["op", "quantity"])
     current = (latest.where(F.col("op") != F.lit("D"))
                      .select("warehouse_id", "product_id", F.col("quantity").cast("smallint").alias("quantity"),
                              "counted_at"))
-    return LoadResult(current, judged.where(F.size("reasons") > 0).select(*raw, "reasons"))
+    return LoadResult(current, judged.where(F.size("reasons") > 0))
 
 
 # ---------------------------------------------------------------- shifts, admitted in batch order
