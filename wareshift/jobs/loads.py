@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wareshift.jobs.roster import latest_batch
 from wareshift.plans import loading as ld
 from wareshift.plans import requests as rq
-from wareshift.session import ensure_checkpoint_dir, new_run_folder
+from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
 from wareshift.sources import RawTables, read_table, write_table
 
 
@@ -32,8 +32,8 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
 
 
 def _write(spark: SparkSession, result: ld.LoadResult, out: str, table: str,
-           partition_by: list[str] | None = None) -> DataFrame:
-    write_table(result.accepted, f"{out}/{table}", partition_by)
+           partition_by: list[str] | None = None, split_by: list[str] | None = None) -> DataFrame:
+    write_table(result.accepted, f"{out}/{table}", partition_by, split_by=split_by)
     write_table(result.rejected, f"{out}/quarantine/{table}")
     return read_table(spark, f"{out}/{table}")
 
@@ -77,18 +77,19 @@ def load_stock(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 def _shift_judgements(t: RawTables) -> DataFrame:
     ensure_checkpoint_dir(t.spark)
-    return ld.judge_shifts(t.work_shift, ld.load_warehouses(t.warehouse).accepted).checkpoint()
+    return cut_lineage(ld.judge_shifts(t.work_shift, ld.load_warehouses(t.warehouse).accepted))
 
 
 def load_shifts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     res = ld.shift_result(_shift_judgements(RawTables(spark, folder)))
-    return _write(spark, res, _out(spark, "load_shifts", out), "work_shift", ["batch_id"]).select(*ld.SHIFT_OUT)
+    return _write(spark, res, _out(spark, "load_shifts", out), "work_shift", ["batch_id"],
+                  ["shift_id"]).select(*ld.SHIFT_OUT)
 
 
 def _assignment_judgements(t: RawTables, shifts: DataFrame | None = None) -> DataFrame:
     shifts = shifts if shifts is not None else ld.shift_result(_shift_judgements(t)).accepted
     employees = _employees(t).accepted
-    return ld.judge_assignments(t.shift_assignment, employees, shifts).checkpoint()
+    return cut_lineage(ld.judge_assignments(t.shift_assignment, employees, shifts))
 
 
 def load_assignments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -102,7 +103,7 @@ def gate(judged: DataFrame, mode: str, code: int, out: str, table: str) -> DataF
     """``fail``: raise ``AdmissionRejected`` and write nothing if any row is
     rejected, else write the batch.  ``quarantine``: write accepted and
     rejected rows apart.  Returns the judgements."""
-    judged = judged.checkpoint()
+    judged = cut_lineage(judged)
     rejected = judged.where(~F.col("accepted"))
     if mode == "fail":
         n = rejected.count()
@@ -164,7 +165,7 @@ def ingest_access_log(spark: SparkSession, folder: str, out: str | None = None)
     """
     path = f"{_out(spark, 'ingest_access_log', out)}/access_log"
     clean = rq.clean_access_log(RawTables(spark, folder).access_log)
-    write_table(clean, path, ["log_date"], mode="overwrite")
+    write_table(clean, path, ["log_date"], mode="overwrite", split_by=["request_id"])
     return read_table(spark, path).select(*rq.LOG_OUT)
 
 

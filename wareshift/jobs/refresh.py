@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from wareshift.functions import minute_of
 from wareshift.plans import loading as ld
 from wareshift.plans import requests as rq
-from wareshift.session import ensure_checkpoint_dir, new_run_folder
+from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
 from wareshift.sources import RawTables, read_table, write_table
 from wareshift.sources.snapshots import path_exists
 
@@ -51,8 +51,8 @@ def _step(spark: SparkSession, t: RawTables, snap: str, table: str) -> tuple[int
     def upstream(name: str) -> DataFrame:
         return read_table(spark, f"{snap}/{name}")
 
-    def put(res: ld.LoadResult, partition_by=None) -> None:
-        write_table(res.accepted, f"{snap}/{table}", partition_by, mode="overwrite")
+    def put(res: ld.LoadResult, partition_by=None, split_by=None) -> None:
+        write_table(res.accepted, f"{snap}/{table}", partition_by, mode="overwrite", split_by=split_by)
         write_table(res.rejected, f"{snap}/quarantine/{table}", mode="overwrite")
 
     if table == "product":
@@ -66,18 +66,19 @@ def _step(spark: SparkSession, t: RawTables, snap: str, table: str) -> tuple[int
     elif table == "stock":
         put(ld.load_stock(t.stock, upstream("warehouse"), upstream("product")))
     elif table == "work_shift":
-        judged = ld.judge_shifts(t.work_shift, upstream("warehouse")).checkpoint()
-        put(ld.shift_result(judged), ["batch_id"])
+        judged = cut_lineage(ld.judge_shifts(t.work_shift, upstream("warehouse")))
+        put(ld.shift_result(judged), ["batch_id"], ["shift_id"])
         raw = t.work_shift.select("shift_id", minute_of("begin_ts").alias("lo"), minute_of("end_ts").alias("hi"),
                                   "warehouse_id", "batch_id")
         return upstream(table).count(), _raw_rejected(raw, judged.where(~F.col("accepted")), ld.SHIFT_NODE)
     elif table == "shift_assignment":
-        judged = ld.judge_assignments(t.shift_assignment, upstream("employee"), upstream("work_shift")).checkpoint()
+        judged = cut_lineage(ld.judge_assignments(t.shift_assignment, upstream("employee"), upstream("work_shift")))
         put(ld.assignment_result(judged))
         return upstream(table).count(), _raw_rejected(t.shift_assignment, judged.where(~F.col("accepted")),
                                                       ld.ASSIGN_NODE)
     elif table == "access_log":
-        write_table(rq.clean_access_log(t.access_log), f"{snap}/{table}", ["log_date"], mode="overwrite")
+        write_table(rq.clean_access_log(t.access_log), f"{snap}/{table}", ["log_date"], mode="overwrite",
+                    split_by=["request_id"])
         return upstream(table).count(), 0
     return upstream(table).count(), read_table(spark, f"{snap}/quarantine/{table}").count()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wareshift.jobs import loads
 from wareshift.plans import access as ac
 from wareshift.plans import loading as ld
-from wareshift.session import ensure_checkpoint_dir, new_run_folder
+from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
 from wareshift.sources import RawTables
 from wareshift.streaming import jobs as sj
 
@@ -41,15 +41,15 @@ def stream_assignment_admission(spark: SparkSession, folder: str, out: str | Non
                                 max_files: int | None = None) -> DataFrame:
     out = _start(spark, "stream_assignment_admission", out)
     t = RawTables(spark, folder)
-    shifts = ld.shift_result(loads._shift_judgements(t)).accepted.checkpoint()
-    employees = loads._employees(t).accepted.checkpoint()
+    shifts = cut_lineage(ld.shift_result(loads._shift_judgements(t)).accepted)
+    employees = cut_lineage(loads._employees(t).accepted)
     q = sj.assignment_admission_stream(spark, folder, employees, shifts, out, max_files)
     sj.run_to_end(q)
     return sj.accepted_table(spark, out, sj.ASSIGN_ACCEPTED)
 
 
 def _lookup(t: RawTables) -> DataFrame:
-    return ac.verdict_lookup(t.role_member, t.access_rule, t.db_object).checkpoint()
+    return cut_lineage(ac.verdict_lookup(t.role_member, t.access_rule, t.db_object))
 
 
 def stream_access_audit(spark: SparkSession, folder: str, out: str | None = None,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wareshift.session import ensure_checkpoint_dir
+from wareshift.session import ensure_checkpoint_dir, cut_lineage
 
 
 def dense_sequence(df: DataFrame, order: list[str], out: str = "seq",
@@ -29,7 +29,7 @@ def dense_sequence(df: DataFrame, order: list[str], out: str = "seq",
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint()
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first",

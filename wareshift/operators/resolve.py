@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareshift.session import ensure_checkpoint_dir
+from wareshift.session import ensure_checkpoint_dir, cut_lineage
 
 
 def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                     .where(F.col("node") != F.col("other"))
                     .select("node", "batch", "other", "obatch")
                     .distinct())
-    both_ok = both_ok.checkpoint()
+    both_ok = cut_lineage(both_ok)
     active = both_ok.select("node").distinct()
 
     settled = (nodes.join(active.withColumn("_active", F.lit(True)), "node", "left")
@@ -57,9 +57,9 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     status = (active.join(ok_nodes, "node")
                     .select("node", F.lit(None).cast("boolean").alias("pre"),
                             F.lit(None).cast("boolean").alias("acc")))
-    status = status.checkpoint()
+    status = cut_lineage(status)
     while status.where(F.col("acc").isNull()).limit(1).count() > 0:
-        status = _round(status, earlier, same).checkpoint()
+        status = cut_lineage(_round(status, earlier, same))
     return settled.unionByName(status.select("node", "pre", F.col("acc").alias("accepted")))
 
 

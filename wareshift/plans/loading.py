@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wareshift.functions import age_years, fold, is_blank, minute_of, parse_ymd, ts_of_minute
 from wareshift.operators import latest_per_key, meeting_pairs, resolve_in_batch_order
 from wareshift.plans.roster import MIN_REST
-from wareshift.session import ensure_checkpoint_dir
+from wareshift.session import ensure_checkpoint_dir, cut_lineage
 
 OVERLAP_CODE = 51001
 REST_CODE = 51002
@@ -238,7 +238,7 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
     ``reasons``.
     """
     ensure_checkpoint_dir(work_shift.sparkSession)
-    warehouses = warehouses.select("warehouse_id").distinct().checkpoint()
+    warehouses = cut_lineage(warehouses.select("warehouse_id").distinct())
     rows = _shift_rows(work_shift)
     rows = _member(rows, warehouses, "warehouse_id", "_wh_ok")
     same_batch = (rows.where(F.col("shift_id").isNotNull()).groupBy("shift_id", "batch_id")
@@ -258,7 +258,7 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
               ("warehouse_missing", F.col("warehouse_id").isNotNull() & ~F.col("_wh_ok")),
               ("duplicate_key", (F.col("_versions") > 1) | F.col("_hist_dup")),
               ("overlap", F.col("_hist_overlap"))]
-    rows = rows.withColumn("_static", reasons_of(*static)).checkpoint()
+    rows = cut_lineage(rows.withColumn("_static", reasons_of(*static)))
 
     ok = rows.where(F.size("_static") == 0).select(*SHIFT_NODE)
     node = F.struct(*[F.col(c) for c in SHIFT_NODE])
@@ -295,7 +295,7 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
 
 
 def load_shifts(work_shift: DataFrame, warehouses: DataFrame) -> LoadResult:
-    judged = judge_shifts(work_shift, warehouses).checkpoint()
+    judged = cut_lineage(judge_shifts(work_shift, warehouses))
     return shift_result(judged)
 
 
@@ -335,9 +335,9 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
     batches (``employee_id, shift_id, batch_id``).
     """
     ensure_checkpoint_dir(shift_assignment.sparkSession)
-    employees = employees.select("employee_id").distinct().checkpoint()
-    times = (shifts.select("shift_id", minute_of("begin_ts").alias("lo"), minute_of("end_ts").alias("hi"))
-                   .checkpoint())
+    employees = cut_lineage(employees.select("employee_id").distinct())
+    times = cut_lineage(shifts.select("shift_id", minute_of("begin_ts").alias("lo"),
+                                      minute_of("end_ts").alias("hi")))
     rows = shift_assignment.select(*ASSIGN_NODE).distinct()
     rows = _member(rows, employees, "employee_id", "_emp_ok")
     rows = rows.join(times, "shift_id", "left")
@@ -352,7 +352,7 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
               ("shift_missing", F.col("shift_id").isNotNull() & F.col("lo").isNull()),
               ("duplicate_key", F.col("_hist_dup")),
               ("rest", F.col("_hist_rest"))]
-    rows = rows.withColumn("_static", reasons_of(*static)).checkpoint()
+    rows = cut_lineage(rows.withColumn("_static", reasons_of(*static)))
 
     ok = rows.where(F.size("_static") == 0).select(*ASSIGN_NODE, "lo", "hi")
     node = F.struct(*[F.col(c) for c in ASSIGN_NODE])
@@ -399,7 +399,7 @@ def assignment_result(judged: DataFrame) -> LoadResult:
 
 
 def load_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts: DataFrame) -> LoadResult:
-    return assignment_result(judge_assignments(shift_assignment, employees, shifts).checkpoint())
+    return assignment_result(cut_lineage(judge_assignments(shift_assignment, employees, shifts)))
 
 
 # ---------------------------------------------------------------- reports over loads

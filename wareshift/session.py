@@ -60,3 +60,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{work_root(spark)}/wareshift-runs/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and return the re-read plan.
+
+    The input is persisted first, because a reliable checkpoint otherwise
+    computes it twice (once for the action, once for the file write).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out

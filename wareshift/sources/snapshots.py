@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> str:
-    """Write ``df`` as Parquet at ``path``; refuse to overwrite by default."""
+                mode: str = "errorifexists", split_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet at ``path``; refuse to overwrite by default.
+
+    With ``partition_by`` the rows are first range partitioned on the
+    partition columns (then ``split_by``), so each task writes a contiguous
+    run of partition values instead of a file for every value it happens to
+    hold, and a value with very many rows is still split across tasks.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(split_by or []))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from wareshift.session import cut_lineage
 from pyspark.sql import types as T
 
 from wareshift.operators import latest_per_key
@@ -54,7 +56,7 @@ def stock_merge_stream(spark: SparkSession, folder: str, warehouses: DataFrame,
     pr = products.select("product_id").distinct().cache()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        judged = ld.stock_judgements(batch, wh, pr).checkpoint()
+        judged = cut_lineage(ld.stock_judgements(batch, wh, pr))
         valid = judged.where(F.size("reasons") == 0).select(*batch.columns)
         latest = latest_per_key(valid, ["warehouse_id", "product_id"], ["counted_at", "batch_id"], ["op", "quantity"])
         _write_batch(latest.select(*STOCK_DELTA.fieldNames()), f"{out}/deltas", batch_id)
@@ -88,7 +90,7 @@ def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFra
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         history = read_batches(spark, f"{out}/accepted", SHIFT_ACCEPTED, exclude=batch_id)
-        judged = ld.judge_shifts(batch, wh, history=history).checkpoint()
+        judged = cut_lineage(ld.judge_shifts(batch, wh, history=history))
         res = ld.shift_result(judged)
         _write_batch(res.accepted, f"{out}/accepted", batch_id)
         _write_batch(res.rejected, f"{out}/quarantine", batch_id)
@@ -107,7 +109,7 @@ def assignment_admission_stream(spark: SparkSession, folder: str, employees: Dat
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         history = read_batches(spark, f"{out}/accepted", ASSIGN_ACCEPTED, exclude=batch_id)
-        judged = ld.judge_assignments(batch, emp, sh, history=history).checkpoint()
+        judged = cut_lineage(ld.judge_assignments(batch, emp, sh, history=history))
         res = ld.assignment_result(judged)
         _write_batch(res.accepted, f"{out}/accepted", batch_id)
         _write_batch(res.rejected, f"{out}/quarantine", batch_id)
