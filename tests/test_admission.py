@@ -146,3 +146,26 @@ def test_gate_fail_mode_writes_nothing(spark, scratch):
     assert verdict == {2: (False, ["overlap"]), 3: (False, ["overlap"]), 4: (True, [])}
     assert spark.read.parquet(scratch + "/q/work_shift").count() == 1
     assert spark.read.parquet(scratch + "/q/quarantine/work_shift").count() == 2
+
+
+def test_gates_agree_with_the_full_admission(spark, scratch):
+    """Gating batch B against the stored result equals batch B's part of the full run."""
+    path = data_dir("sf0.01")
+    t = RawTables(spark, path)
+    full = ld.judge_shifts(t.work_shift, ld.load_warehouses(t.warehouse).accepted)
+    busy = [r.batch_id for r in full.where(~F.col("accepted")).groupBy("batch_id").count()
+            .orderBy(F.desc("count"), "batch_id").limit(2).collect()]
+    for b in busy:
+        got = loads.admit_shift_batch(spark, path, batch=b, out=f"{scratch}/s{b}")
+        want = full.where(F.col("batch_id") == b).select("shift_id", "begin_ts", "end_ts", "warehouse_id",
+                                                          "accepted", "reasons")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    shifts = ld.shift_result(full).accepted
+    employees = ld.load_employees(t.employee, ld.load_positions(t.job_position).accepted, t.shift_assignment).accepted
+    full_a = ld.judge_assignments(t.shift_assignment, employees, shifts)
+    busy = [r.batch_id for r in full_a.where(F.array_contains("reasons", "rest")).groupBy("batch_id").count()
+            .orderBy(F.desc("count"), "batch_id").limit(2).collect()]
+    for b in busy:
+        got = loads.admit_assignment_batch(spark, path, batch=b, out=f"{scratch}/a{b}")
+        want = full_a.where(F.col("batch_id") == b).select("employee_id", "shift_id", "accepted", "reasons")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
