@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wareshift.functions import norm_action, norm_name, norm_user
 from wareshift.operators import broadcast_if_small
+from wareshift.session import cut_lineage
 
 CELL = ["schema_name", "object_name", "column_name", "action"]
 POLICY_ROWS_LIMIT = 5_000_000
@@ -235,12 +236,13 @@ def access_heavy_hitters(access_log: DataFrame, share: float = 0.01) -> DataFram
     Requests are de-duplicated by id (one shuffle on the id), counted per user
     with map-side partial aggregation (a user issuing a third of all requests
     costs one partial count per task), and compared with the total, a single
-    row.
+    row.  The per-user counts are checkpointed, so the log is read once for
+    both the counts and the total.
     """
     reqs = (access_log.where(F.col("request_id").isNotNull())
                       .select("request_id", norm_user("user_name").alias("user_name"))
                       .dropDuplicates(["request_id"]))
-    per_user = reqs.groupBy("user_name").agg(F.count(F.lit(1)).alias("requests"))
+    per_user = cut_lineage(reqs.groupBy("user_name").agg(F.count(F.lit(1)).alias("requests")))
     total = per_user.agg(F.sum("requests").alias("_n"))
     return (per_user.crossJoin(F.broadcast(total))
                     .where(F.col("requests") >= F.lit(share) * F.col("_n"))

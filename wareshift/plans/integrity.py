@@ -98,18 +98,27 @@ def row_rules(table: str) -> list[RowRule]:
 ROW_TABLES = ["product", "warehouse", "stock", "job_position", "employee", "work_shift", "shift_assignment"]
 
 
-def _failures(df: DataFrame, table: str, rule: RowRule, value_name: str | None) -> DataFrame:
-    cols = [F.lit(table).alias("table_name"), F.lit(rule.column).cast("string").alias("column_name"),
-            row_key(table, df.schema).alias("row_key")]
-    if value_name:
-        cols.append(rule.value.alias(value_name))
-    return df.where(rule.fails).select(*cols)
-
-
 def row_check(tables: dict[str, DataFrame], rule_name: str, value_name: str | None = None) -> DataFrame:
-    """All failures of one row rule across the tables that declare it."""
-    parts = [_failures(tables[t], t, r, value_name)
-             for t in ROW_TABLES if t in tables for r in row_rules(t) if r.rule == rule_name]
+    """All failures of one row rule, one pass over each table that declares it.
+
+    Every column the rule applies to is tested in the same pass: the row's
+    failures form an array that is exploded, so a table is read once however
+    many of its columns the rule covers.
+    """
+    parts = []
+    for table in ROW_TABLES:
+        rules = [r for r in row_rules(table) if r.rule == rule_name]
+        if table not in tables or not rules:
+            continue
+        df = tables[table]
+        hits = F.array(*[F.when(r.fails, F.struct(
+            F.lit(r.column).cast("string").alias("column_name"),
+            *([r.value.alias("value")] if value_name else []))) for r in rules])
+        exploded = df.select(row_key(table, df.schema).alias("row_key"), F.explode(hits).alias("_h"))
+        cols = [F.lit(table).alias("table_name"), F.col("_h.column_name").alias("column_name"), "row_key"]
+        if value_name:
+            cols.append(F.col("_h.value").alias(value_name))
+        parts.append(exploded.where(F.col("_h").isNotNull()).select(*cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

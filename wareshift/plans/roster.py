@@ -20,26 +20,36 @@ from wareshift.operators import meeting_pairs
 MIN_SHIFT, MAX_SHIFT, MIN_REST = 480, 1440, 480
 
 
+def _minute_rows(work_shift: DataFrame) -> DataFrame:
+    return (work_shift.where(F.col("begin_ts").isNotNull() & F.col("end_ts").isNotNull()
+                             & F.col("warehouse_id").isNotNull())
+                      .select("shift_id", minute_of("begin_ts").alias("lo"), minute_of("end_ts").alias("hi"),
+                              "warehouse_id", "batch_id"))
+
+
+def _with_times(df: DataFrame) -> DataFrame:
+    return (df.withColumn("minutes", F.col("hi") - F.col("lo"))
+              .withColumn("begin_ts", ts_of_minute("lo"))
+              .withColumn("end_ts", ts_of_minute("hi")))
+
+
 def rounded_shifts(work_shift: DataFrame) -> DataFrame:
     """Distinct shift rows with times set, as minute intervals and their length."""
-    rows = (work_shift.where(F.col("begin_ts").isNotNull() & F.col("end_ts").isNotNull()
-                             & F.col("warehouse_id").isNotNull())
-                      .select("shift_id", "begin_ts", "end_ts", "warehouse_id", "batch_id")
-                      .distinct())
-    return (rows.withColumn("lo", minute_of("begin_ts"))
-                .withColumn("hi", minute_of("end_ts"))
-                .withColumn("minutes", F.col("hi") - F.col("lo"))
-                .select("shift_id", ts_of_minute("lo").alias("begin_ts"),
-                        ts_of_minute("hi").alias("end_ts"), "warehouse_id", "batch_id",
-                        "lo", "hi", "minutes"))
+    rows = _with_times(_minute_rows(work_shift).distinct())
+    return rows.select("shift_id", "begin_ts", "end_ts", "warehouse_id", "batch_id", "lo", "hi", "minutes")
 
 
 def valid_shifts(work_shift: DataFrame, with_batch: bool = False) -> DataFrame:
-    """Valid shifts: (shift_id, begin_ts, end_ts, warehouse_id[, batch_id], lo, hi, minutes)."""
-    s = rounded_shifts(work_shift).where(F.col("minutes").between(MIN_SHIFT, MAX_SHIFT))
-    if with_batch:
-        return s
-    return s.drop("batch_id").distinct()
+    """Valid shifts: (shift_id, begin_ts, end_ts, warehouse_id[, batch_id], lo, hi, minutes).
+
+    Rounding, the duration filter and the projection run before the single
+    ``distinct``, so the rows are shuffled once.
+    """
+    keep = ["shift_id", "lo", "hi", "warehouse_id"] + (["batch_id"] if with_batch else [])
+    rows = (_minute_rows(work_shift).where((F.col("hi") - F.col("lo")).between(MIN_SHIFT, MAX_SHIFT))
+                                    .select(*keep).distinct())
+    out = ["shift_id", "begin_ts", "end_ts", "warehouse_id"] + (["batch_id"] if with_batch else [])
+    return _with_times(rows).select(*out, "lo", "hi", "minutes")
 
 
 def assignments(shift_assignment: DataFrame) -> DataFrame:
@@ -152,7 +162,8 @@ def close_pairs(mine: DataFrame, held: DataFrame, min_rest: int = MIN_REST,
 def rest_violations(shift_assignment: DataFrame, shifts: DataFrame, min_rest: int = MIN_REST,
                     compat: bool = False) -> DataFrame:
     """Whole-table audit: each employee's shift pairs with too little rest, lower id first."""
-    mine = assigned_valid_shifts(shift_assignment, shifts).select("employee_id", "shift_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "lo", "hi").distinct()
+    mine = assignments(shift_assignment).join(times, "shift_id")
     pairs = close_pairs(mine, mine, min_rest, compat)
     return pairs.where(F.col("shift_id") < F.col("other_shift_id"))
 
@@ -165,7 +176,7 @@ def rest_violations_incoming(shift_assignment: DataFrame, shifts: DataFrame, bat
     new pairs (conflicting new pairs then appear in both directions).
     """
     rows = shift_assignment.where(F.col("employee_id").isNotNull() & F.col("shift_id").isNotNull())
-    times = shifts.select("shift_id", "lo", "hi")
+    times = shifts.select("shift_id", "lo", "hi").distinct()
     new = (rows.where(F.col("batch_id") == F.lit(batch)).select("employee_id", "shift_id")
                .distinct().join(times, "shift_id"))
     held_rows = rows.where(F.col("batch_id") < F.lit(batch)) if compat else rows.where(
@@ -176,8 +187,8 @@ def rest_violations_incoming(shift_assignment: DataFrame, shifts: DataFrame, bat
 
 def double_booked_employees(shift_assignment: DataFrame, shifts: DataFrame) -> DataFrame:
     """Shift pairs of one employee at different warehouses whose times meet."""
-    mine = assigned_valid_shifts(shift_assignment, shifts).select(
-        "employee_id", "shift_id", "warehouse_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "warehouse_id", "lo", "hi").distinct()
+    mine = assignments(shift_assignment).join(times, "shift_id")
     a = mine
     b = mine.select("employee_id", F.col("shift_id").alias("other_shift_id"),
                     F.col("warehouse_id").alias("other_warehouse_id"),
@@ -199,8 +210,8 @@ def employee_min_rest(shift_assignment: DataFrame, shifts: DataFrame) -> DataFra
     between neighbours in time order, found with ``lead``.  Both candidate
     sets are combined and the least (rest, shift, other) tuple kept.
     """
-    mine = assigned_valid_shifts(shift_assignment, shifts).select(
-        "employee_id", "shift_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "lo", "hi").distinct()
+    mine = assignments(shift_assignment).join(times, "shift_id")
     a = mine
     b = mine.select("employee_id", F.col("shift_id").alias("other_shift_id"),
                     F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))

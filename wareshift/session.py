@@ -41,11 +41,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints."""
+    """The shared folder for written tables and checkpoints.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
+    under the session's warehouse directory, which is shared storage on a
+    cluster, and the setting is filled in with it.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: point it at a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/wareshift-work"
+        spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
