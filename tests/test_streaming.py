@@ -73,3 +73,29 @@ def test_daily_counts_stream_matches_batch(spark, scratch):
     _release(hidden, later)
     final = streams.daily_access_counts(spark, staged, out=out, max_files=1)
     assert rows_of_spark(final) == rows_of_spark(access.daily_access_counts_batch(spark, folder))
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (streams.stream_shift_admission, loads.load_shifts),
+    (streams.stream_assignment_admission, loads.load_assignments),
+    (streams.stream_stock_merge, loads.load_stock),
+])
+def test_replayed_batch_changes_nothing(spark, scratch, stream_job, batch_job):
+    """A crash after a batch was written but before it was committed replays
+    that batch on restart; it must replace its own output, not collide with it."""
+    folder = data_dir("sf0.001")
+    name = {"stream_shift_admission": "work_shift", "stream_assignment_admission": "shift_assignment",
+            "stream_stock_merge": "stock"}[stream_job.__name__]
+    key = "counted_at" if name == "stock" else "batch_id"
+    staged, hidden, later = _stage(scratch, folder, name, key)
+    _release(hidden, later)
+    out = f"{scratch}/out"
+    stream_job(spark, staged, out=out, max_files=1)
+    commits = sorted(int(f) for f in os.listdir(f"{out}/checkpoint/commits") if f.isdigit())
+    os.remove(f"{out}/checkpoint/commits/{commits[-1]}")
+    crc = f"{out}/checkpoint/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    final = stream_job(spark, staged, out=out, max_files=1)
+    expected = batch_job(spark, folder)
+    assert rows_of_spark(final.select(*expected.columns)) == rows_of_spark(expected)

@@ -202,37 +202,54 @@ def double_booked_employees(shift_assignment: DataFrame, shifts: DataFrame) -> D
                  .distinct())
 
 
+def _ordered(first_id, first_lo, first_hi, second_id, second_lo, second_hi):
+    """A candidate pair written with the lower shift id first."""
+    swap = first_id > second_id
+    pick = lambda a, b: F.when(swap, b).otherwise(a)
+    return [pick(first_id, second_id).alias("shift_id"), pick(first_lo, second_lo).alias("lo"),
+            pick(first_hi, second_hi).alias("hi"), pick(second_id, first_id).alias("other_shift_id"),
+            pick(second_lo, first_lo).alias("o_lo"), pick(second_hi, first_hi).alias("o_hi")]
+
+
 def employee_min_rest(shift_assignment: DataFrame, shifts: DataFrame) -> DataFrame:
     """Each employee's shortest rest between two of their shifts, and that pair.
 
     If two shifts meet, the minimum is among meeting pairs (rest <= 0), found
     by the binned join.  Otherwise the shifts are disjoint and the minimum is
-    between neighbours in time order, found with ``lead``.  Both candidate
-    sets are combined and the least (rest, shift, other) tuple kept.
+    between neighbours in begin order.  Neighbours are found in two steps so
+    that no window holds all of one employee's shifts: within each
+    (employee, day) with ``lead``, then across days from one summary row per
+    (employee, day) (last shift of a day, first shift of the next day with
+    shifts), a window bounded by the calendar.  The least (rest, shift,
+    other) tuple over all candidates wins.
     """
     times = shifts.select("shift_id", "lo", "hi").distinct()
-    mine = assignments(shift_assignment).join(times, "shift_id")
-    a = mine
-    b = mine.select("employee_id", F.col("shift_id").alias("other_shift_id"),
-                    F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
+    mine = assignments(shift_assignment).join(times, "shift_id").withColumn("_day", F.floor(F.col("lo") / 1440))
+    a = mine.select("employee_id", "shift_id", "lo", "hi")
+    b = a.select("employee_id", F.col("shift_id").alias("other_shift_id"),
+                 F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
     meeting = (meeting_pairs(a, b, ["employee_id"], ("lo", "hi"), ("o_lo", "o_hi"))
                .where(F.col("shift_id") < F.col("other_shift_id"))
                .select("employee_id", "shift_id", "lo", "hi", "other_shift_id", "o_lo", "o_hi"))
-    w = Window.partitionBy("employee_id").orderBy("lo", "shift_id")
+    in_day = Window.partitionBy("employee_id", "_day").orderBy("lo", "shift_id")
     nxt = (mine.select("employee_id", "shift_id", "lo", "hi",
-                       F.lead("shift_id").over(w).alias("n_id"),
-                       F.lead("lo").over(w).alias("n_lo"),
-                       F.lead("hi").over(w).alias("n_hi"))
+                       F.lead("shift_id").over(in_day).alias("n_id"),
+                       F.lead("lo").over(in_day).alias("n_lo"),
+                       F.lead("hi").over(in_day).alias("n_hi"))
                .where(F.col("n_id").isNotNull()))
-    neighbours = nxt.select(
-        "employee_id",
-        F.least("shift_id", "n_id").alias("shift_id"),
-        F.when(F.col("shift_id") < F.col("n_id"), F.col("lo")).otherwise(F.col("n_lo")).alias("lo"),
-        F.when(F.col("shift_id") < F.col("n_id"), F.col("hi")).otherwise(F.col("n_hi")).alias("hi"),
-        F.greatest("shift_id", "n_id").alias("other_shift_id"),
-        F.when(F.col("shift_id") < F.col("n_id"), F.col("n_lo")).otherwise(F.col("lo")).alias("o_lo"),
-        F.when(F.col("shift_id") < F.col("n_id"), F.col("n_hi")).otherwise(F.col("hi")).alias("o_hi"))
-    cands = meeting.unionByName(neighbours).where(F.col("shift_id") != F.col("other_shift_id"))
+    same_day = nxt.select("employee_id", *_ordered(F.col("shift_id"), F.col("lo"), F.col("hi"),
+                                                   F.col("n_id"), F.col("n_lo"), F.col("n_hi")))
+    days = mine.groupBy("employee_id", "_day").agg(
+        F.max(F.struct("lo", "shift_id", "hi")).alias("_last"),
+        F.min(F.struct("lo", "shift_id", "hi")).alias("_first"))
+    by_day = Window.partitionBy("employee_id").orderBy("_day")
+    across = (days.select("employee_id", "_last", F.lead("_first").over(by_day).alias("_next"))
+                  .where(F.col("_next").isNotNull()))
+    next_day = across.select("employee_id", *_ordered(
+        F.col("_last.shift_id"), F.col("_last.lo"), F.col("_last.hi"),
+        F.col("_next.shift_id"), F.col("_next.lo"), F.col("_next.hi")))
+    cands = (meeting.unionByName(same_day).unionByName(next_day)
+             .where(F.col("shift_id") != F.col("other_shift_id")))
     rest = rest_minutes(F.col("lo"), F.col("hi"), F.col("o_lo"), F.col("o_hi"))
     best = F.min(F.struct(rest.alias("r"), F.col("shift_id").alias("s"),
                           F.col("other_shift_id").alias("o")))
