@@ -57,7 +57,6 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     status = (active.join(ok_nodes, "node")
                     .select("node", F.lit(None).cast("boolean").alias("pre"),
                             F.lit(None).cast("boolean").alias("acc")))
-    status = cut_lineage(status)
     while status.where(F.col("acc").isNull()).limit(1).count() > 0:
         status = cut_lineage(_round(status, earlier, same))
     return settled.unionByName(status.select("node", "pre", F.col("acc").alias("accepted")))

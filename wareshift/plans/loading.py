@@ -238,7 +238,7 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
     ``reasons``.
     """
     ensure_checkpoint_dir(work_shift.sparkSession)
-    warehouses = cut_lineage(warehouses.select("warehouse_id").distinct())
+    warehouses = warehouses.select("warehouse_id").distinct()
     rows = _shift_rows(work_shift)
     rows = _member(rows, warehouses, "warehouse_id", "_wh_ok")
     same_batch = (rows.where(F.col("shift_id").isNotNull()).groupBy("shift_id", "batch_id")
@@ -266,32 +266,49 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
     b = ok.select(node.alias("other"), "warehouse_id", F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
     overlap_edges = (meeting_pairs(a, b, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
                      .select("node", "other").where(F.col("node") != F.col("other")))
+    overlap_edges = overlap_edges.unionByName(overlap_edges.select(
+        F.col("other").alias("node"), F.col("node").alias("other")))
     dup_edges = (ok.select(node.alias("node"), "shift_id")
                    .join(ok.select(node.alias("other"), "shift_id"), "shift_id")
                    .where(F.col("node.batch_id") != F.col("other.batch_id")).select("node", "other"))
-    overlap_edges = overlap_edges.unionByName(overlap_edges.select(
-        F.col("other").alias("node"), F.col("node").alias("other")))
-    edges = overlap_edges.unionByName(dup_edges).distinct()
+    edges = cut_lineage(overlap_edges.withColumn("kind", F.lit("overlap"))
+                        .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))).distinct())
     nodes = ok.select(node.alias("node"), F.col("batch_id").alias("batch"), F.lit(True).alias("ok"))
-    status = resolve_in_batch_order(nodes, edges)
-    status = status.select(*[F.col("node")[c].alias(c) for c in SHIFT_NODE], "pre", "accepted")
-
-    accepted = status.where(F.col("accepted")).select(*SHIFT_NODE)
-    rows = _earlier_meeting(rows, accepted, "_inc_overlap")
-    rows = _earlier_same_key(rows, accepted, ["shift_id"], SHIFT_NODE, "_inc_dup")
-    pre_nodes = status.where(F.col("pre")).select(node.alias("node"))
-    blocked_in_batch = (overlap_edges.join(pre_nodes, "node", "left_semi")
-                        .join(pre_nodes.select(F.col("node").alias("other")), "other", "left_semi")
-                        .join(nodes.select("node", F.col("batch").alias("_nb")), "node")
-                        .where(F.col("other.batch_id") == F.col("_nb"))
-                        .select(*[F.col("node")[c].alias(c) for c in SHIFT_NODE]).distinct()
-                        .withColumn("_batch_overlap", F.lit(True)))
-    rows = rows.join(blocked_in_batch, SHIFT_NODE, "left")
-    reasons = F.array_sort(F.array_distinct(F.concat(
-        F.col("_static"),
-        reasons_of(("overlap", F.col("_inc_overlap") | F.col("_batch_overlap")),
-                   ("duplicate_key", F.col("_inc_dup"))))))
-    return rows.select(*SHIFT_OUT, "lo", "hi", (F.size(reasons) == 0).alias("accepted"), reasons.alias("reasons"))
+    status = resolve_in_batch_order(nodes, edges.select("node", "other"))
+    flags = _edge_reasons(edges, status, "overlap")
+    decided = (status.join(flags, "node", "left")
+                     .select(*[F.col("node")[c].alias(c) for c in SHIFT_NODE], "_edge_reasons"))
+    good = rows.where(F.size("_static") == 0).join(decided, SHIFT_NODE).withColumn(
+        "reasons", F.coalesce(F.col("_edge_reasons"), F.array().cast("array<string>")))
+
+    accepted = decided.where(F.size(F.coalesce("_edge_reasons", F.array())) == 0).select(*SHIFT_NODE)
+    bad = rows.where(F.size("_static") > 0)
+    bad = _earlier_meeting(bad, accepted, "_inc_overlap")
+    bad = _earlier_same_key(bad, accepted, ["shift_id"], SHIFT_NODE, "_inc_dup")
+    bad = bad.withColumn("reasons", F.array_sort(F.array_distinct(F.concat(
+        F.col("_static"), reasons_of(("overlap", F.col("_inc_overlap")), ("duplicate_key", F.col("_inc_dup")))))))
+    cols = [*SHIFT_OUT, "lo", "hi", "reasons"]
+    judged = good.select(*cols).unionByName(bad.select(*cols))
+    return judged.select(*SHIFT_OUT, "lo", "hi", (F.size("reasons") == 0).alias("accepted"), "reasons")
+
+
+def _edge_reasons(edges: DataFrame, status: DataFrame, batch_rule: str) -> DataFrame:
+    """Reasons a row passing its own rules was rejected, read off its conflict edges.
+
+    An edge to an accepted row of an earlier batch rejects for the edge's
+    rule; an edge of ``batch_rule`` to a row of the same batch that also got
+    past the earlier batches rejects both.
+    """
+    me = status.select("node", F.col("pre").alias("_pre"))
+    other = status.select(F.col("node").alias("other"), F.col("pre").alias("_o_pre"),
+                          F.col("accepted").alias("_o_acc"))
+    e = edges.join(me, "node").join(other, "other")
+    earlier = F.col("other.batch_id") < F.col("node.batch_id")
+    same = F.col("other.batch_id") == F.col("node.batch_id")
+    hit = (F.when(earlier & F.col("_o_acc"), F.col("kind"))
+            .when(same & (F.col("kind") == batch_rule) & F.col("_pre") & F.col("_o_pre"), F.col("kind")))
+    return (e.where(hit.isNotNull()).groupBy("node")
+             .agg(F.array_sort(F.collect_set(hit)).alias("_edge_reasons")))
 
 
 def load_shifts(work_shift: DataFrame, warehouses: DataFrame) -> LoadResult:
@@ -335,7 +352,7 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
     batches (``employee_id, shift_id, batch_id``).
     """
     ensure_checkpoint_dir(shift_assignment.sparkSession)
-    employees = cut_lineage(employees.select("employee_id").distinct())
+    employees = employees.select("employee_id").distinct()
     times = cut_lineage(shifts.select("shift_id", minute_of("begin_ts").alias("lo"),
                                       minute_of("end_ts").alias("hi")))
     rows = shift_assignment.select(*ASSIGN_NODE).distinct()
@@ -370,26 +387,26 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
     dup_edges = (ok.select(node.alias("node"), "employee_id", "shift_id")
                    .join(ok.select(node.alias("other"), "employee_id", "shift_id"), ["employee_id", "shift_id"])
                    .where(F.col("node.batch_id") != F.col("other.batch_id")).select("node", "other"))
-    edges = rest_edges.unionByName(dup_edges).distinct()
+    edges = cut_lineage(rest_edges.withColumn("kind", F.lit("rest"))
+                        .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))).distinct())
     nodes = ok.select(node.alias("node"), F.col("batch_id").alias("batch"), F.lit(True).alias("ok"))
-    status = resolve_in_batch_order(nodes, edges)
-    status = status.select(*[F.col("node")[c].alias(c) for c in ASSIGN_NODE], "pre", "accepted")
-
-    accepted = status.where(F.col("accepted")).select(*ASSIGN_NODE).join(times, "shift_id")
-    rows = _earlier_same_key(rows, accepted, ["employee_id", "shift_id"], ASSIGN_NODE, "_inc_dup")
-    rows = _earlier_close(rows, accepted, "_inc_rest", min_rest)
-    pre_nodes = status.where(F.col("pre")).select(node.alias("node"))
-    blocked_in_batch = (rest_edges.join(pre_nodes, "node", "left_semi")
-                        .join(pre_nodes.select(F.col("node").alias("other")), "other", "left_semi")
-                        .where(F.col("other.batch_id") == F.col("node.batch_id"))
-                        .select(*[F.col("node")[c].alias(c) for c in ASSIGN_NODE]).distinct()
-                        .withColumn("_batch_rest", F.lit(True)))
-    rows = rows.join(blocked_in_batch, ASSIGN_NODE, "left")
-    reasons = F.array_sort(F.array_distinct(F.concat(
-        F.col("_static"),
-        reasons_of(("rest", F.col("_inc_rest") | F.col("_batch_rest")),
-                   ("duplicate_key", F.col("_inc_dup"))))))
-    return rows.select(*ASSIGN_NODE, (F.size(reasons) == 0).alias("accepted"), reasons.alias("reasons"))
+    status = resolve_in_batch_order(nodes, edges.select("node", "other"))
+    flags = _edge_reasons(edges, status, "rest")
+    decided = (status.join(flags, "node", "left")
+                     .select(*[F.col("node")[c].alias(c) for c in ASSIGN_NODE], "_edge_reasons"))
+    good = rows.where(F.size("_static") == 0).join(decided, ASSIGN_NODE).withColumn(
+        "reasons", F.coalesce(F.col("_edge_reasons"), F.array().cast("array<string>")))
+
+    accepted = (decided.where(F.size(F.coalesce("_edge_reasons", F.array())) == 0)
+                       .select(*ASSIGN_NODE).join(times, "shift_id"))
+    bad = rows.where(F.size("_static") > 0)
+    bad = _earlier_same_key(bad, accepted, ["employee_id", "shift_id"], ASSIGN_NODE, "_inc_dup")
+    bad = _earlier_close(bad, accepted, "_inc_rest", min_rest)
+    bad = bad.withColumn("reasons", F.array_sort(F.array_distinct(F.concat(
+        F.col("_static"), reasons_of(("rest", F.col("_inc_rest")), ("duplicate_key", F.col("_inc_dup")))))))
+    cols = [*ASSIGN_NODE, "reasons"]
+    judged = good.select(*cols).unionByName(bad.select(*cols))
+    return judged.select(*ASSIGN_NODE, (F.size("reasons") == 0).alias("accepted"), "reasons")
 
 
 def assignment_result(judged: DataFrame) -> LoadResult:

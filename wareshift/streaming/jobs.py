@@ -52,8 +52,8 @@ def stock_merge_stream(spark: SparkSession, folder: str, warehouses: DataFrame,
     Ordering is by ``counted_at`` then ``batch_id``, never by arrival, so late
     rows and repeated rows change nothing.
     """
-    wh = warehouses.select("warehouse_id").distinct().cache()
-    pr = products.select("product_id").distinct().cache()
+    wh = cut_lineage(warehouses.select("warehouse_id").distinct())
+    pr = cut_lineage(products.select("product_id").distinct())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         judged = cut_lineage(ld.stock_judgements(batch, wh, pr))
@@ -86,7 +86,7 @@ def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFra
     micro-batch's own folder is left out, so a replayed batch is judged as
     the first time and replaces its earlier write.
     """
-    wh = warehouses.select("warehouse_id").distinct().cache()
+    wh = cut_lineage(warehouses.select("warehouse_id").distinct())
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         history = read_batches(spark, f"{out}/accepted", SHIFT_ACCEPTED, exclude=batch_id)
@@ -104,8 +104,8 @@ def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFra
 def assignment_admission_stream(spark: SparkSession, folder: str, employees: DataFrame, shifts: DataFrame,
                                 out: str, max_files: int | None = None, available_now: bool = True):
     """Admit each micro-batch of assignments under the minimum-rest rule."""
-    emp = employees.select("employee_id").distinct().cache()
-    sh = shifts.select("shift_id", "begin_ts", "end_ts").cache()
+    emp = cut_lineage(employees.select("employee_id").distinct())
+    sh = cut_lineage(shifts.select("shift_id", "begin_ts", "end_ts"))
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         history = read_batches(spark, f"{out}/accepted", ASSIGN_ACCEPTED, exclude=batch_id)
