@@ -145,13 +145,12 @@ def load_employees(employee: DataFrame, positions: DataFrame, shift_assignment:
     dead = F.col("op") == F.lit("D")
     born = parse_ymd("birth_date")
     as_of = F.to_date("changed_at")
-    text_rule = lambda rule, test: live & (test("last_name") | test("first_name"))
     flags = [("op", ~F.coalesce(live | dead, F.lit(False))),
              ("not_null", F.col("employee_id").isNull()
               | (live & (F.col("last_name").isNull() | F.col("first_name").isNull()
                          | F.col("birth_date").isNull() | F.col("position_id").isNull()))),
-             ("non_blank", text_rule("non_blank", is_blank)),
-             ("too_long", text_rule("too_long", lambda c: F.length(c) > 50)),
+             ("non_blank", live & (is_blank("last_name") | is_blank("first_name"))),
+             ("too_long", live & ((F.length("last_name") > 50) | (F.length("first_name") > 50))),
              ("birth_date", live & F.col("birth_date").isNotNull() & born.isNull()),
              ("min_age", live & born.isNotNull() & (age_years(born, as_of) < 18)),
              ("hire_date", live & F.col("hire_date").isNotNull() & parse_ymd("hire_date").isNull()),

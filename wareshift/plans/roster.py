@@ -205,7 +205,10 @@ def double_booked_employees(shift_assignment: DataFrame, shifts: DataFrame) -> D
 def _ordered(first_id, first_lo, first_hi, second_id, second_lo, second_hi):
     """A candidate pair written with the lower shift id first."""
     swap = first_id > second_id
-    pick = lambda a, b: F.when(swap, b).otherwise(a)
+
+    def pick(a, b):
+        return F.when(swap, b).otherwise(a)
+
     return [pick(first_id, second_id).alias("shift_id"), pick(first_lo, second_lo).alias("lo"),
             pick(first_hi, second_hi).alias("hi"), pick(second_id, first_id).alias("other_shift_id"),
             pick(second_lo, first_lo).alias("o_lo"), pick(second_hi, first_hi).alias("o_hi")]
