@@ -44,6 +44,10 @@ def shift_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return ro.shift_overlaps(ro.valid_shifts(RawTables(spark, folder).work_shift))
 
 
+def shift_overlaps_compat(spark: SparkSession, folder: str) -> DataFrame:
+    return ro.shift_overlaps_compat(ro.valid_shifts(RawTables(spark, folder).work_shift))
+
+
 def shift_overlaps_incoming(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
     ws = RawTables(spark, folder).work_shift
     b = latest_batch(ws) if batch is None else batch

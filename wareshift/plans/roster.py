@@ -96,6 +96,24 @@ def shift_overlaps(shifts: DataFrame) -> DataFrame:
                  .select("shift_id", "other_shift_id", "warehouse_id").distinct())
 
 
+def shift_overlaps_compat(shifts: DataFrame) -> DataFrame:
+    """Whole-table audit with the source trigger's endpoint test, applied both ways.
+
+    Over a whole table every meeting pair has one shift's begin or end inside
+    the other (an endpoint test in one direction or the other), so the result
+    equals ``shift_overlaps``; it is kept to show the two tests agree.
+    """
+    a, b = _sides(shifts)
+    pairs = meeting_pairs(a, b, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
+    ends_inside = (F.col("lo").between(F.col("o_lo"), F.col("o_hi"))
+                   | F.col("hi").between(F.col("o_lo"), F.col("o_hi")))
+    other_ends_inside = (F.col("o_lo").between(F.col("lo"), F.col("hi"))
+                         | F.col("o_hi").between(F.col("lo"), F.col("hi")))
+    either = ends_inside | other_ends_inside
+    return (pairs.where((F.col("shift_id") < F.col("other_shift_id")) & either)
+                 .select("shift_id", "other_shift_id", "warehouse_id").distinct())
+
+
 def shift_overlaps_incoming(shifts_with_batch: DataFrame, batch: int, compat: bool = False) -> DataFrame:
     """New shifts of ``batch`` paired with each shift up to that batch they overlap.
 
