@@ -75,9 +75,12 @@ def load_stock(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return _write(spark, _stock(RawTables(spark, folder)), _out(spark, "load_stock", out), "stock")
 
 
-def _shift_judgements(t: RawTables) -> DataFrame:
+def _shift_judgements(t: RawTables, before: int | None = None) -> DataFrame:
+    """Judgements of all shift batches, or only of those before ``before``
+    (later batches never change the verdict on earlier ones)."""
     ensure_checkpoint_dir(t.spark)
-    return cut_lineage(ld.judge_shifts(t.work_shift, ld.load_warehouses(t.warehouse).accepted))
+    rows = t.work_shift if before is None else t.work_shift.where(F.col("batch_id") < before)
+    return cut_lineage(ld.judge_shifts(rows, ld.load_warehouses(t.warehouse).accepted))
 
 
 def load_shifts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -86,10 +89,11 @@ def load_shifts(spark: SparkSession, folder: str, out: str | None = None) -> Dat
                   ["shift_id"]).select(*ld.SHIFT_OUT)
 
 
-def _assignment_judgements(t: RawTables, shifts: DataFrame | None = None) -> DataFrame:
+def _assignment_judgements(t: RawTables, shifts: DataFrame | None = None, before: int | None = None) -> DataFrame:
     shifts = shifts if shifts is not None else ld.shift_result(_shift_judgements(t)).accepted
     employees = _employees(t).accepted
-    return cut_lineage(ld.judge_assignments(t.shift_assignment, employees, shifts))
+    rows = t.shift_assignment if before is None else t.shift_assignment.where(F.col("batch_id") < before)
+    return cut_lineage(ld.judge_assignments(rows, employees, shifts))
 
 
 def load_assignments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -123,7 +127,7 @@ def admit_shift_batch(spark: SparkSession, folder: str, batch: int | None = None
     """Gate batch ``batch`` (default: the latest) against the shifts accepted before it."""
     t = RawTables(spark, folder)
     b = latest_batch(t.work_shift) if batch is None else batch
-    stored = ld.shift_result(_shift_judgements(t)).accepted.where(F.col("batch_id") < b)
+    stored = ld.shift_result(_shift_judgements(t, before=b)).accepted
     incoming = t.work_shift.where(F.col("batch_id") == b)
     judged = ld.judge_shifts(incoming, ld.load_warehouses(t.warehouse).accepted, history=stored)
     judged = gate(judged, mode, ld.OVERLAP_CODE, _out(spark, "admit_shift_batch", out), "work_shift")
@@ -136,7 +140,7 @@ def admit_assignment_batch(spark: SparkSession, folder: str, batch: int | None =
     t = RawTables(spark, folder)
     b = latest_batch(t.shift_assignment) if batch is None else batch
     shifts = ld.shift_result(_shift_judgements(t)).accepted
-    stored = ld.assignment_result(_assignment_judgements(t, shifts)).accepted.where(F.col("batch_id") < b)
+    stored = ld.assignment_result(_assignment_judgements(t, shifts, before=b)).accepted
     incoming = t.shift_assignment.where(F.col("batch_id") == b)
     judged = ld.judge_assignments(incoming, _employees(t).accepted, shifts, history=stored)
     judged = gate(judged, mode, ld.REST_CODE, _out(spark, "admit_assignment_batch", out), "shift_assignment")
