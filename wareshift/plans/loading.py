@@ -228,6 +228,30 @@ def _earlier_same_key(rows: DataFrame, others: DataFrame, keys: list[str], node:
     return rows.join(hits, node, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _span(rows: DataFrame) -> tuple[int | None, int | None]:
+    """Least begin and greatest end minute of the incoming rows (one small aggregate)."""
+    lo, hi = rows.agg(F.min("lo"), F.max("hi")).first()
+    return lo, hi
+
+
+def _within_span(history: DataFrame, rows: DataFrame, pad_minutes: int) -> DataFrame:
+    """History shifts that can meet an incoming row: those inside the incoming
+    time span (padded).  The bounds are literals on the stored timestamps, so
+    Parquet statistics skip the row groups of other periods."""
+    lo, hi = _span(rows)
+    if lo is None:
+        return history.limit(0)
+    return history.where((F.col("begin_ts") <= ts_of_minute(F.lit(hi + pad_minutes)))
+                         & (F.col("end_ts") >= ts_of_minute(F.lit(lo - pad_minutes))))
+
+
+def _minutes_within_span(times: DataFrame, rows: DataFrame, pad_minutes: int) -> DataFrame:
+    lo, hi = _span(rows)
+    if lo is None:
+        return times.limit(0)
+    return times.where((F.col("lo") <= F.lit(hi + pad_minutes)) & (F.col("hi") >= F.lit(lo - pad_minutes)))
+
+
 def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Judge every distinct shift row, batch by batch.
 
@@ -244,10 +268,12 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
                       .agg(F.count(F.lit(1)).alias("_versions")))
     rows = rows.join(same_batch, ["shift_id", "batch_id"], "left")
     if history is not None:
-        hist = history.select("shift_id", minute_of("begin_ts").alias("lo"), minute_of("end_ts").alias("hi"),
-                              "warehouse_id", "batch_id")
+        near = _within_span(history, rows, pad_minutes=1)
+        hist = near.select("shift_id", minute_of("begin_ts").alias("lo"), minute_of("end_ts").alias("hi"),
+                           "warehouse_id", "batch_id")
         rows = _earlier_meeting(rows, hist, "_hist_overlap")
-        rows = _earlier_same_key(rows, hist, ["shift_id"], SHIFT_NODE, "_hist_dup")
+        rows = _earlier_same_key(rows, history.select("shift_id", "batch_id"), ["shift_id"], SHIFT_NODE,
+                                 "_hist_dup")
     else:
         rows = rows.withColumn("_hist_overlap", F.lit(False)).withColumn("_hist_dup", F.lit(False))
     minutes = F.col("hi") - F.col("lo")
@@ -358,9 +384,10 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
     rows = _member(rows, employees, "employee_id", "_emp_ok")
     rows = rows.join(times, "shift_id", "left")
     if history is not None:
-        hist = history.select("employee_id", "shift_id", "batch_id").join(times, "shift_id")
-        rows = _earlier_same_key(rows, hist, ["employee_id", "shift_id"], ASSIGN_NODE, "_hist_dup")
-        rows = _earlier_close(rows, hist, "_hist_rest", min_rest)
+        held = history.select("employee_id", "shift_id", "batch_id")
+        rows = _earlier_same_key(rows, held, ["employee_id", "shift_id"], ASSIGN_NODE, "_hist_dup")
+        near_times = _minutes_within_span(times, rows, pad_minutes=min_rest + 1)
+        rows = _earlier_close(rows, held.join(near_times, "shift_id"), "_hist_rest", min_rest)
     else:
         rows = rows.withColumn("_hist_dup", F.lit(False)).withColumn("_hist_rest", F.lit(False))
     static = [("not_null", F.col("employee_id").isNull() | F.col("shift_id").isNull()),
