@@ -250,3 +250,12 @@ def test_access_boundaries(spark):
     verdicts = {r.request_id: r.verdict for r in ac.audit_access(log, members, rules, objects).collect()}
     assert verdicts == {1: "allowed", 2: "denied", 3: "denied", 4: "allowed", 5: "no_grant", 6: "no_grant",
                         7: "no_grant"}
+
+
+def test_names_compare_by_case_folding(spark):
+    # made-up names that differ only by case, final sigma or sharp s
+    df = make(spark, "warehouse", [dict(warehouse_id=1, address="ΟΔΟΣ 5"), dict(warehouse_id=2, address="οδος 5"),
+                                   dict(warehouse_id=3, address="Straße 1"), dict(warehouse_id=4, address="STRASSE 1"),
+                                   dict(warehouse_id=5, address="Склад №1"), dict(warehouse_id=6, address="склад №1  ")])
+    got = {r.row_key for r in ig.check_unique_names({"product": make(spark, "product", []), "warehouse": df}).collect()}
+    assert got == {"1", "2", "3", "4", "5", "6"}

@@ -20,8 +20,13 @@ def trim_trailing(c) -> Column:
 
 
 def fold(c) -> Column:
-    """Comparison form of a name: trailing spaces removed, lower case."""
-    return F.lower(F.rtrim(_col(c)))
+    """Comparison form of a name: trailing spaces removed, case folded.
+
+    ``lower`` already folds Latin and Cyrillic; case folding also maps the
+    final sigma to sigma and the sharp s to "ss", which ``lower`` leaves.
+    """
+    lowered = F.translate(F.lower(F.rtrim(_col(c))), "ς", "σ")
+    return F.regexp_replace(lowered, "ß", "ss")
 
 
 def is_blank(c) -> Column:
