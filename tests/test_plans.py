@@ -6,6 +6,8 @@ import pytest
 
 from tests.conftest import data_dir
 from wareshift.jobs import access, integrity, inventory, roster
+from wareshift.plans import integrity as ig
+from wareshift.sources import RawTables
 
 
 def executed(df) -> str:
@@ -45,3 +47,12 @@ def test_as_of_filter_reaches_the_scan(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = executed(inventory.top_products_per_warehouse(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_row_rules_scan_each_table_once(spark):
+    t = RawTables(spark, data_dir("sf0.001"))
+    tables = {n: getattr(t, n) for n in ig.ROW_TABLES}
+    plan = executed(ig.row_check(tables, "check_not_null"))
+    assert plan.count("FileScan parquet") == len(ig.ROW_TABLES)
+    plan = executed(ig.row_check(tables, "check_non_blank"))
+    assert plan.count("FileScan parquet") == 4
