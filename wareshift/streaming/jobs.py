@@ -144,7 +144,7 @@ def access_audit_stream(spark: SparkSession, folder: str, lookup: DataFrame, out
                  .withWatermark("_event_time", LATE_LIMIT)
                  .dropDuplicatesWithinWatermark(["request_id"])
                  .drop("_event_time"))
-    judged = ac.judge(ac.normalise_requests(firsts), F.broadcast(lookup))
+    judged = ac.judge(ac.normalise_requests(firsts), lookup)
     writer = (judged.writeStream.format("parquet").option("path", f"{out}/verdicts")
                     .option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
