@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_PER_MINUTE = 60_000_000
 
 
 def _col(c) -> Column:
@@ -22,9 +21,16 @@ def _epoch() -> Column:
 
 
 def minute_of(ts) -> Column:
-    """Whole minutes since the epoch, rounded half up (30 s rounds up)."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
-    return F.floor((micros + F.lit(_US_PER_MINUTE // 2)) / F.lit(_US_PER_MINUTE)).cast("bigint")
+    """Whole minutes since the epoch, rounded half up (30 s rounds up).
+
+    Built from the timestamp's own date and clock fields, so the session time
+    zone (and its daylight-saving changes) never enters the arithmetic.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    up = F.when(seconds >= 30, F.lit(1)).otherwise(F.lit(0))
+    return (days * 1440 + F.hour(ts) * 60 + F.minute(ts) + up).cast("bigint")
 
 
 def ts_of_minute(minutes) -> Column:
@@ -41,8 +47,8 @@ def minutes_between(start_minute, end_minute) -> Column:
 
 
 def fmt_ts(ts) -> Column:
-    """Text form used in row keys: ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """Text form used in row keys: ``yyyy-MM-dd HH:mm:ss`` (fraction dropped, no time zone)."""
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def date_of_batch(batch_id) -> Column:
