@@ -75,3 +75,15 @@ def test_refresh_counts(spark, scratch):
     assert report["access_log"].rejected_rows == 0
     assert report["access_log"].accepted_rows == t.access_log.select("request_id").distinct().count()
     assert report["work_shift"].accepted_rows == loads.load_shifts(spark, folder, out=f"{scratch}/s").count()
+
+
+def test_matrix_sums_to_product_totals_on_validated_tables(spark):
+    from wareshift.plans import inventory as inv
+    t = RawTables(spark, data_dir("sf0.01"))
+    warehouses = ld.load_warehouses(t.warehouse).accepted
+    products = ld.load_products(t.product).accepted
+    current = ld.load_stock(t.stock, warehouses, products).accepted.withColumn("quantity", F.col("quantity").cast("int"))
+    matrix = inv.stock_matrix(warehouses, products, current)
+    sums = {r.product_id: r.s for r in matrix.groupBy("product_id").agg(F.sum("quantity").alias("s")).collect()}
+    totals = {r.product_id: (r.total or 0) for r in inv.product_total(products, current).collect()}
+    assert sums == totals

@@ -53,3 +53,36 @@ def test_resolution_follows_batch_order(spark):
     edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "node long, other long")
     got = {r.node: r.accepted for r in resolve_in_batch_order(nodes, edges).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False}
+
+
+schedules = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20), st.integers(0, 2 * 1440),
+                               st.integers(480, 1440)), min_size=0, max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(schedules)
+def test_shortest_rest_equals_all_pairs(spark, rows):
+    from wareshift.plans import roster as ro
+    shifts = {}
+    assigned = []
+    for i, (emp, sid, lo, length) in enumerate(rows):
+        shifts.setdefault(sid, (lo, lo + length))
+        assigned.append((emp, sid))
+    if not shifts:
+        return
+    times = spark.createDataFrame([(s, lo, hi) for s, (lo, hi) in shifts.items()], "shift_id long, lo long, hi long")
+    sa = spark.createDataFrame([(e, s, 1) for e, s in assigned], "employee_id long, shift_id long, batch_id long")
+    got = {r.employee_id: (r.min_rest_minutes, r.shift_id, r.other_shift_id)
+           for r in ro.employee_min_rest(sa, times).collect()}
+    expected = {}
+    for e in {e for e, _ in assigned}:
+        mine = sorted({s for x, s in assigned if x == e})
+        best = None
+        for i, a in enumerate(mine):
+            for b in mine[i + 1:]:
+                (alo, ahi), (blo, bhi) = shifts[a], shifts[b]
+                cand = (max(blo - ahi, alo - bhi), a, b)
+                best = cand if best is None or cand < best else best
+        if best is not None:
+            expected[e] = best
+    assert got == expected
