@@ -11,8 +11,9 @@ from wareshift.sources import RawTables
 
 
 def latest_batch(df: DataFrame) -> int:
-    """The most recent load batch of a table: the default batch to gate."""
-    return int(df.agg(F.max("batch_id")).first()[0])
+    """The most recent load batch of a table: the default batch to gate (-1 when empty)."""
+    latest = df.agg(F.max("batch_id")).first()[0]
+    return -1 if latest is None else int(latest)
 
 
 def current_employees(spark: SparkSession, folder: str) -> DataFrame:
