@@ -87,3 +87,16 @@ def test_matrix_sums_to_product_totals_on_validated_tables(spark):
     sums = {r.product_id: r.s for r in matrix.groupBy("product_id").agg(F.sum("quantity").alias("s")).collect()}
     totals = {r.product_id: (r.total or 0) for r in inv.product_total(products, current).collect()}
     assert sums == totals
+
+
+def test_refresh_report_matches_its_tables(spark, scratch):
+    folder = data_dir("odd")
+    root = f"{scratch}/r"
+    report = {r.table_name: r for r in refresh.nightly_refresh(spark, folder, root=root).collect()}
+    snap = refresh.current_snapshot(spark, root)
+    for table, row in report.items():
+        assert spark.read.parquet(f"{snap}/{table}").count() == row.accepted_rows
+        if table != "access_log":
+            assert spark.read.parquet(f"{snap}/quarantine/{table}").count() == row.rejected_rows
+    for table in ["product", "warehouse", "job_position"]:
+        assert report[table].accepted_rows + report[table].rejected_rows == report[table].input_rows

@@ -36,14 +36,16 @@ REPORT = T.StructType([T.StructField("table_name", T.StringType()), T.StructFiel
                        T.StructField("accepted_rows", T.LongType()), T.StructField("rejected_rows", T.LongType())])
 
 
-def _raw_rejected(raw: DataFrame, rejected: DataFrame, keys: list[str]) -> int:
-    """Raw rows (repeats included) whose judged row was rejected."""
-    r = rejected.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+def _raw_quarantine(raw: DataFrame, judged: DataFrame, keys: list[str], code: int) -> DataFrame:
+    """Raw rows (repeats included) whose judged row was rejected, with its reasons."""
+    r = judged.where(~F.col("accepted")).select(*[F.col(k).alias(f"_r_{k}") for k in keys], "reasons").distinct()
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return raw.join(r, cond, "left_semi").count()
+    hit = raw.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    rule = "overlap" if code == ld.OVERLAP_CODE else "rest"
+    return hit.withColumn("code", F.when(F.array_contains("reasons", rule), F.lit(code)))
 
 
 def _step(spark: SparkSession, t: RawTables, snap: str, table: str) -> tuple[int, int]:
@@ -67,15 +69,13 @@ def _step(spark: SparkSession, t: RawTables, snap: str, table: str) -> tuple[int
         put(ld.load_stock(t.stock, upstream("warehouse"), upstream("product")))
     elif table == "work_shift":
         judged = cut_lineage(ld.judge_shifts(t.work_shift, upstream("warehouse")))
-        put(ld.shift_result(judged), ["batch_id"], ["shift_id"])
-        raw = t.work_shift.select("shift_id", minute_of("begin_ts").alias("lo"), minute_of("end_ts").alias("hi"),
-                                  "warehouse_id", "batch_id")
-        return upstream(table).count(), _raw_rejected(raw, judged.where(~F.col("accepted")), ld.SHIFT_NODE)
+        raw = t.work_shift.withColumn("lo", minute_of("begin_ts")).withColumn("hi", minute_of("end_ts"))
+        quarantine = _raw_quarantine(raw, judged, ld.SHIFT_NODE, ld.OVERLAP_CODE).drop("lo", "hi")
+        put(ld.LoadResult(ld.shift_result(judged).accepted, quarantine), ["batch_id"], ["shift_id"])
     elif table == "shift_assignment":
         judged = cut_lineage(ld.judge_assignments(t.shift_assignment, upstream("employee"), upstream("work_shift")))
-        put(ld.assignment_result(judged))
-        return upstream(table).count(), _raw_rejected(t.shift_assignment, judged.where(~F.col("accepted")),
-                                                      ld.ASSIGN_NODE)
+        quarantine = _raw_quarantine(t.shift_assignment, judged, ld.ASSIGN_NODE, ld.REST_CODE)
+        put(ld.LoadResult(ld.assignment_result(judged).accepted, quarantine))
     elif table == "access_log":
         write_table(rq.clean_access_log(t.access_log), f"{snap}/{table}", ["log_date"], mode="overwrite",
                     split_by=["request_id"])
