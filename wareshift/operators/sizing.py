@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000  # narrow rows: about 100 MB at most
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -24,7 +24,7 @@ from wareshift.operators import broadcast_if_small
 from wareshift.session import cut_lineage
 
 CELL = ["schema_name", "object_name", "column_name", "action"]
-POLICY_ROWS_LIMIT = 5_000_000
+POLICY_ROWS_LIMIT = 1_000_000
 
 
 def cells(db_object: DataFrame) -> DataFrame:
