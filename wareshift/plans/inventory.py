@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wareshift.operators import broadcast_if_small, latest_per_key
+from wareshift.operators import latest_per_key, row_count_at_most
+from wareshift.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 PAIR = ["warehouse_id", "product_id"]
 
@@ -33,23 +34,27 @@ def stock_as_of(stock: DataFrame, as_of: str = "2024-01-01 00:00:00") -> DataFra
 def stock_matrix(warehouse: DataFrame, product: DataFrame, current: DataFrame) -> DataFrame:
     """Every warehouse row with every product row and the pair's quantity, 0 when absent.
 
-    The result is warehouses times products by definition; the smaller side
-    is broadcast once its row count is checked, the current stock is joined on
-    the pair key.
+    The result is warehouses times products by definition, so the grid is
+    never shuffled: each product's current quantities are gathered into a
+    map (one entry per warehouse holding it) and joined to the product on
+    its id, and the grid rows are then generated in place against the
+    broadcast warehouse list, whose row count is checked first.  If the
+    warehouse list is too large to broadcast, the grid is built with a plain
+    cross join and joined to the stock pairs.
     """
     w = warehouse.select("warehouse_id", "address")
     p = product.select("product_id", "product_name")
-    grid = (p.crossJoin(broadcast_if_small(w)) if _fewer_rows(w, p)
-            else w.crossJoin(broadcast_if_small(p)))
+    if row_count_at_most(w, DEFAULT_BROADCAST_ROWS):
+        held = current.groupBy("product_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("warehouse_id", "quantity"))).alias("_held"))
+        grid = p.join(held, "product_id", "left").crossJoin(F.broadcast(w))
+        quantity = F.coalesce(F.try_element_at(F.col("_held"), F.col("warehouse_id")), F.lit(0))
+        return grid.select("warehouse_id", "product_id", "product_name", "address",
+                           quantity.cast("int").alias("quantity"))
     qty = current.select(*PAIR, F.col("quantity").alias("_q"))
-    return (grid.join(qty, PAIR, "left")
-                .select("warehouse_id", "product_id", "product_name", "address",
-                        F.coalesce(F.col("_q"), F.lit(0)).cast("int").alias("quantity")))
-
-
-def _fewer_rows(a: DataFrame, b: DataFrame, probe: int = 1_000_000) -> bool:
-    na = a.limit(probe).count()
-    return na < probe and na <= b.limit(na + 1).count()
+    return (p.crossJoin(w).join(qty, PAIR, "left")
+             .select("warehouse_id", "product_id", "product_name", "address",
+                     F.coalesce(F.col("_q"), F.lit(0)).cast("int").alias("quantity")))
 
 
 def product_total(product: DataFrame, current: DataFrame, ids: DataFrame | None = None) -> DataFrame:
