@@ -104,9 +104,10 @@ def load_assignments(spark: SparkSession, folder: str, out: str | None = None) -
 # ---------------------------------------------------------------- gates for one incoming batch
 
 def gate(judged: DataFrame, mode: str, code: int, out: str, table: str) -> DataFrame:
-    """``fail``: raise ``AdmissionRejected`` and write nothing if any row is
-    rejected, else write the batch.  ``quarantine``: write accepted and
-    rejected rows apart.  Returns the judgements."""
+    """``fail``: raise ``AdmissionRejected`` with ``code`` and write nothing if
+    any row is rejected, else write the batch.  ``quarantine``: write accepted
+    and rejected rows apart, tagging with ``code`` the rows rejected for the
+    overlap (51001) or rest (51002) rule.  Returns the judgements."""
     judged = cut_lineage(judged)
     rejected = judged.where(~F.col("accepted"))
     if mode == "fail":
@@ -116,7 +117,9 @@ def gate(judged: DataFrame, mode: str, code: int, out: str, table: str) -> DataF
         write_table(judged.drop("reasons"), f"{out}/{table}")
     elif mode == "quarantine":
         write_table(judged.where(F.col("accepted")).drop("reasons"), f"{out}/{table}")
-        write_table(rejected.withColumn("code", F.lit(code)), f"{out}/quarantine/{table}")
+        rule = "overlap" if code == ld.OVERLAP_CODE else "rest"
+        tagged = rejected.withColumn("code", F.when(F.array_contains("reasons", rule), F.lit(code)))
+        write_table(tagged, f"{out}/quarantine/{table}")
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return judged
