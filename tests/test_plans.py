@@ -56,3 +56,14 @@ def test_row_rules_scan_each_table_once(spark):
     assert plan.count("FileScan parquet") == len(ig.ROW_TABLES)
     plan = executed(ig.row_check(tables, "check_non_blank"))
     assert plan.count("FileScan parquet") == 4
+
+
+def test_log_meets_the_verdict_lookup_by_broadcast(spark):
+    plan = executed(access.audit_access(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_dense_matrix_is_generated_after_the_join(spark):
+    plan = executed(inventory.stock_matrix(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+    assert plan.index("BroadcastNestedLoopJoin") < plan.index("BroadcastHashJoin")
