@@ -100,3 +100,14 @@ def test_refresh_report_matches_its_tables(spark, scratch):
             assert spark.read.parquet(f"{snap}/quarantine/{table}").count() == row.rejected_rows
     for table in ["product", "warehouse", "job_position"]:
         assert report[table].accepted_rows + report[table].rejected_rows == report[table].input_rows
+
+
+def test_integrity_audit_writes_one_report_per_run(spark, scratch):
+    from wareshift.jobs import integrity
+    folder = data_dir("odd")
+    first = integrity.integrity_audit(spark, folder, out=f"{scratch}/a")
+    second = integrity.integrity_audit(spark, folder, out=f"{scratch}/b")
+    assert rows_of_spark(first) == rows_of_spark(second)
+    assert os.path.isfile(f"{scratch}/a/_SUCCESS") and os.path.isfile(f"{scratch}/b/_SUCCESS")
+    with pytest.raises(Exception):
+        integrity.integrity_audit(spark, folder, out=f"{scratch}/a")
