@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareshift.llm.components import components
+from wareshift.llm.membership import hash_filter, passes
 from wareshift.llm.tokens import mix, row_slices, shingle_sets
 from wareshift.session import cut_lineage, new_run_folder
 
@@ -38,7 +39,6 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_BITS = 18
 BITMAP_BITS = 512
-FILTER_BITS = 23
 
 
 def _sketch(texts: DataFrame, words: int) -> np.ndarray:
@@ -115,19 +115,6 @@ def _sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
     return pairs
 
 
-def _ends_filter(pairs: DataFrame) -> np.ndarray:
-    """Bits of a fixed-size filter, set for the hash class of every set in ``pairs``."""
-    cell = F.shiftrightunsigned("end", 64 - FILTER_BITS)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("end"))
-    words = (ends.select(F.shiftright(cell, 6).cast("int").alias("word"),
-                         F.expr(f"shiftleft(1L, cast(shiftrightunsigned(end, {64 - FILTER_BITS}) & 63 as int))")
-                         .alias("bit"))
-                 .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out
-
-
 def _arrays(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
     """Sorted shingle arrays of the sets whose hash class is ``wanted``; others may slip in."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +125,7 @@ def _arrays(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
                 sums = np.zeros(len(shingles) + 1, np.uint64)
                 np.cumsum(mix(shingles + np.uint64(1)), out=sums[1:])
                 ids = mix(sums[ends] - sums[ends - sizes])
-                cell = (ids >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                keep = (wanted[cell >> 6] >> (cell & 63)) & 1 == 1
+                keep = passes(wanted, ids)
                 yield pa.record_batch({
                     "set_id": ids[keep].view(np.int64),
                     "shingles": _lists(shingles[np.repeat(keep, sizes)].view(np.int64), sizes[keep])})
@@ -161,7 +147,7 @@ def _overlaps(pairs: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     likely = cut_lineage(_sides(pairs, sets, ["size", "bitmap"]).where(_may_link(percent)).select("a", "b"))
-    arrays = _arrays(docs, words, _ends_filter(likely))
+    arrays = _arrays(docs, words, hash_filter(likely.select(F.explode(F.array("a", "b")))))
     return cut_lineage(_sides(likely, arrays, ["shingles"])
                        .mapInArrow(lambda batches: _overlaps(batches, percent), "a bigint, b bigint"))
 

@@ -119,3 +119,18 @@ def shingle_sets(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarra
     new = np.ones(len(rows), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (rows[1:] != rows[:-1])
     return shingles[new], np.bincount(rows[new], minlength=len(counts))
+
+
+def running_sums(words: np.ndarray) -> np.ndarray:
+    """Sums over the hashes before each position, from which ``span_hash`` reads any stretch."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(_BASE, len(words)), out=sums[1:])
+    return sums
+
+
+def span_hash(sums: np.ndarray, first: np.ndarray, last: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """Unmixed hash of the words ``first`` to ``last - 1``, with places counted from ``origin``.
+
+    Hashes of two stretches with the same origin add up to the hash of both.
+    """
+    return (sums[last] - sums[first]) * _power(_INVERSE, len(sums) + 1)[origin]
