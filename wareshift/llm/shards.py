@@ -79,23 +79,22 @@ def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     dealt.mapInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The written rows with their ``shard`` and ``slot`` (from 0, without gaps)."""
-    rows = spark.read.parquet(path)
+def with_slots(written: DataFrame) -> DataFrame:
+    """Written rows, or some columns of them, with their ``slot`` in the shard (from 0, without gaps)."""
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
-                  .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    return (rows.join(starts, ["shard", "bucket"])
-                .withColumn("slot", F.col("start") + F.col("place")).drop("bucket", "place", "start"))
+    starts = (written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
+                     .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    return (written.join(starts, ["shard", "bucket"])
+                   .withColumn("slot", F.col("start") + F.col("place")).drop("bucket", "place", "start"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle all ``documents`` into shards and report where every row went."""
     path = new_run_folder(spark, "shards")
     write_shards(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    text = F.coalesce("text", F.lit(""))
-    written = spark.read.parquet(path)
-    placed = read_shards(spark, path)
-    return placed.select(
-        "doc_id", row_bytes(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+    written = spark.read.parquet(path).select(
+        *ADDED, "doc_id", row_bytes(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return with_slots(written).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
