@@ -162,21 +162,38 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id_column``, ``token_ids`` (packed little-endian 32-bit integers) and ``decoded`` per row."""
-    return _map_texts(docs, path, id_column, text, "token_ids binary, decoded string",
-                      lambda ids, decoded: {"token_ids": pa.array(ids, pa.binary()),
-                                            "decoded": pa.array(decoded, pa.string())})
+    """The id and ``token_ids`` (array of int) of every row."""
+    def lists(machine: Automaton, ids: list[bytes]) -> dict[str, pa.Array]:
+        ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+        return {"token_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))}
+
+    return _map_texts(docs, path, id_column, text, "token_ids array<int>", lists)
+
+
+def decode(encoded: DataFrame, path: str, id_column: str = "doc_id") -> DataFrame:
+    """The id and ``text`` of every row of ``encode``'s result."""
+    source = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(encoded.sparkSession, path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = automaton(source.value)
+        for batch in batches:
+            texts = [machine.decode(np.array(ids or [], "<u4").tobytes()) for ids in batch.column(1).to_pylist()]
+            yield pa.record_batch({id_column: batch.column(0), "text": pa.array(texts, pa.string())})
+
+    rows = encoded.select(F.col(f"`{id_column}`"), "token_ids")
+    return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, text string")
 
 
 def digests(docs: DataFrame, path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """As ``encode``, with the number of tokens and SHA-256 digests in place of the contents."""
-    def digest(parts: list[bytes]) -> list[str]:
-        return [hashlib.sha256(part).hexdigest() for part in parts]
+    """As ``encode``, with the number of tokens and SHA-256 digests of the ids and of the text decoded from them."""
+    def summed(machine: Automaton, ids: list[bytes]) -> dict[str, pa.Array]:
+        def digest(parts: list[bytes]) -> pa.Array:
+            return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
+
+        return {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids_sha256": digest(ids),
+                "decoded_sha256": digest([machine.decode(i).encode() for i in ids])}
 
-    return _map_texts(docs, path, id_column, text, "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
-                      lambda ids, decoded: {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                                            "ids_sha256": pa.array(digest(ids), pa.string()),
-                                            "decoded_sha256": pa.array(digest([d.encode() for d in decoded]), pa.string())})
+    return _map_texts(docs, path, id_column, text, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", summed)
 
 
 def _map_texts(docs: DataFrame, path: str, id_column: str, text: str, schema: str, columns) -> DataFrame:
@@ -188,13 +205,23 @@ def _map_texts(docs: DataFrame, path: str, id_column: str, text: str, schema: st
             for first in range(0, len(batch), 256):
                 part = batch[first:first + 256]
                 ids = [machine.encode(t or "") for t in part.column(1).to_pylist()]
-                yield pa.record_batch({id_column: part.column(0)} | columns(ids, [machine.decode(i) for i in ids]))
+                yield pa.record_batch({id_column: part.column(0)} | columns(machine, ids))
 
     rows = docs.select(F.col(f"`{id_column}`"), F.col(f"`{text}`").cast("string"))
     return rows.mapInArrow(run, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, {schema}")
 
 
+def _file(folder: str | None) -> str:
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], FILE)
+    return f"file://{path}" if path.startswith("/") else path
+
+
+def encode_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row; ``tokenizers`` is the vocabulary file's folder."""
+    return encode(docs, _file(tokenizers)).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+
+
 def tokenize_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Encode and decode every text of ``documents``; ``tokenizers`` is the folder of the vocabulary file."""
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], FILE)
-    return digests(spark.read.parquet(f"{folder}/documents.parquet"), f"file://{path}" if path[0] == "/" else path)
+    """Encode and decode every text of ``documents``; ``tokenizers`` is the vocabulary file's folder."""
+    return digests(spark.read.parquet(f"{folder}/documents.parquet"), _file(tokenizers))
