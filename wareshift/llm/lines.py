@@ -8,9 +8,10 @@ The first occurrence, by document id and line number, stays.
 * Two lines that differ in one word still agree in their first or in their
   last five words.  Only lines that share one of those with another line go on
   and emit their variants with one word deleted, as hashed keys.
-* The key of a replaced word holds its place as well, and a shorter line meets
-  a longer one as a whole.  So lines with equal keys are within one edit, and
-  each needs comparing with the earliest of its key only.
+* Lines with equal variants are verified by the place of the deleted word: one
+  word was replaced if both places are the same, and one was added if the
+  variant is all of the shorter line.  Each line needs comparing only with the
+  earliest of its kind.
 
 Lines under ``min_words`` words always stay; those under ``2 * ANCHOR`` words
 go only when they repeat exactly.  A null or empty text has no lines to drop.
@@ -34,8 +35,8 @@ from wareshift.session import cut_lineage
 
 MIN_WORDS = 5
 ANCHOR = 5
-#: What a variant key stands for.
-REPLACED, SHORTER, LONGER = 0, 1, 2
+#: The place of the deleted word in a key that stands for a whole line.
+NOTHING = -1
 
 
 class _Lines:
@@ -59,6 +60,12 @@ class _Lines:
         self.near = reach > 0
 
 
+def _spots(batch: pa.RecordBatch, lines: _Lines) -> np.ndarray:
+    """A hash for each line's place."""
+    digests = batch.column(1).to_numpy().view(np.uint64)
+    return mix(digests[lines.row] + mix(lines.number.astype(np.uint64)))
+
+
 def _place(batch: pa.RecordBatch, rows: np.ndarray, numbers: np.ndarray) -> dict[str, pa.Array]:
     rows = pa.array(rows)
     return {"id": batch.column(0).take(rows), "digest": batch.column(1).take(rows),
@@ -72,71 +79,78 @@ def _line_hashes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
             lines = _Lines(part.column(2), min_words)
             short = ~lines.near
             yield pa.record_batch(_place(part, lines.row, lines.number) | {
-                "whole": lines.whole.view(np.int64),
+                "spot": _spots(part, lines).view(np.int64), "whole": lines.whole.view(np.int64),
                 "head": pa.array(lines.head.view(np.int64), mask=short),
                 "tail": pa.array(lines.tail.view(np.int64), mask=short)})
 
 
-def _variants(batches: Iterator[pa.RecordBatch], min_words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Keys of every line that shares its first or last words with another line."""
+def _variants(batches: Iterator[pa.RecordBatch], min_words: int, wanted: np.ndarray,
+              shared: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The wanted lines as they are and with each word deleted in turn; of those, the ``shared`` keys."""
     for batch in batches:
         for first, last in row_slices(batch.column(2)):
             part = batch[first:last]
             x = _Lines(part.column(2), max(min_words, 2 * ANCHOR))
-            open_ = np.flatnonzero(passes(wanted, x.head) | passes(wanted, x.tail))
-            sizes = x.size[open_]
-            line = np.repeat(open_, sizes)
+            chosen = np.flatnonzero(passes(wanted, _spots(part, x)))
+            sizes = x.size[chosen]
+            line = np.repeat(chosen, sizes)
             at = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             cut = x.first[line] + at
             deleted = mix(span_hash(x.sums, x.first[line], cut, x.first[line])
                           + span_hash(x.sums, cut + 1, x.last[line], x.first[line] + 1))
-            yield pa.record_batch(
-                _place(part, np.concatenate([x.row[line], x.row[line], x.row[open_]]),
-                       np.concatenate([x.number[line], x.number[line], x.number[open_]])) | {
-                    "kind": pa.array(np.repeat([REPLACED, LONGER, SHORTER],
-                                               [len(line), len(line), len(open_)]).astype(np.int8)),
-                    "key": np.concatenate([mix(deleted + at.astype(np.uint64) + np.uint64(1)), deleted,
-                                           x.whole[open_]]).view(np.int64)})
+            key, line = np.append(deleted, x.whole[chosen]), np.append(line, chosen)
+            at = np.append(at, np.full(len(chosen), NOTHING)).astype(np.int32)
+            if shared is None:  # within a line, one of equal neighbours: deleting either word gives the same
+                new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(key)]
+                yield pa.record_batch({"key": key[new].view(np.int64)})
+            else:
+                kept = passes(shared, key)
+                yield pa.record_batch(_place(part, x.row[line[kept]], x.number[line[kept]]) | {
+                    "key": key[kept].view(np.int64), "at": at[kept]})
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(id, digest, line)`` of every line that repeats an earlier one.
 
-    ``docs`` has the columns ``id``, ``digest`` (a hash that tells rows with one
-    id apart) and ``text``; lines count from 0.
+    ``docs`` has the columns ``id``, ``digest`` (a hash of id and text) and
+    ``text``; lines count from 0.
     """
     place = f"id {docs.schema['id'].dataType.simpleString()}, digest bigint, line int"
     where = F.struct("id", "digest", "line")
-    lines = docs.mapInArrow(lambda batches: _line_hashes(batches, min_words),
-                            f"{place}, whole bigint, head bigint, tail bigint")
-    lines = cut_lineage(lines)
-    firsts = lines.groupBy("whole").agg(F.min(where).alias("earliest"))
-    again = (lines.select("whole", where.alias("place")).join(firsts, "whole")
-                  .where(F.col("place") != F.col("earliest")).select("place"))
-
-    anchors = lines.select("whole", F.explode(F.array("head", "tail")).alias("anchor")).dropna()
-    shared = (anchors.groupBy("anchor").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-                     .where("low < high").select("anchor"))
-    wanted = hash_filter(shared)
-    keys = docs.mapInArrow(lambda batches: _variants(batches, min_words, wanted),
-                           f"{place}, kind tinyint, key bigint")
-    keys = cut_lineage(keys.groupBy("key", "kind", "id", "digest", "line").agg(F.lit(1).alias("one"))
-                           .select("key", "kind", where.alias("place")))
-    earliest = keys.groupBy("key").agg(*[
-        F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(name)
-        for kind, name in ((REPLACED, "replaced"), (SHORTER, "shorter"), (LONGER, "longer"))])
-    near = keys.join(earliest, "key").where(
-        F.when(F.col("kind") == REPLACED, F.col("replaced") < F.col("place"))
-         .when(F.col("kind") == SHORTER, F.col("longer") < F.col("place"))
-         .otherwise(F.col("shorter") < F.col("place"))).select("place")
+    lines = cut_lineage(docs.mapInArrow(
+        lambda batches: _line_hashes(batches, min_words),
+        f"{place}, spot bigint, whole bigint, head bigint, tail bigint"))
+    firsts = lines.groupBy("whole").agg(F.min(F.struct("id", "digest", "line", "spot", "head", "tail")).alias("first"))
+    earliest = firsts.select("whole", F.struct("first.id", "first.digest", "first.line").alias("earliest"))
+    again = (lines.select("whole", where.alias("place")).join(earliest, "whole")
+                  .where(F.col("earliest") < F.col("place")).select("place"))
+
+    anchors = firsts.select("first.spot", F.explode(F.array("first.head", "first.tail")).alias("anchor")).dropna()
+    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    wanted = hash_filter(anchors.join(shared, "anchor").select("spot"))
+    # Most variants are alone: count the bare keys first, then fetch the places of those that meet.
+    keys = docs.mapInArrow(lambda batches: _variants(batches, min_words, wanted), "key bigint")
+    meeting = hash_filter(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
+    keys = cut_lineage(docs.mapInArrow(lambda batches: _variants(batches, min_words, wanted, meeting),
+                                       f"{place}, key bigint, at int").select("key", "at", where.alias("place")))
+    whole = F.col("at") == NOTHING
+    earliest = (keys.groupBy("key", "at").agg(F.min("place").alias("first")))
+    others = earliest.groupBy("key").agg(F.min(F.when(whole, F.col("first"))).alias("shorter"),
+                                         F.min(F.when(~whole, F.col("first"))).alias("longer"))
+    near = (keys.join(earliest, ["key", "at"]).join(others, "key")
+                .where((F.col("first") < F.col("place"))
+                       | F.coalesce(F.when(whole, F.col("longer")).otherwise(F.col("shorter")) < F.col("place"),
+                                    F.lit(False)))
+                .select("place"))
     return again.unionByName(near).distinct().select("place.*")
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                        min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and ``removed_lines`` with their numbers."""
+                        min_words: int = MIN_WORDS, report: str = "removed_lines") -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``, and their numbers in the column ``report``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    keyed = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("digest"), row)
+    keyed = docs.select(F.col(f"`{id_column}`").alias("id"),
+                        F.xxhash64(f"`{id_column}`", f"`{text}`").alias("digest"), row)
     removed = (repeated_lines(keyed.select("id", "digest", F.col(f"row.`{text}`").alias("text")), min_words)
                .groupBy(F.col("id").alias("at_id"), F.col("digest").alias("at_digest"))
                .agg(F.sort_array(F.collect_list("line")).alias("removed")))
@@ -149,8 +163,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     new_text = F.when(F.col("removed").isNull(), F.col(f"row.`{text}`")).otherwise(rest)
     return joined.select(
         *[(new_text if c == text else F.col(f"row.`{c}`")).alias(c)
-          for c in docs.columns if c != "removed_lines"],
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
+          for c in docs.columns if c != report],
+        F.coalesce("removed", F.array().cast("array<int>")).alias(report))
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
