@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wareshift.llm.blocks import in_blocks
 from wareshift.llm.components import components
 from wareshift.llm.membership import hash_filter, passes
 from wareshift.llm.tokens import mix, row_slices, shingle_sets
@@ -38,7 +39,7 @@ from wareshift.session import cut_lineage, new_run_folder
 SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_BITS = 18
-BITMAP_BITS = 512
+BITMAP_BITS = 2048
 
 
 def _sketch(texts: DataFrame, words: int) -> np.ndarray:
@@ -107,6 +108,41 @@ def _may_link(percent: int) -> Column:
     return (both - differ) * (100 + percent) >= both * 2 * percent
 
 
+def _likely_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of one tile that are not in one group yet and that the bound from bitmaps lets pass.
+
+    The rows come sorted by tile; the last tile of a batch waits for the next one.
+    """
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch])
+        tile = np.stack([table.column(c).to_numpy() for c in ("shingle", "band", "low", "high")])
+        starts = np.append(0, np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1)
+        yield _compare_tiles(table[:starts[-1]], starts, percent)
+        waiting = table[starts[-1]:]
+    if waiting is not None:
+        yield _compare_tiles(waiting, np.array([0, len(waiting)]), percent)
+
+
+def _compare_tiles(rows: pa.Table, starts: np.ndarray, percent: int) -> pa.RecordBatch:
+    ids, group, size, own, low, high = (
+        rows.column(c).to_numpy() for c in ("set_id", "component", "size", "own", "low", "high"))
+    bits = np.concatenate([c.flatten().to_numpy() for c in rows.column("bitmap").chunks] or [ids])
+    bits = bits.view(np.uint64).reshape(-1, BITMAP_BITS // 64)
+    left, right = [ids[:0]], [ids[:0]]
+    for first, end in zip(starts[:-1], starts[1:]):
+        for i in range(first, end - 1):
+            others = np.arange(i + 1, end)
+            others = others[(group[others] != group[i]) & ((own[others] != own[i]) | (low[i] == high[i]))]
+            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            both = size[others] + size[i]
+            others = others[(both - differ) * (100 + percent) >= both * 2 * percent]
+            if len(others):
+                left.append(np.minimum(ids[i], ids[others]))
+                right.append(np.maximum(ids[i], ids[others]))
+    return pa.record_batch({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+
 def _sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
     """``pairs`` with ``columns`` of both ends, named ``a_...`` and ``b_...``."""
     for side in ("a", "b"):
@@ -145,9 +181,11 @@ def _overlaps(pairs: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    likely = cut_lineage(_sides(pairs, sets, ["size", "bitmap"]).where(_may_link(percent)).select("a", "b"))
-    arrays = _arrays(docs, words, hash_filter(likely.select(F.explode(F.array("a", "b")))))
+def _verified(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose shingles really overlap enough."""
+    likely = cut_lineage(likely)
+    ends = likely.select("a").distinct().union(likely.select("b").distinct())
+    arrays = _arrays(docs, words, hash_filter(ends))
     return cut_lineage(_sides(likely, arrays, ["shingles"])
                        .mapInArrow(lambda batches: _overlaps(batches, percent), "a bigint, b bigint"))
 
@@ -164,38 +202,44 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     id_type = docs.schema["id"].dataType.simpleString()
     folder = new_run_folder(spark, "shingle-signatures")
     counts = _sketch(docs.select("text"), words)
-    _signatures(docs, id_type, words, percent, counts).write.parquet(folder)
-    signed = spark.read.parquet(folder)
 
-    sets = cut_lineage(signed.where("size > 0").groupBy("set_id")
-                             .agg(F.min("id").alias("id"), F.first("size").alias("size"),
-                                  F.first("bitmap").alias("bitmap")))
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    signed = written(_signatures(docs, id_type, words, percent, counts), "signatures")
+    sets = written(signed.where("size > 0").groupBy("set_id")
+                         .agg(F.min("id").alias("id"), F.first("size").alias("size"),
+                              F.first("bitmap").alias("bitmap")), "sets")
     band = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent))).cast("int")
-    dealt = signed.where("size > 0").select("set_id", band.alias("band"), F.explode("dealt").alias("shingle"))
-    holders = Window.partitionBy("shingle")
-    shared = (dealt.withColumn("low", F.min("set_id").over(holders))
-                   .withColumn("high", F.max("set_id").over(holders))
-                   .where("low < high").select("shingle", "band", "set_id").distinct())
-    tiles = cut_lineage(shared.select("set_id", "shingle",
-                                      F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band")))
-
-    centres = tiles.groupBy("shingle", "band").agg(F.min("set_id").alias("a"))
-    spokes = (tiles.join(centres, ["shingle", "band"]).where("a < set_id")
-                   .select("a", F.col("set_id").alias("b")).distinct())
-    links = _verified(spokes, sets, docs, words, percent)
+    dealt = signed.where("size > 0").select("set_id", F.col("size").cast("int"), F.explode("dealt").alias("shingle"))
+    tile = ["shingle", "band"]
+    holders, members = Window.partitionBy("shingle"), Window.partitionBy(*tile)
+    shared = (dealt.withColumn("low", F.min("set_id").over(holders)).withColumn("high", F.max("set_id").over(holders))
+                   .where("low < high").select("shingle", "set_id", "size").distinct())
+    tiles = written(shared.withColumn("band", F.explode(F.array(band, band + 1)))
+                          .withColumn("centre", F.min("set_id").over(members))
+                          .withColumn("centre_size", F.min(F.struct("set_id", "size")).over(members)["size"])
+                          .withColumn("n", F.count(F.lit(1)).over(members)).where("n > 1"), "tiles")
+
+    near_size = ((F.least("size", "centre_size") * 100) >= F.greatest("size", "centre_size") * percent)
+    spokes = (tiles.where("set_id > centre").where(near_size)
+                   .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
+    likely = _sides(spokes, sets, ["size", "bitmap"]).where(_may_link(percent)).select("a", "b")
+    links = _verified(likely, docs, words, percent)
 
     groups = components(links, "a", "b")
-    placed = (tiles.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                   .select("shingle", "band", "set_id", F.coalesce("component", "set_id").alias("component")))
-    mixed = (placed.groupBy("shingle", "band")
-                   .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                        F.min("set_id").alias("centre"))
-                   .where("low < high").select("shingle", "band", "centre"))
-    open_tiles = placed.join(mixed, ["shingle", "band"]).where("set_id > centre")
-    ends = open_tiles.select("shingle", "band", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    rest = (open_tiles.drop("centre").withColumnRenamed("set_id", "a").join(ends, ["shingle", "band"])
-                      .where("a < b and component != other").select("a", "b").distinct())
-    links = links.unionByName(_verified(rest, sets, docs, words, percent))
+    placed = (tiles.where("n > 2").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .where("set_id > centre")
+                   .select(*tile, "set_id", F.coalesce("component", "set_id").alias("component")))
+    mixed = (placed.groupBy(*tile).agg(F.min("component").alias("first"), F.max("component").alias("last"))
+                   .where("first < last").select(*tile))
+    open_ = (placed.join(mixed, tile)
+                   .join(sets.select("set_id", "size", "bitmap"), "set_id"))
+    part = [*tile, "low", "high"]
+    rest = (in_blocks(open_, tile, "set_id").repartition(*part).sortWithinPartitions(*part)
+            .mapInArrow(lambda batches: _likely_pairs(batches, percent), "a bigint, b bigint").distinct())
+    links = links.unionByName(_verified(rest, docs, words, percent))
 
     groups = components(links, "a", "b").withColumnRenamed("node", "set_id")
     named = sets.join(groups, "set_id", "left").select(
