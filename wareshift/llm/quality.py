@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareshift.llm.filters import keep_rows
+
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -136,7 +138,7 @@ def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RUL
     """The rows of ``docs`` whose text passes, with the columns of ``docs`` unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     judged = measure(docs.select(row, F.col(f"`{text}`").alias("body")), "body")
-    return judged.where(verdict(rules)).select("row.*")
+    return keep_rows(judged, verdict(rules)).select("row.*")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
