@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareshift.llm import bpe, jaccard, lines, mixing, quality
+from wareshift.llm.filters import keep_rows
 from wareshift.session import new_run_folder
 
 
@@ -25,10 +26,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines of earlier ones; those with nothing left are copies and go."""
-    cleaned = lines.drop_repeated_lines(docs)
-    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(
-        *[c for c in docs.columns if c != "removed_lines"])
+    removed = "removed_" + max(docs.columns, key=len)  # longer than any name in use
+    cleaned = lines.drop_repeated_lines(docs, report=removed)
+    emptied = (F.size(removed) > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return keep_rows(cleaned, ~F.coalesce(emptied, F.lit(False))).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,14 +45,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's target weight asks for, from never to twice."""
-    size = mixing.word_count(F.col("text"))
-    taken = mixing.copies(docs.select(F.col("doc_id").alias("id"), "source", size.alias("size"))).select(
-        F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
-        F.col("copies").alias("_copies"))
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (size == F.col("_size")))
-    times = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
-    return docs.join(taken.where("_copies > 0"), same).withColumn("_copy", times).select(docs.columns)
+    keyed = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"),
+                        F.struct(*docs.columns).alias("row"))
+    taken = mixing.copies(keyed.select("id", "source", "size")).where("copies > 0").select(
+        F.struct("id", "source", "size").alias("unit"), "copies")
+    same = F.struct("id", "source", "size").eqNullSafe(F.col("unit"))
+    times = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
+    return keyed.join(taken, same).select("row", times.alias("time")).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
