@@ -122,10 +122,10 @@ def test_assignment_admission_matches_batch_loop(spark, folder):
 def _made_up_shifts(spark):
     # Made-up shifts: one stored shift and a later batch holding a touching shift,
     # a contained one and a clean one.
-    rows = [(1, "2020-02-02 14:30:00", "2020-02-03 00:30:00", 1, 1),
-            (2, "2020-02-03 00:30:00", "2020-02-03 08:30:00", 1, 2),
-            (3, "2020-02-02 15:00:00", "2020-02-02 23:00:00", 1, 2),
-            (4, "2020-02-05 08:00:00", "2020-02-05 16:00:00", 1, 2)]
+    rows = [(1, "2021-06-07 09:15:00", "2021-06-07 18:45:00", 1, 1),
+            (2, "2021-06-07 18:45:00", "2021-06-08 02:45:00", 1, 2),
+            (3, "2021-06-07 09:45:00", "2021-06-07 17:45:00", 1, 2),
+            (4, "2021-06-10 08:00:00", "2021-06-10 16:00:00", 1, 2)]
     df = spark.createDataFrame(rows, "shift_id long, b string, e string, warehouse_id long, batch_id long")
     return df.select("shift_id", F.col("b").cast("timestamp_ntz").alias("begin_ts"),
                      F.col("e").cast("timestamp_ntz").alias("end_ts"), "warehouse_id", "batch_id")

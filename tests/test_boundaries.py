@@ -1,5 +1,5 @@
-"""Hand-worked goldens on a small seed-shaped fixture, and boundary cases of
-every rule in both modes.  All rows here are made up for the tests."""
+"""Hand-worked results on a small made-up warehouse business, and boundary cases
+of every rule in both modes."""
 
 from __future__ import annotations
 
@@ -28,67 +28,63 @@ def make(spark, table: str, rows: list[dict]):
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], RAW_SCHEMAS[table])
 
 
-# ---------------------------------------------------------------- seed-shaped fixture
+# ---------------------------------------------------------------- two sites, four products, five people
 
-GRID = {1: {1: 30, 3: 3}, 2: {1: 4, 2: 9, 3: 2}, 3: {}, 4: {2: 8}, 5: {2: 1, 3: 9}}
-SHIFT_TIMES = [("2020-02-02 14:30", "2020-02-03 00:30"), ("2020-02-03 01:00", "2020-02-03 10:00"),
-               ("2020-02-03 11:00", "2020-02-04 00:00")]
-CREWS = {1: [1, 2, 13], 2: [3, 4], 3: [1, 2], 4: [5, 6], 5: [7, 8], 6: [5, 6], 7: [9, 10], 8: [11, 12],
-         9: [9, 10, 13]}
+HELD = {11: {1: 6}, 12: {1: 2, 2: 5}, 13: {}, 14: {2: 40}}
+#: shift: warehouse, begin, end, crew
+ROTA = {1: (1, "2021-06-07 06:00", "2021-06-07 16:00", [1, 2]), 2: (1, "2021-06-08 07:00", "2021-06-08 17:00", [1, 3]),
+        3: (2, "2021-06-07 20:00", "2021-06-08 05:00", [4]), 4: (2, "2021-06-09 08:00", "2021-06-09 18:00", [4, 2])}
 
 
 @pytest.fixture(scope="module")
-def seed(spark):
-    names = ["Стол дубовый", "Shelf", "Crate", "Pallet", "Lamp"]
-    product = make(spark, "product", [dict(product_id=i + 1, product_name=n, weight=Decimal("0.35") * (i + 1),
-                                           length=Decimal("10"), height=Decimal("20"), width=Decimal("30"))
-                                      for i, n in enumerate(names)])
-    warehouse = make(spark, "warehouse", [dict(warehouse_id=i, address=f"{i} Quay Street") for i in (1, 2, 3)])
+def business(spark):
+    names = {11: "Ящик малый", 12: "Ladder", 13: "Tarpaulin", 14: "Rope"}
+    product = make(spark, "product", [dict(product_id=i, product_name=n, weight=Decimal(2), length=Decimal(5),
+                                           height=Decimal(6), width=Decimal(7)) for i, n in names.items()])
+    warehouse = make(spark, "warehouse", [dict(warehouse_id=1, address="Mill Lane"), dict(warehouse_id=2, address="Dock 4")])
     stock = make(spark, "stock", [dict(warehouse_id=w, product_id=p, quantity=q, op="I",
-                                       counted_at=ts("2020-01-10 09:00"), batch_id=20200110)
-                                  for p, per in GRID.items() for w, q in per.items()])
-    shifts = make(spark, "work_shift", [dict(shift_id=s, begin_ts=ts(SHIFT_TIMES[(s - 1) % 3][0]),
-                                             end_ts=ts(SHIFT_TIMES[(s - 1) % 3][1]), warehouse_id=(s - 1) // 3 + 1,
-                                             batch_id=20200201) for s in range(1, 10)])
-    assignment = make(spark, "shift_assignment", [dict(employee_id=e, shift_id=s, batch_id=20200201)
-                                                  for s, crew in CREWS.items() for e in crew])
-    employee = make(spark, "employee", [dict(employee_id=e, last_name="Ivanova" if e in (1, 10) else f"Name{e}",
-                                             first_name="Anna", birth_date="1990.05.05", hire_date="2018.01.01",
-                                             position_id=1, op="I", changed_at=ts("2020-01-01 08:00"),
-                                             batch_id=20200101) for e in range(1, 14)])
+                                       counted_at=ts("2021-06-01 12:00"), batch_id=20210601)
+                                  for p, per in HELD.items() for w, q in per.items()])
+    shifts = make(spark, "work_shift", [dict(shift_id=s, begin_ts=ts(b), end_ts=ts(e), warehouse_id=w, batch_id=20210601)
+                                        for s, (w, b, e, _) in ROTA.items()])
+    assignment = make(spark, "shift_assignment", [dict(employee_id=p, shift_id=s, batch_id=20210601)
+                                                  for s, (*_, crew) in ROTA.items() for p in crew])
+    employee = make(spark, "employee", [dict(employee_id=e, last_name=f"Surname{e}", first_name="Kim",
+                                             birth_date="1988.11.30", hire_date="2020.04.01", position_id=1, op="I",
+                                             changed_at=ts("2021-01-04 10:00"), batch_id=20210104) for e in range(1, 6)])
     return dict(product=product, warehouse=warehouse, stock=stock, shifts=shifts, assignment=assignment,
                 employee=employee)
 
 
-def test_seed_stock_reports(spark, seed):
-    current = inv.current_stock(seed["stock"])
-    matrix = inv.stock_matrix(seed["warehouse"], seed["product"], current).collect()
-    assert len(matrix) == 15 and sum(r.quantity == 0 for r in matrix) == 7 and sum(r.quantity for r in matrix) == 66
-    totals = {r.product_id: r.total for r in inv.product_total(seed["product"], current).collect()}
-    assert totals == {1: 33, 2: 15, 3: None, 4: 8, 5: 10}
-    labels = {r.product_id: r.label for r in inv.product_label(seed["product"], current).collect()}
-    assert labels[1] == "Стол дубовый: 33" and labels[3] is None
-    compat = {r.product_id: r.label for r in inv.product_label_compat(seed["product"], current).collect()}
-    assert compat[1] == "Стол " and compat[3] is None
-
-
-def test_seed_roster(spark, seed):
-    shifts = ro.valid_shifts(seed["shifts"])
-    current = st.current_employees(seed["employee"])
-    latest = {r.employee_id: r.last_end for r in ro.latest_shift(seed["assignment"], shifts, current).collect()}
-    assert {e for e, t in latest.items() if t == ts("2020-02-04 00:00")} == {1, 2, 5, 6, 9, 10, 13}
-    assert {e for e, t in latest.items() if t == ts("2020-02-03 10:00")} == {3, 4, 7, 8, 11, 12}
-    es = ro.employee_shifts(seed["assignment"], shifts, current).collect()
-    assert len(es) == 20 and sum(r.employee_id == 1 for r in es) == 2
+def test_stock_reports(business):
+    current = inv.current_stock(business["stock"])
+    matrix = inv.stock_matrix(business["warehouse"], business["product"], current).collect()
+    assert len(matrix) == 8 and sum(r.quantity == 0 for r in matrix) == 4 and sum(r.quantity for r in matrix) == 53
+    totals = {r.product_id: r.total for r in inv.product_total(business["product"], current).collect()}
+    assert totals == {11: 6, 12: 7, 13: None, 14: 40}
+    labels = {r.product_id: r.label for r in inv.product_label(business["product"], current).collect()}
+    assert labels[11] == "Ящик малый: 6" and labels[13] is None
+    compat = {r.product_id: r.label for r in inv.product_label_compat(business["product"], current).collect()}
+    assert compat[11] == "Ящик " and compat[13] is None
+
+
+def test_roster(business):
+    shifts = ro.valid_shifts(business["shifts"])
+    current = st.current_employees(business["employee"])
+    latest = {r.employee_id: r.last_end for r in ro.latest_shift(business["assignment"], shifts, current).collect()}
+    assert {e: t for e, t in latest.items() if t} == {
+        1: ts("2021-06-08 17:00"), 2: ts("2021-06-09 18:00"), 3: ts("2021-06-08 17:00"), 4: ts("2021-06-09 18:00")}
+    worked = ro.employee_shifts(business["assignment"], shifts, current).collect()
+    assert len(worked) == 7 and sum(r.employee_id == 1 for r in worked) == 2
     assert ro.shift_overlaps(shifts).count() == 0
-    assert ro.rest_violations(seed["assignment"], shifts).count() == 0
-    rests = {r.employee_id: r.min_rest_minutes for r in ro.employee_min_rest(seed["assignment"], shifts).collect()}
-    assert set(rests.values()) == {630}
+    assert ro.rest_violations(business["assignment"], shifts).count() == 0
+    rests = {r.employee_id: r.min_rest_minutes for r in ro.employee_min_rest(business["assignment"], shifts).collect()}
+    assert {e: m for e, m in rests.items() if m is not None} == {1: 900, 2: 2400, 4: 1620}
 
 
 # ---------------------------------------------------------------- overlap rule
 
-STORED = ("2020-02-02 14:30", "2020-02-03 00:30")
+STORED = ("2021-06-07 09:15", "2021-06-07 18:45")
 
 
 def _overlap_case(spark, incoming: list[tuple[str, str, int]]):
@@ -102,12 +98,12 @@ def _overlap_case(spark, incoming: list[tuple[str, str, int]]):
 
 
 @pytest.mark.parametrize("incoming,default_rejects,compat_rejects", [
-    ([("2020-02-03 00:30", "2020-02-03 08:30", 1)], {10}, {10}),
-    ([("2020-02-03 00:31", "2020-02-03 08:31", 1)], set(), set()),
-    ([("2020-02-02 15:00", "2020-02-02 23:00", 1)], {10}, {10}),
-    ([("2020-02-02 14:00", "2020-02-03 01:00", 1)], {10}, set()),
-    ([("2020-02-02 14:30", "2020-02-03 00:30", 2)], set(), set()),
-    ([("2020-02-05 08:00", "2020-02-05 20:00", 1), ("2020-02-05 09:00", "2020-02-05 17:00", 1)], {10, 11}, {11}),
+    ([("2021-06-07 18:45", "2021-06-08 02:45", 1)], {10}, {10}),
+    ([("2021-06-07 18:46", "2021-06-08 02:46", 1)], set(), set()),
+    ([("2021-06-07 09:45", "2021-06-07 17:45", 1)], {10}, {10}),
+    ([("2021-06-07 09:00", "2021-06-07 19:00", 1)], {10}, set()),
+    ([("2021-06-07 09:15", "2021-06-07 18:45", 2)], set(), set()),
+    ([("2021-06-10 08:00", "2021-06-10 20:00", 1), ("2021-06-10 09:00", "2021-06-10 17:00", 1)], {10, 11}, {11}),
 ])
 def test_overlap_boundaries(spark, incoming, default_rejects, compat_rejects):
     default, compat = _overlap_case(spark, incoming)
@@ -116,8 +112,8 @@ def test_overlap_boundaries(spark, incoming, default_rejects, compat_rejects):
 
 
 def test_two_new_shifts_one_inside_the_other_are_both_rejected_on_admission(spark):
-    rows = [dict(shift_id=10, begin_ts=ts("2020-02-05 08:00"), end_ts=ts("2020-02-05 20:00"), warehouse_id=1, batch_id=2),
-            dict(shift_id=11, begin_ts=ts("2020-02-05 09:00"), end_ts=ts("2020-02-05 17:00"), warehouse_id=1, batch_id=2)]
+    rows = [dict(shift_id=10, begin_ts=ts("2021-06-10 08:00"), end_ts=ts("2021-06-10 20:00"), warehouse_id=1, batch_id=2),
+            dict(shift_id=11, begin_ts=ts("2021-06-10 09:00"), end_ts=ts("2021-06-10 17:00"), warehouse_id=1, batch_id=2)]
     judged = ld.judge_shifts(make(spark, "work_shift", rows), spark.createDataFrame([(1,)], "warehouse_id long"))
     assert {r.shift_id: r.reasons for r in judged.collect()} == {10: ["overlap"], 11: ["overlap"]}
 
@@ -138,12 +134,12 @@ def _rest_case(spark, incoming: list[tuple[str, str, int]]):
 
 
 @pytest.mark.parametrize("incoming,default_rejects,compat_rejects", [
-    ([("2020-02-03 08:29", "2020-02-03 16:29", 1)], {10}, {10}),
-    ([("2020-02-03 08:30", "2020-02-03 16:30", 1)], set(), set()),
-    ([("2020-02-01 22:31", "2020-02-02 06:31", 1)], {10}, {10}),
-    ([("2020-02-02 23:30", "2020-02-03 07:30", 1)], {10}, {10}),
-    ([("2020-02-02 14:30", "2020-02-03 00:30", 2)], {10}, set()),
-    ([("2020-02-09 08:00", "2020-02-09 16:00", 1), ("2020-02-09 16:30", "2020-02-10 00:30", 1)], {10, 11}, set()),
+    ([("2021-06-08 02:44", "2021-06-08 10:44", 1)], {10}, {10}),
+    ([("2021-06-08 02:45", "2021-06-08 10:45", 1)], set(), set()),
+    ([("2021-06-06 17:16", "2021-06-07 01:16", 1)], {10}, {10}),
+    ([("2021-06-07 17:45", "2021-06-08 01:45", 1)], {10}, {10}),
+    ([("2021-06-07 09:15", "2021-06-07 18:45", 2)], {10}, set()),
+    ([("2021-06-14 08:00", "2021-06-14 16:00", 1), ("2021-06-14 16:30", "2021-06-15 00:30", 1)], {10, 11}, set()),
 ])
 def test_rest_boundaries(spark, incoming, default_rejects, compat_rejects):
     default, compat = _rest_case(spark, incoming)
@@ -198,7 +194,7 @@ def test_min_age(spark, born, changed, fails):
 
 def test_shift_duration(spark):
     lengths = {1: 480, 2: 1440, 3: 479, 4: 1441, 5: -60}
-    base = ts("2020-02-02 08:00")
+    base = ts("2021-06-07 08:00")
     df = make(spark, "work_shift", [dict(shift_id=k, begin_ts=base, end_ts=base + dt.timedelta(minutes=m),
                                          warehouse_id=1, batch_id=1) for k, m in lengths.items()])
     assert _failing(df, "work_shift", "check_shift_duration") == {"3", "4", "5"}
@@ -211,12 +207,12 @@ def test_unique_names_ignore_case_and_trailing_spaces(spark):
     assert got == {"1", "3", "4"}
 
 
-def test_delete_restrict(spark, seed):
-    products = seed["product"].select("product_id")
-    keys = spark.createDataFrame([(1,), (3,)], "product_id long")
-    remaining, refused = apply_deletes(products, keys, [(seed["stock"], ["product_id"])], ["product_id"])
-    assert [r.product_id for r in refused.collect()] == [1]
-    assert sorted(r.product_id for r in remaining.collect()) == [1, 2, 4, 5]
+def test_delete_restrict(spark, business):
+    products = business["product"].select("product_id")
+    keys = spark.createDataFrame([(11,), (13,)], "product_id long")
+    remaining, refused = apply_deletes(products, keys, [(business["stock"], ["product_id"])], ["product_id"])
+    assert [r.product_id for r in refused.collect()] == [11]
+    assert sorted(r.product_id for r in remaining.collect()) == [11, 12, 14]
 
 
 def test_hire_date_default(spark):
@@ -253,9 +249,22 @@ def test_access_boundaries(spark):
 
 
 def test_names_compare_by_case_folding(spark):
-    # made-up names that differ only by case, final sigma or sharp s
+    # made-up names that differ only by case, final sigma, sharp s and the like
     df = make(spark, "warehouse", [dict(warehouse_id=1, address="ΟΔΟΣ 5"), dict(warehouse_id=2, address="οδος 5"),
                                    dict(warehouse_id=3, address="Straße 1"), dict(warehouse_id=4, address="STRASSE 1"),
-                                   dict(warehouse_id=5, address="Склад №1"), dict(warehouse_id=6, address="склад №1  ")])
+                                   dict(warehouse_id=5, address="Склад №1"), dict(warehouse_id=6, address="склад №1  "),
+                                   dict(warehouse_id=7, address="ſet"), dict(warehouse_id=8, address="SET"),
+                                   dict(warehouse_id=9, address="5 \u00b5m"), dict(warehouse_id=10, address="5 \u039cM"),
+                                   dict(warehouse_id=11, address="oﬃce"), dict(warehouse_id=12, address="OFFICE"),
+                                   dict(warehouse_id=13, address="kız"), dict(warehouse_id=14, address="kiz")])
     got = {r.row_key for r in ig.check_unique_names({"product": make(spark, "product", []), "warehouse": df}).collect()}
-    assert got == {"1", "2", "3", "4", "5", "6"}
+    assert got == {str(i) for i in range(1, 13)}
+
+
+def test_shifts_without_end_or_ending_in_a_far_year_are_rejected(spark):
+    stored = make(spark, "work_shift", [dict(shift_id=1, begin_ts=ts(STORED[0]), end_ts=ts(STORED[1]), warehouse_id=1, batch_id=1)])
+    sites = spark.createDataFrame([(1,)], "warehouse_id long")
+    for end, reasons in ((None, ["not_null"]), (ts("9999-12-31 00:00"), ["duration", "overlap"])):
+        late = make(spark, "work_shift", [dict(shift_id=2, begin_ts=ts(STORED[0]), end_ts=end, warehouse_id=1, batch_id=2)])
+        judged = ld.judge_shifts(late, sites, history=stored).collect()
+        assert [(r.shift_id, r.accepted, r.reasons) for r in judged] == [(2, False, reasons)]

@@ -11,6 +11,7 @@ import pytest
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 from wareshift.jobs import access, loads, streams
+from wareshift.streaming import jobs
 
 
 def _split(src_folder: str, dst_folder: str, name: str, key: str, parts: int) -> list[str]:
@@ -98,3 +99,34 @@ def test_replayed_batch_changes_nothing(spark, scratch, stream_job, batch_job):
     final = stream_job(spark, staged, out=out, max_files=1)
     expected = batch_job(spark, folder)
     assert rows_of_spark(final.select(*expected.columns)) == rows_of_spark(expected)
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1], [1, 2, 0]])
+def test_load_batches_split_over_files_or_out_of_order(spark, scratch, order):
+    """A load batch counts as a whole: conflicts and repeats across files, in any order of arrival."""
+    day = "2022-03-0{} {}:00"
+    shifts = [(1, day.format(1, "08"), day.format(1, "18"), 1, 5), (2, day.format(2, "08"), day.format(2, "18"), 1, 6),
+              (2, day.format(2, "08"), day.format(2, "18"), 1, 6), (3, day.format(2, "09"), day.format(2, "19"), 1, 6),
+              (4, day.format(1, "10"), day.format(1, "20"), 1, 7), (5, day.format(4, "08"), day.format(4, "18"), 1, 7)]
+    files = [shifts[:2], shifts[2:4], shifts[4:]]
+    sites = spark.createDataFrame([(1,)], "warehouse_id long")
+    for number in order:
+        rows = spark.createDataFrame(files[number], "shift_id long, b string, e string, warehouse_id long, batch_id long")
+        rows = rows.selectExpr("shift_id", "cast(b as timestamp_ntz) begin_ts", "cast(e as timestamp_ntz) end_ts",
+                               "warehouse_id", "batch_id")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in/work_shift.parquet")
+        jobs.run_to_end(jobs.shift_admission_stream(spark, f"{scratch}/in", sites, f"{scratch}/out"))
+    found = jobs.accepted_table(spark, f"{scratch}/out", jobs.SHIFT_ACCEPTED)
+    assert sorted(r.shift_id for r in found.collect()) == [1, 5]
+
+
+def test_a_request_ten_days_late_gets_one_verdict(spark, scratch):
+    folder = data_dir("sf0.001")
+    staged, hidden, later = _stage(scratch, folder, "access_log", "request_id")
+    _release(hidden, later)
+    paths = sorted(os.listdir(f"{staged}/access_log.parquet"))
+    log = pq.read_table(f"{staged}/access_log.parquet/{paths[0]}")
+    oldest = log.sort_by([("logged_at", "ascending")]).slice(0, 5)  # seen first, then repeated after all others
+    pq.write_table(oldest, f"{staged}/access_log.parquet/part-999.parquet")
+    final = streams.stream_access_audit(spark, staged, out=f"{scratch}/out", max_files=1)
+    assert rows_of_spark(final) == rows_of_spark(access.audit_access(spark, folder))

@@ -20,13 +20,16 @@ def trim_trailing(c) -> Column:
 
 
 def fold(c) -> Column:
-    """Comparison form of a name: trailing spaces removed, case folded.
+    """Comparison form of a name: trailing spaces removed, Unicode case folding.
 
-    ``lower`` already folds Latin and Cyrillic; case folding also maps the
-    final sigma to sigma and the sharp s to "ss", which ``lower`` leaves.
+    Lower, upper and lower case in turn bring together what folds alike (long s
+    and s, micro sign and mu, ligatures and their letters, sharp s and "ss").
+    Two letters need help: the dotless i, whose capital is a plain I, sits out
+    the upper case as a character without case, and the final sigma becomes a
+    sigma.
     """
-    lowered = F.translate(F.lower(F.rtrim(_col(c))), "ς", "σ")
-    return F.regexp_replace(lowered, "ß", "ss")
+    upper = F.upper(F.translate(F.lower(F.rtrim(_col(c))), "ı", "\ue000"))
+    return F.translate(F.lower(F.translate(upper, "\ue000", "ı")), "ς", "σ")
 
 
 def is_blank(c) -> Column:

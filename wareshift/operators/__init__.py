@@ -4,7 +4,5 @@ from wareshift.operators.latest import latest_per_key
 from wareshift.operators.intervals import meeting_pairs
 from wareshift.operators.resolve import resolve_in_batch_order
 from wareshift.operators.numbering import dense_sequence
-from wareshift.operators.sizing import broadcast_if_small, row_count_at_most
 
-__all__ = ["latest_per_key", "meeting_pairs", "resolve_in_batch_order", "dense_sequence",
-           "broadcast_if_small", "row_count_at_most"]
+__all__ = ["latest_per_key", "meeting_pairs", "resolve_in_batch_order", "dense_sequence"]

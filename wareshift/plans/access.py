@@ -10,7 +10,7 @@ grant, and an uncovered cell means no access.
 
 The request log is the large input.  Everything derived from the policy is
 small and fixed in size (users x cells), so verdicts are looked up from one
-precomputed table, broadcast after its size is checked, and the log is
+precomputed table, small enough for Spark to broadcast, and the log is
 streamed past it once.
 """
 
@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareshift.functions import norm_action, norm_name, norm_user
-from wareshift.operators import broadcast_if_small
 from wareshift.session import cut_lineage
 
 CELL = ["schema_name", "object_name", "column_name", "action"]
-POLICY_ROWS_LIMIT = 1_000_000
 
 
 def cells(db_object: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def rules(access_rule: DataFrame) -> DataFrame:
 
 def coverage(rule_rows: DataFrame, cell_rows: DataFrame) -> DataFrame:
     """Each (rule, cell) pair where the rule covers the cell."""
-    r = broadcast_if_small(rule_rows, POLICY_ROWS_LIMIT)
+    r = rule_rows
     cond = ((F.col("action") == F.col("r_action")) & (F.col("schema_name") == F.col("r_schema"))
             & (F.col("r_object").isNull() | (F.col("r_object") == F.col("object_name")))
             & (F.col("r_column").isNull() | (F.col("r_column") == F.col("column_name"))))
@@ -94,7 +92,7 @@ def user_permissions(role_member: DataFrame, access_rule: DataFrame, db_object:
     in one role beats a grant in another.
     """
     cov = coverage(rules(access_rule), cells(db_object))
-    per_user = cov.join(broadcast_if_small(members(role_member), POLICY_ROWS_LIMIT), "role_name")
+    per_user = cov.join(members(role_member), "role_name")
     return _resolve(per_user, "user_name")
 
 
@@ -146,7 +144,7 @@ def normalise_requests(requests: DataFrame) -> DataFrame:
 
 def judge(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach the verdict to normalised requests; unknown shapes get 'no_grant'."""
-    lk = broadcast_if_small(lookup, POLICY_ROWS_LIMIT).select(
+    lk = lookup.select(
         *[F.col(c).alias(f"_lk_{c}") for c in ["user_name", *CELL, "verdict"]])
     cond = ((F.col("user_name") == F.col("_lk_user_name"))
             & (F.col("schema_name") == F.col("_lk_schema_name"))
@@ -175,8 +173,8 @@ def audit_access(access_log, role_member, access_rule, db_object) -> DataFrame:
 def access_refusals_by_user(judged: DataFrame) -> DataFrame:
     refused = judged.where(F.col("verdict") != "allowed")
     return refused.groupBy("user_name").agg(
-        F.countDistinct(F.when(F.col("verdict") == "denied", F.col("request_id"))).alias("denied"),
-        F.countDistinct(F.when(F.col("verdict") == "no_grant", F.col("request_id"))).alias("no_grant"),
+        F.count_if(F.col("verdict") == "denied").alias("denied"),
+        F.count_if(F.col("verdict") == "no_grant").alias("no_grant"),
         F.min("logged_at").alias("first_refused"), F.max("logged_at").alias("last_refused"))
 
 
@@ -191,7 +189,7 @@ def unused_grants(judged: DataFrame, role_member: DataFrame, access_rule: DataFr
     allowed = role_permissions(access_rule, db_object).where(F.col("allowed")).drop("allowed")
     used = (judged.where(F.col("verdict") == "allowed")
                   .select("user_name", *CELL).distinct()
-                  .join(broadcast_if_small(members(role_member), POLICY_ROWS_LIMIT), "user_name")
+                  .join(members(role_member), "user_name")
                   .select("role_name", *CELL).distinct())
     exact = used.where(F.col("column_name").isNotNull())
     whole = used.where(F.col("column_name").isNull()).drop("column_name")
@@ -207,11 +205,11 @@ def unknown_log_principals(access_log: DataFrame, role_member: DataFrame, db_obj
     known_objs = db_object.select(F.concat(F.lower("schema_name"), F.lit("."),
                                            F.lower("object_name")).alias("name")).distinct()
     users = (reqs.select("request_id", "logged_at", norm_user("user_name").alias("name"))
-                 .join(broadcast_if_small(known_users, POLICY_ROWS_LIMIT), "name", "left_anti")
+                 .join(known_users, "name", "left_anti")
                  .withColumn("kind", F.lit("user")))
     objs = (reqs.select("request_id", "logged_at",
                         F.concat(F.lower("schema_name"), F.lit("."), F.lower("object_name")).alias("name"))
-                .join(broadcast_if_small(known_objs, POLICY_ROWS_LIMIT), "name", "left_anti")
+                .join(known_objs, "name", "left_anti")
                 .withColumn("kind", F.lit("object")))
     both = users.unionByName(objs)
     return (both.groupBy("kind", "name")

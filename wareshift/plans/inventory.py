@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wareshift.operators import latest_per_key, row_count_at_most
-from wareshift.operators.sizing import DEFAULT_BROADCAST_ROWS
+from wareshift.operators import latest_per_key
 
 PAIR = ["warehouse_id", "product_id"]
+#: Warehouse ids that share a bucket of the stock matrix.
+BUCKET_IDS = 256
 
 
 def current_stock(stock: DataFrame) -> DataFrame:
@@ -34,27 +35,22 @@ def stock_as_of(stock: DataFrame, as_of: str = "2024-01-01 00:00:00") -> DataFra
 def stock_matrix(warehouse: DataFrame, product: DataFrame, current: DataFrame) -> DataFrame:
     """Every warehouse row with every product row and the pair's quantity, 0 when absent.
 
-    The result is warehouses times products by definition, so the grid is
-    never shuffled: each product's current quantities are gathered into a
-    map (one entry per warehouse holding it) and joined to the product on
-    its id, and the grid rows are then generated in place against the
-    broadcast warehouse list, whose row count is checked first.  If the
-    warehouse list is too large to broadcast, the grid is built with a plain
-    cross join and joined to the stock pairs.
+    The result is warehouses times products by definition.  Warehouses are
+    taken in buckets of neighbouring ids, so each product meets the buckets
+    first, together with one small map of the quantities it has there; the
+    rows of the grid are made last and never shuffled.
     """
-    w = warehouse.select("warehouse_id", "address")
-    p = product.select("product_id", "product_name")
-    if row_count_at_most(w, DEFAULT_BROADCAST_ROWS):
-        held = current.groupBy("product_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("warehouse_id", "quantity"))).alias("_held"))
-        grid = p.join(held, "product_id", "left").crossJoin(F.broadcast(w))
-        quantity = F.coalesce(F.try_element_at(F.col("_held"), F.col("warehouse_id")), F.lit(0))
-        return grid.select("warehouse_id", "product_id", "product_name", "address",
-                           quantity.cast("int").alias("quantity"))
-    qty = current.select(*PAIR, F.col("quantity").alias("_q"))
-    return (p.crossJoin(w).join(qty, PAIR, "left")
-             .select("warehouse_id", "product_id", "product_name", "address",
-                     F.coalesce(F.col("_q"), F.lit(0)).cast("int").alias("quantity")))
+    bucket = F.coalesce(F.floor(F.col("warehouse_id") / BUCKET_IDS), F.lit(-1)).alias("_bucket")
+    sites = (warehouse.groupBy(bucket)
+                      .agg(F.collect_list(F.struct("warehouse_id", "address")).alias("_sites")))
+    held = (current.groupBy("product_id", bucket)
+                   .agg(F.map_from_entries(F.collect_list(F.struct("warehouse_id", "quantity"))).alias("_held")))
+    grid = (product.select("product_id", "product_name").crossJoin(sites.select("_bucket"))
+                   .join(held, ["product_id", "_bucket"], "left").join(sites, "_bucket")
+                   .select("product_id", "product_name", "_held", F.explode("_sites").alias("_site")))
+    quantity = F.coalesce(F.try_element_at("_held", F.col("_site.warehouse_id")), F.lit(0))
+    return grid.select("_site.warehouse_id", "product_id", "product_name", "_site.address",
+                       quantity.cast("int").alias("quantity"))
 
 
 def product_total(product: DataFrame, current: DataFrame, ids: DataFrame | None = None) -> DataFrame:

@@ -215,7 +215,11 @@ def _earlier_meeting(rows: DataFrame, others: DataFrame, flag: str) -> DataFrame
         *SHIFT_NODE)
     b = others.select("warehouse_id", F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"),
                       F.col("batch_id").alias("o_batch"))
-    hits = (meeting_pairs(a, b, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
+    # Of a mistyped shift that lasts for years, only the part within the others' time span matters.
+    extent = b.agg(F.min("o_lo").alias("_from"), F.max("o_hi").alias("_to"))
+    a = (a.crossJoin(F.broadcast(extent)).withColumn("_lo", F.greatest("lo", "_from"))
+          .withColumn("_hi", F.least("hi", "_to")).where("lo <= hi").drop("_from", "_to"))
+    hits = (meeting_pairs(a, b, ["warehouse_id"], ("_lo", "_hi"), ("o_lo", "o_hi"))
             .where(F.col("o_batch") < F.col("batch_id"))
             .select(*SHIFT_NODE).distinct().withColumn(flag, F.lit(True)))
     return rows.join(hits, SHIFT_NODE, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -229,8 +233,8 @@ def _earlier_same_key(rows: DataFrame, others: DataFrame, keys: list[str], node:
 
 
 def _span(rows: DataFrame) -> tuple[int | None, int | None]:
-    """Least begin and greatest end minute of the incoming rows (one small aggregate)."""
-    lo, hi = rows.agg(F.min("lo"), F.max("hi")).first()
+    """Least begin and greatest end minute of the incoming rows that have both (one small aggregate)."""
+    lo, hi = rows.where("lo is not null and hi is not null").agg(F.min("lo"), F.max("hi")).first()
     return lo, hi
 
 

@@ -29,15 +29,19 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, exclude: int | None = None) -> DataFrame:
-    """Union of the batch folders under ``root``, optionally leaving one batch out."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, exclude: int | None = None,
+                 numbered: bool = False) -> DataFrame:
+    """Union of the batch folders under ``root``, optionally leaving one batch out.
+
+    ``numbered`` keeps the micro-batch number as column ``batch``.
+    """
     with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], with_batch if numbered else schema)
     df = spark.read.schema(with_batch).parquet(root)
     if exclude is not None:
         df = df.where(F.col("batch") != F.lit(exclude))
-    return df.select(*schema.fieldNames())
+    return df if numbered else df.select(*schema.fieldNames())
 
 
 def run_to_end(query) -> None:

@@ -12,7 +12,7 @@ resulting table.  Output layout under ``out``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wareshift.session import cut_lineage
@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from wareshift.operators import latest_per_key
 from wareshift.plans import access as ac
 from wareshift.plans import loading as ld
+from wareshift.sources.raw import RAW_SCHEMAS
+from wareshift.sources.snapshots import path_exists
 from wareshift.streaming.common import batch_folder, read_batches, run_to_end, stream_table
 
 STOCK_DELTA = T.StructType([
@@ -78,85 +80,103 @@ def current_stock_table(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- shifts and assignments
 
-def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFrame, out: str,
-                           max_files: int | None = None, available_now: bool = True):
-    """Admit each micro-batch of shifts against the accepted shift table.
+JUDGED_FROM = T.StructType([T.StructField("first", T.LongType())])
 
-    History is the accepted table itself, without any time limit; the
-    micro-batch's own folder is left out, so a replayed batch is judged as
-    the first time and replaces its earlier write.
-    """
-    wh = cut_lineage(warehouses.select("warehouse_id").distinct())
 
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        history = read_batches(spark, f"{out}/accepted", SHIFT_ACCEPTED, exclude=batch_id)
-        judged = cut_lineage(ld.judge_shifts(batch, wh, history=history))
-        res = ld.shift_result(judged)
-        _write_batch(res.accepted, f"{out}/accepted", batch_id)
-        _write_batch(res.rejected, f"{out}/quarantine", batch_id)
+def _admission_stream(spark: SparkSession, folder: str, name: str, accepted: T.StructType, judge, out: str,
+                      max_files: int | None, available_now: bool):
+    """Admit load batches as a whole, whatever files they arrive in.
 
-    writer = stream_table(spark, folder, "work_shift", max_files).writeStream.foreachBatch(admit).option(
+    Each micro-batch is staged first.  Then every load batch from its lowest
+    ``batch_id`` on is judged again from all its staged rows, against what
+    earlier load batches had accepted.  So a load batch that is split over
+    files, or arrives after later ones, ends as if it had come in order.
+    """
+    def admit(batch: DataFrame, number: int) -> None:
+        first = batch.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        _write_batch(batch, f"{out}/staged", number)
+        rows = read_batches(spark, f"{out}/staged", RAW_SCHEMAS[name]).where(F.col("batch_id") >= first)
+        history = accepted_table(spark, out, accepted, exclude=number).where(F.col("batch_id") < first)
+        result = judge(rows, history)
+        _write_batch(result.accepted, f"{out}/accepted", number)
+        _write_batch(result.rejected, f"{out}/quarantine", number)
+        _write_batch(spark.createDataFrame([(first,)], JUDGED_FROM), f"{out}/judged-from", number)
+
+    writer = stream_table(spark, folder, name, max_files).writeStream.foreachBatch(admit).option(
         "checkpointLocation", f"{out}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFrame, out: str,
+                           max_files: int | None = None, available_now: bool = True):
+    """Admit shifts under the duration and overlap rules as their load batches arrive."""
+    wh = cut_lineage(warehouses.select("warehouse_id").distinct())
+    return _admission_stream(
+        spark, folder, "work_shift", SHIFT_ACCEPTED,
+        lambda rows, history: ld.shift_result(cut_lineage(ld.judge_shifts(rows, wh, history=history))),
+        out, max_files, available_now)
+
+
 def assignment_admission_stream(spark: SparkSession, folder: str, employees: DataFrame, shifts: DataFrame,
                                 out: str, max_files: int | None = None, available_now: bool = True):
-    """Admit each micro-batch of assignments under the minimum-rest rule."""
+    """Admit assignments under the minimum-rest rule as their load batches arrive."""
     emp = cut_lineage(employees.select("employee_id").distinct())
     sh = cut_lineage(shifts.select("shift_id", "begin_ts", "end_ts"))
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        history = read_batches(spark, f"{out}/accepted", ASSIGN_ACCEPTED, exclude=batch_id)
-        judged = cut_lineage(ld.judge_assignments(batch, emp, sh, history=history))
-        res = ld.assignment_result(judged)
-        _write_batch(res.accepted, f"{out}/accepted", batch_id)
-        _write_batch(res.rejected, f"{out}/quarantine", batch_id)
-
-    writer = stream_table(spark, folder, "shift_assignment", max_files).writeStream.foreachBatch(admit).option(
-        "checkpointLocation", f"{out}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _admission_stream(
+        spark, folder, "shift_assignment", ASSIGN_ACCEPTED,
+        lambda rows, history: ld.assignment_result(cut_lineage(ld.judge_assignments(rows, emp, sh, history=history))),
+        out, max_files, available_now)
 
 
-def accepted_table(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    return read_batches(spark, f"{out}/accepted", schema)
+def accepted_table(spark: SparkSession, out: str, schema: T.StructType, exclude: int | None = None) -> DataFrame:
+    """Accepted rows of every load batch, as the last micro-batch that judged it left them."""
+    rows = read_batches(spark, f"{out}/accepted", schema, exclude, numbered=True)
+    judged = read_batches(spark, f"{out}/judged-from", JUDGED_FROM, exclude, numbered=True)
+    later = Window.orderBy("batch").rowsBetween(1, Window.unboundedFollowing)  # one row per micro-batch
+    valid = judged.select("batch", F.min("first").over(later).alias("_replaced_from"))
+    return (rows.join(valid, "batch")
+                .where(F.col("_replaced_from").isNull() | (F.col("batch_id") < F.col("_replaced_from")))
+                .select(*schema.fieldNames()))
 
 
 # ---------------------------------------------------------------- access log
 
-LATE_LIMIT = "3 days"
-
+VERDICT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("logged_at", T.TimestampNTZType()),
+    T.StructField("user_name", T.StringType()), T.StructField("action", T.StringType()),
+    T.StructField("schema_name", T.StringType()), T.StructField("object_name", T.StringType()),
+    T.StructField("column_name", T.StringType()), T.StructField("verdict", T.StringType())])
 
 def access_audit_stream(spark: SparkSession, folder: str, lookup: DataFrame, out: str,
                         max_files: int | None = None, available_now: bool = True):
     """Judge each request once as the log streams in, appending verdicts.
 
-    Retries repeat a request id shortly after the first copy and copies can
-    be up to two days out of order, so duplicates are dropped with a
-    watermark a little longer than that; the state for a request is freed
-    once the watermark has passed it.  The file sink commits each micro-batch
-    exactly once.
+    A retry repeats its request exactly, so a request that already has a
+    verdict is found among the verdicts of the same time span, however late
+    it comes; there is no time limit.  A replayed micro-batch that had been
+    written in full is left as it is.
     """
-    log = stream_table(spark, folder, "access_log", max_files).where(F.col("request_id").isNotNull())
-    firsts = (log.withColumn("_event_time", F.col("logged_at").cast("timestamp"))
-                 .withWatermark("_event_time", LATE_LIMIT)
-                 .dropDuplicatesWithinWatermark(["request_id"])
-                 .drop("_event_time"))
-    judged = ac.judge(ac.normalise_requests(firsts), lookup)
-    writer = (judged.writeStream.format("parquet").option("path", f"{out}/verdicts")
-                    .option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
+    def judge(batch: DataFrame, number: int) -> None:
+        if path_exists(spark, f"{batch_folder(f'{out}/verdicts', number)}/_SUCCESS"):
+            return
+        firsts = batch.where(F.col("request_id").isNotNull()).dropDuplicates(["request_id"])
+        since, until = firsts.agg(F.min("logged_at"), F.max("logged_at")).first()
+        if since is None:
+            return
+        judged = (read_batches(spark, f"{out}/verdicts", VERDICT_SCHEMA, exclude=number)
+                  .where(F.col("logged_at").between(since, until)).select("request_id"))
+        new = ac.judge(ac.normalise_requests(firsts.join(judged, "request_id", "left_anti")), lookup)
+        _write_batch(new.select(*VERDICT_SCHEMA.fieldNames()), f"{out}/verdicts", number)
+
+    writer = stream_table(spark, folder, "access_log", max_files).writeStream.foreachBatch(judge).option(
+        "checkpointLocation", f"{out}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-VERDICT_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("logged_at", T.TimestampNTZType()),
-    T.StructField("user_name", T.StringType()), T.StructField("action", T.StringType()),
-    T.StructField("schema_name", T.StringType()), T.StructField("object_name", T.StringType()),
-    T.StructField("column_name", T.StringType()), T.StructField("verdict", T.StringType())])
-
 COUNT_SCHEMA = T.StructType([
     T.StructField("log_date", T.DateType()), T.StructField("user_name", T.StringType()),
     T.StructField("verdict", T.StringType()), T.StructField("requests", T.LongType())])
