@@ -35,7 +35,8 @@ def _write(spark: SparkSession, result: ld.LoadResult, out: str, table: str,
            partition_by: list[str] | None = None, split_by: list[str] | None = None) -> DataFrame:
     write_table(result.accepted, f"{out}/{table}", partition_by, split_by=split_by)
     write_table(result.rejected, f"{out}/quarantine/{table}")
-    return read_table(spark, f"{out}/{table}")
+    accepted = result.accepted  # its types hold, also for columns that are read back from folder names
+    return read_table(spark, f"{out}/{table}", accepted.schema).select(accepted.columns)
 
 
 def reference_results(t: RawTables) -> dict[str, ld.LoadResult]:
