@@ -56,3 +56,7 @@ def stock_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return inv.stock_deltas(RawTables(spark, folder).stock)
+
+
+def stock_movements_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.stock_movements_monthly(RawTables(spark, folder).stock)

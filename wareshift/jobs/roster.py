@@ -137,3 +137,27 @@ def warehouse_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_gaps(spark: SparkSession, folder: str, min_gap: int = 720) -> DataFrame:
     return ro.coverage_gaps(ro.valid_shifts(RawTables(spark, folder).work_shift), min_gap)
+
+
+def employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    return st.employee_history(RawTables(spark, folder).employee)
+
+
+def position_monthly_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    t = RawTables(spark, folder)
+    return st.position_monthly_minutes(
+        t.employee, ro.assigned_valid_shifts(t.shift_assignment, ro.valid_shifts(t.work_shift)))
+
+
+def shift_overlaps_incoming_all(spark: SparkSession, folder: str) -> DataFrame:
+    return ro.shift_overlaps_incoming_all(ro.valid_shifts(RawTables(spark, folder).work_shift, with_batch=True))
+
+
+def shift_handover_gaps(spark: SparkSession, folder: str, min_handover: int = 30) -> DataFrame:
+    return ro.shift_handover_gaps(ro.valid_shifts(RawTables(spark, folder).work_shift), min_handover)
+
+
+def open_shift_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = RawTables(spark, folder)
+    return ro.open_shift_candidates(t.shift_assignment, ro.valid_shifts(t.work_shift),
+                                    st.current_employees(t.employee))

@@ -159,3 +159,21 @@ def stock_deltas(stock: DataFrame) -> DataFrame:
     return (with_prev.where(F.col("op").isin("I", "U"))
                      .select(*PAIR, "counted_at", F.col("quantity").cast("int"),
                              F.col("prev_quantity").cast("int"), delta.alias("delta")))
+
+
+def stock_movements_monthly(stock: DataFrame) -> DataFrame:
+    """Per pair and month: stock counts made and the net change in current quantity.
+
+    The months of a pair are reduced to their last row first, so the window
+    that compares each month with the one before orders one row per month.
+    """
+    rows = (stock.where(F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull())
+                 .select(*PAIR, "counted_at", "batch_id", "op", "quantity").distinct())
+    counted = F.col("op").isin("I", "U")
+    months = (rows.groupBy(*PAIR, F.trunc(F.to_date("counted_at"), "month").alias("month"))
+                  .agg(F.count(F.when(counted, 1)).alias("counts"),
+                       F.max(F.struct("counted_at", "batch_id", "op", "quantity")).alias("_last")))
+    after = F.when(F.col("_last.op") != F.lit("D"), F.col("_last.quantity")).cast("bigint")
+    months = months.withColumn("_after", F.coalesce(after, F.lit(0)))
+    before = F.lag("_after", 1, 0).over(Window.partitionBy(*PAIR).orderBy("month"))
+    return months.select(*PAIR, "month", "counts", (F.col("_after") - before).alias("net_change"))

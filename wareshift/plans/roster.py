@@ -135,6 +135,35 @@ def shift_overlaps_incoming(shifts_with_batch: DataFrame, batch: int, compat: bo
     return pairs.select("shift_id", "other_shift_id", "warehouse_id").distinct()
 
 
+def shift_overlaps_incoming_all(shifts_with_batch: DataFrame) -> DataFrame:
+    """For every load batch, its shifts paired with each shift up to that batch they overlap.
+
+    Two shifts of one batch appear in both directions, others once, under the later batch.
+    """
+    new = shifts_with_batch.select("batch_id", "shift_id", "warehouse_id", "lo", "hi")
+    held = shifts_with_batch.select(F.col("batch_id").alias("o_batch"), F.col("shift_id").alias("other_shift_id"),
+                                    "warehouse_id", F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
+    pairs = meeting_pairs(new, held, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
+    return (pairs.where((F.col("shift_id") != F.col("other_shift_id")) & (F.col("o_batch") <= F.col("batch_id")))
+                 .select("batch_id", "shift_id", "other_shift_id", "warehouse_id"))
+
+
+def shift_handover_gaps(shifts: DataFrame, min_handover: int = 30) -> DataFrame:
+    """Shifts whose next shift at the warehouse begins less than ``min_handover`` minutes after their end.
+
+    The next shift is the first to begin at or after the end; several that begin in that minute all count.
+    """
+    ending = shifts.select("shift_id", "warehouse_id", "hi", (F.col("hi") + (min_handover - 1)).alias("until"))
+    starting = shifts.select(F.col("shift_id").alias("next_shift_id"), "warehouse_id", F.col("lo").alias("next_lo"),
+                             F.col("lo").alias("next_at"))
+    soon = meeting_pairs(ending, starting, ["warehouse_id"], ("hi", "until"), ("next_lo", "next_at"),
+                         bin_minutes=max(min_handover, 60))
+    first = F.min("next_lo").over(Window.partitionBy("shift_id", "warehouse_id", "hi"))
+    return (soon.withColumn("_first", first).where(F.col("next_lo") == F.col("_first"))
+                .select("shift_id", "next_shift_id", "warehouse_id",
+                        (F.col("next_lo") - F.col("hi")).cast("int").alias("gap_minutes")))
+
+
 # ---------------------------------------------------------------- rest periods
 
 def rest_minutes(a_lo, a_hi, b_lo, b_hi):
@@ -279,6 +308,33 @@ def employee_min_rest(shift_assignment: DataFrame, shifts: DataFrame) -> DataFra
                       F.col("_b.s").alias("shift_id"), F.col("_b.o").alias("other_shift_id"))
 
 
+def open_shift_candidates(shift_assignment: DataFrame, shifts: DataFrame, current: DataFrame,
+                          min_rest: int = MIN_REST) -> DataFrame:
+    """For each shift nobody is assigned to, the warehouse's present staff with enough rest to take it.
+
+    Each employee's own shifts and the open ones they might take are put on
+    one time line.  The rest before an open shift follows from the latest end
+    among shifts begun by then, the rest after it from the next begin; an
+    overlap makes one of them negative.
+    """
+    held = assigned_valid_shifts(shift_assignment, shifts).select("employee_id", "shift_id", "warehouse_id", "lo", "hi")
+    present = held.join(current.select("employee_id"), "employee_id", "left_semi")
+    unfilled = shifts.join(assignments(shift_assignment), "shift_id", "left_anti")
+    offers = (unfilled.select("shift_id", "warehouse_id", "lo", "hi")
+                      .join(present.select("employee_id", "warehouse_id").distinct(), "warehouse_id"))
+    line = (present.select("employee_id", "lo", F.lit(0).alias("offer"), F.col("lo").alias("own_lo"),
+                           F.col("hi").alias("own_hi"))
+                   .unionByName(offers.withColumn("offer", F.lit(1)), allowMissingColumns=True))
+    employee = Window.partitionBy("employee_id")
+    until_now = (Window.unboundedPreceding, Window.currentRow)
+    begun = employee.orderBy("lo", "offer").rowsBetween(*until_now)
+    to_come = employee.orderBy(F.desc("lo"), F.desc("offer")).rowsBetween(*until_now)
+    rest = F.least(F.col("lo") - F.max("own_hi").over(begun), F.min("own_lo").over(to_come) - F.col("hi"))
+    return (line.withColumn("rest_minutes", rest.cast("int"))
+                .where((F.col("offer") == 1) & (F.col("rest_minutes") >= min_rest))
+                .select("shift_id", "employee_id", "warehouse_id", "rest_minutes"))
+
+
 # ---------------------------------------------------------------- per-employee and per-shift counts
 
 def shift_crew_size(shifts: DataFrame, shift_assignment: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ to the highest ``batch_id``; a winning ``D`` removes the employee.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wareshift.functions import parse_ymd
@@ -45,3 +45,52 @@ def headcount_by_position(current: DataFrame, job_position: DataFrame) -> DataFr
     payroll = (F.col("salary") * headcount.cast("decimal(10,0)")).cast("decimal(21,2)")
     return joined.select("position_id", "position_name", "salary",
                          headcount.alias("headcount"), payroll.alias("payroll"))
+
+
+def _changes_in_order(employee: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Distinct changes and, per employee, the order in which they took effect.
+
+    Ties are broken as in ``current_employees``, so the last change is the current record.
+    """
+    rows = (employee.where(F.col("employee_id").isNotNull())
+                    .select("employee_id", "changed_at", "batch_id", "op", *EMPLOYEE_IMAGE).distinct())
+    return rows, Window.partitionBy("employee_id").orderBy("changed_at", "batch_id", "op", *EMPLOYEE_IMAGE)
+
+
+def employee_history(employee: DataFrame) -> DataFrame:
+    """Each version of an employee's record with the span ``[valid_from, valid_to)`` in which it held.
+
+    A change delivered late takes its place by the time it was made.  A leaver
+    mark ends the version before it and starts none.
+    """
+    rows, in_order = _changes_in_order(employee)
+    return (rows.withColumn("valid_to", F.lead("changed_at").over(in_order))
+                .where(F.col("op").isin("I", "U"))
+                .select("employee_id", F.col("changed_at").alias("valid_from"), "valid_to", *EMPLOYEE_IMAGE))
+
+
+def position_monthly_minutes(employee: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Minutes worked per warehouse, month and the position held when the shift began.
+
+    ``assigned``: assignments with their shift's times.  Changes and shifts of
+    an employee are put on one time line, and each shift takes the position of
+    the last change before it: one sort instead of comparing every shift with
+    every version.
+    """
+    rows, _ = _changes_in_order(employee)
+    held = F.struct(F.when(F.col("op").isin("I", "U"), F.col("position_id")).alias("position_id"))
+    changes = rows.select("employee_id", F.col("changed_at").alias("at"), "batch_id", "op", *EMPLOYEE_IMAGE,
+                          held.alias("held"))
+    shifts = assigned.select("employee_id", F.col("begin_ts").alias("at"), "warehouse_id", "minutes")
+    line = (Window.partitionBy("employee_id")
+                  .orderBy("at", F.col("minutes").isNotNull(), "batch_id", "op", *EMPLOYEE_IMAGE)
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = (changes.unionByName(shifts, allowMissingColumns=True)
+                     .withColumn("held", F.last("held", ignorenulls=True).over(line))
+                     .where(F.col("minutes").isNotNull()))
+    group = ["warehouse_id", "month", "position_id"]
+    per_employee = (placed.groupBy("warehouse_id", F.trunc(F.to_date("at"), "month").alias("month"),
+                                   F.col("held.position_id").alias("position_id"), "employee_id")
+                          .agg(F.sum("minutes").alias("minutes")))
+    return per_employee.groupBy(*group).agg(F.count(F.lit(1)).alias("employees"),
+                                            F.sum("minutes").cast("bigint").alias("minutes"))
