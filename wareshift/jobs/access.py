@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wareshift.jobs import loads
 from wareshift.plans import access as ac
-from wareshift.sources import RawTables
+from wareshift.session import new_run_folder
+from wareshift.sources import RawTables, write_table
 
 
 def role_permissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +60,23 @@ def approx_distinct_users_per_object(spark: SparkSession, folder: str) -> DataFr
 
 def access_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return ac.access_heavy_hitters(RawTables(spark, folder).access_log)
+
+
+def role_extracts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write for each role a copy of every table it may read, with only the columns it may see.
+
+    Extracts lie in ``<out>/role=<role>/<schema>.<table>``.  The loop is over the
+    access policy, which is small; each extract is one scan of its table.
+    """
+    t = RawTables(spark, folder)
+    out = out or new_run_folder(spark, "role_extracts")
+    tables = loads.accepted_tables(spark, folder, f"{out}/tables")
+    extracts = (ac.readable_columns(ac.role_permissions(t.access_rule, t.db_object))
+                .where(F.col("table_name").isin(*tables)))
+    for e in extracts.toLocalIterator():
+        write_table(tables[e.table_name].select(*e.columns), f"{out}/role={quote(e.role_name, safe='')}/{e.schema_name}.{e.table_name}")
+    sizes = None
+    for name, table in tables.items():
+        size = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        sizes = size if sizes is None else sizes.unionByName(size)
+    return extracts.join(sizes, "table_name").select("role_name", "schema_name", "table_name", "columns", "rows")

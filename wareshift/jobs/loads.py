@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareshift.jobs.roster import latest_batch
+from wareshift.operators import resolve_whole_batches
 from wareshift.plans import loading as ld
 from wareshift.plans import requests as rq
 from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
@@ -102,6 +103,46 @@ def load_assignments(spark: SparkSession, folder: str, out: str | None = None) -
     return _write(spark, res, _out(spark, "load_assignments", out), "shift_assignment")
 
 
+def accepted_roster(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The shifts and the assignments that admission accepts, judging the shifts once for both."""
+    t = RawTables(spark, folder)
+    shifts = ld.shift_result(_shift_judgements(t)).accepted
+    return shifts, ld.assignment_result(_assignment_judgements(t, shifts)).accepted
+
+
+def accepted_tables(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
+    """Load the stock and staff tables into ``out`` and return the accepted tables by name."""
+    t = RawTables(spark, folder)
+    shifts = ld.shift_result(_shift_judgements(t))
+    results = reference_results(t) | {
+        "stock": _stock(t), "employee": _employees(t), "work_shift": shifts,
+        "shift_assignment": ld.assignment_result(_assignment_judgements(t, shifts.accepted))}
+    return {name: _write(spark, result, out, name) for name, result in results.items()}
+
+
+def load_in_fail_mode(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every shift and assignment batch as one statement: a bad row rejects its entire batch.
+
+    Writes the rows of the batches that pass and ``failed_batches`` with error
+    codes.  Returns the rows, bad rows and written rows of each batch.
+    """
+    t = RawTables(spark, folder)
+    out = _out(spark, "load_in_fail_mode", out)
+    warehouses = ld.load_warehouses(t.warehouse).accepted
+    shifts = cut_lineage(ld.judge_shifts(t.work_shift, warehouses, resolve=resolve_whole_batches))
+    assignments = cut_lineage(ld.judge_assignments(
+        t.shift_assignment, _employees(t).accepted, ld.shift_result(_shift_judgements(t)).accepted,
+        resolve=resolve_whole_batches))
+    report = cut_lineage(ld.whole_batch_report(shifts, "work_shift", "overlap", ld.OVERLAP_CODE).unionByName(
+        ld.whole_batch_report(assignments, "shift_assignment", "rest", ld.REST_CODE)))
+    for judged, table, columns in [(shifts, "work_shift", ld.SHIFT_OUT),
+                                   (assignments, "shift_assignment", ld.ASSIGN_NODE)]:
+        passed = report.where((F.col("table_name") == table) & (F.col("rejected") == 0)).select("batch_id")
+        write_table(judged.join(passed, "batch_id", "left_semi").select(*columns), f"{out}/{table}")
+    write_table(report.where("rejected > 0"), f"{out}/failed_batches")
+    return report.drop("code")
+
+
 # ---------------------------------------------------------------- gates for one incoming batch
 
 def gate(judged: DataFrame, mode: str, code: int, out: str, table: str) -> DataFrame:
@@ -127,11 +168,19 @@ def gate(judged: DataFrame, mode: str, code: int, out: str, table: str) -> DataF
 
 
 def admit_shift_batch(spark: SparkSession, folder: str, batch: int | None = None, mode: str = "quarantine",
-                      out: str | None = None) -> DataFrame:
-    """Gate batch ``batch`` (default: the latest) against the shifts accepted before it."""
+                      out: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Gate batch ``batch`` (default: the latest) against the shifts accepted before it.
+
+    ``snapshot``: folder of the accepted tables, as ``nightly_refresh`` writes
+    it.  With it the work follows the size of the batch; without it the
+    earlier batches are admitted from the raw tables first.
+    """
     t = RawTables(spark, folder)
     b = latest_batch(t.work_shift) if batch is None else batch
-    stored = ld.shift_result(_shift_judgements(t, before=b)).accepted
+    if snapshot:
+        stored = read_table(spark, f"{snapshot}/work_shift").where(F.col("batch_id") < b)
+    else:
+        stored = ld.shift_result(_shift_judgements(t, before=b)).accepted
     incoming = t.work_shift.where(F.col("batch_id") == b)
     judged = ld.judge_shifts(incoming, ld.load_warehouses(t.warehouse).accepted, history=stored)
     judged = gate(judged, mode, ld.OVERLAP_CODE, _out(spark, "admit_shift_batch", out), "work_shift")
@@ -139,14 +188,24 @@ def admit_shift_batch(spark: SparkSession, folder: str, batch: int | None = None
 
 
 def admit_assignment_batch(spark: SparkSession, folder: str, batch: int | None = None,
-                           mode: str = "quarantine", out: str | None = None) -> DataFrame:
-    """Gate batch ``batch`` (default: the latest) against the assignments accepted before it."""
+                           mode: str = "quarantine", out: str | None = None,
+                           snapshot: str | None = None) -> DataFrame:
+    """Gate batch ``batch`` (default: the latest) against the assignments accepted before it.
+
+    ``snapshot``: as in ``admit_shift_batch``; its employees and shifts are used too.
+    """
     t = RawTables(spark, folder)
     b = latest_batch(t.shift_assignment) if batch is None else batch
-    shifts = ld.shift_result(_shift_judgements(t)).accepted
-    stored = ld.assignment_result(_assignment_judgements(t, shifts, before=b)).accepted
+    if snapshot:
+        shifts, stored, employees = (read_table(spark, f"{snapshot}/{name}")
+                                     for name in ("work_shift", "shift_assignment", "employee"))
+        stored = stored.where(F.col("batch_id") < b)
+    else:
+        shifts = ld.shift_result(_shift_judgements(t)).accepted
+        stored = ld.assignment_result(_assignment_judgements(t, shifts, before=b)).accepted
+        employees = _employees(t).accepted
     incoming = t.shift_assignment.where(F.col("batch_id") == b)
-    judged = ld.judge_assignments(incoming, _employees(t).accepted, shifts, history=stored)
+    judged = ld.judge_assignments(incoming, employees, shifts, history=stored)
     judged = gate(judged, mode, ld.REST_CODE, _out(spark, "admit_assignment_batch", out), "shift_assignment")
     return judged.select("employee_id", "shift_id", "accepted", "reasons")
 

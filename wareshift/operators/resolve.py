@@ -62,6 +62,36 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return settled.unionByName(status.select("node", "pre", F.col("acc").alias("accepted")))
 
 
+def resolve_whole_batches(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Decide acceptance when one failing row rejects its entire batch.
+
+    Takes and returns what ``resolve_in_batch_order`` does.  A batch is
+    accepted when all its rows pass their own rules, no two of them conflict,
+    and none conflicts with an accepted earlier batch.  Only which batches
+    conflict matters for that, one small row per pair of load dates, so the
+    order is followed on that list.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    batch_of = nodes.where("ok").select("node", "batch")
+    linked = cut_lineage(edges.join(batch_of, "node")
+                              .join(batch_of.select(F.col("node").alias("other"), F.col("batch").alias("obatch")), "other")
+                              .where("obatch <= batch").select("node", "batch", "obatch"))
+    blockers: dict[int, set[int]] = {}
+    for row in linked.select("batch", "obatch").distinct().toLocalIterator():
+        blockers.setdefault(row.batch, set()).add(row.obatch)
+    accepted: set[int] = set()
+    for row in nodes.groupBy("batch").agg(F.bool_and("ok").alias("ok")).orderBy("batch").toLocalIterator():
+        if row.ok and blockers.get(row.batch, set()).isdisjoint(accepted | {row.batch}):
+            accepted.add(row.batch)
+    written = nodes.sparkSession.createDataFrame([(b,) for b in sorted(accepted)], "batch bigint")
+    blocked = (linked.where("obatch < batch").join(written.withColumnRenamed("batch", "obatch"), "obatch", "left_semi")
+                     .select("node").distinct().withColumn("_blocked", F.lit(True)))
+    return (nodes.join(blocked, "node", "left")
+                 .join(written.withColumn("_written", F.lit(True)), "batch", "left")
+                 .select("node", (F.col("ok") & F.col("_blocked").isNull()).alias("pre"),
+                         F.col("_written").isNotNull().alias("accepted")))
+
+
 def _neighbour_summary(status: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """Per node: whether some neighbour has ``value`` true, and whether any is undecided."""
     other = status.select(F.col("node").alias("other"), F.col(value).alias("_v"))

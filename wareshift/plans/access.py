@@ -70,6 +70,13 @@ def role_permissions(access_rule: DataFrame, db_object: DataFrame) -> DataFrame:
     return _resolve(coverage(rules(access_rule), cells(db_object)), "role_name")
 
 
+def readable_columns(permissions: DataFrame) -> DataFrame:
+    """Per role and table, the sorted columns the role may SELECT: (role_name, schema_name, table_name, columns)."""
+    return (permissions.where(F.col("allowed") & (F.col("action") == "SELECT") & F.col("column_name").isNotNull())
+                       .groupBy("role_name", "schema_name", F.col("object_name").alias("table_name"))
+                       .agg(F.array_sort(F.collect_set("column_name")).alias("columns")))
+
+
 def policy_conflicts(access_rule: DataFrame, db_object: DataFrame) -> DataFrame:
     """Cells a role is both granted and denied; the deny silently wins."""
     cov = coverage(rules(access_rule), cells(db_object))

@@ -20,6 +20,7 @@ per batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ from wareshift.session import ensure_checkpoint_dir, cut_lineage
 
 OVERLAP_CODE = 51001
 REST_CODE = 51002
+Resolution = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass
@@ -256,13 +258,15 @@ def _minutes_within_span(times: DataFrame, rows: DataFrame, pad_minutes: int) ->
     return times.where((F.col("lo") <= F.lit(hi + pad_minutes)) & (F.col("hi") >= F.lit(lo - pad_minutes)))
 
 
-def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFrame | None = None,
+                 resolve: Resolution = resolve_in_batch_order) -> DataFrame:
     """Judge every distinct shift row, batch by batch.
 
     ``history``: shifts accepted before (``shift_id, begin_ts, end_ts,
     warehouse_id, batch_id``), all from batches earlier than the incoming
-    rows they block.  Returns the rows with rounded times, ``accepted`` and
-    ``reasons``.
+    rows they block.  ``resolve`` settles the conflicts, row by row or for
+    whole batches.  Returns the rows with rounded times, ``accepted`` (no rule
+    broken) and ``reasons``.
     """
     ensure_checkpoint_dir(work_shift.sparkSession)
     warehouses = warehouses.select("warehouse_id").distinct()
@@ -295,22 +299,20 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
     b = ok.select(node.alias("other"), "warehouse_id", F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
     overlap_edges = (meeting_pairs(a, b, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
                      .select("node", "other").where(F.col("node") != F.col("other")))
-    overlap_edges = overlap_edges.unionByName(overlap_edges.select(
-        F.col("other").alias("node"), F.col("node").alias("other")))
     dup_edges = (ok.select(node.alias("node"), "shift_id")
                    .join(ok.select(node.alias("other"), "shift_id"), "shift_id")
                    .where(F.col("node.batch_id") != F.col("other.batch_id")).select("node", "other"))
     edges = cut_lineage(overlap_edges.withColumn("kind", F.lit("overlap"))
-                        .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))).distinct())
-    nodes = ok.select(node.alias("node"), F.col("batch_id").alias("batch"), F.lit(True).alias("ok"))
-    status = resolve_in_batch_order(nodes, edges.select("node", "other"))
+                        .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))))
+    nodes = rows.select(node.alias("node"), F.col("batch_id").alias("batch"), (F.size("_static") == 0).alias("ok"))
+    status = resolve(nodes, edges.select("node", "other"))
     flags = _edge_reasons(edges, status, "overlap")
     decided = (status.join(flags, "node", "left")
-                     .select(*[F.col("node")[c].alias(c) for c in SHIFT_NODE], "_edge_reasons"))
-    good = rows.where(F.size("_static") == 0).join(decided, SHIFT_NODE).withColumn(
+                     .select(*[F.col("node")[c].alias(c) for c in SHIFT_NODE], "accepted", "_edge_reasons"))
+    good = rows.where(F.size("_static") == 0).join(decided.drop("accepted"), SHIFT_NODE).withColumn(
         "reasons", F.coalesce(F.col("_edge_reasons"), F.array().cast("array<string>")))
 
-    accepted = decided.where(F.size(F.coalesce("_edge_reasons", F.array())) == 0).select(*SHIFT_NODE)
+    accepted = decided.where("accepted").select(*SHIFT_NODE)
     bad = rows.where(F.size("_static") > 0)
     bad = _earlier_meeting(bad, accepted, "_inc_overlap")
     bad = _earlier_same_key(bad, accepted, ["shift_id"], SHIFT_NODE, "_inc_dup")
@@ -373,12 +375,13 @@ def _earlier_close(rows: DataFrame, others: DataFrame, flag: str, min_rest: int)
 
 
 def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts: DataFrame,
-                      history: DataFrame | None = None, min_rest: int = MIN_REST) -> DataFrame:
+                      history: DataFrame | None = None, min_rest: int = MIN_REST,
+                      resolve: Resolution = resolve_in_batch_order) -> DataFrame:
     """Judge every distinct (employee, shift, batch) row, batch by batch.
 
     ``employees``: accepted employees; ``shifts``: accepted shifts with
     their times; ``history``: assignments accepted before the incoming
-    batches (``employee_id, shift_id, batch_id``).
+    batches (``employee_id, shift_id, batch_id``); ``resolve``: as in ``judge_shifts``.
     """
     ensure_checkpoint_dir(shift_assignment.sparkSession)
     employees = employees.select("employee_id").distinct()
@@ -413,21 +416,20 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
                   .where((F.col("shift_id") != F.col("other_shift_id"))
                          & (F.greatest(F.col("o_lo") - F.col("hi"), F.col("lo") - F.col("o_hi")) < F.lit(min_rest)))
                   .select("node", "other"))
-    rest_edges = rest_edges.unionByName(rest_edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
     dup_edges = (ok.select(node.alias("node"), "employee_id", "shift_id")
                    .join(ok.select(node.alias("other"), "employee_id", "shift_id"), ["employee_id", "shift_id"])
                    .where(F.col("node.batch_id") != F.col("other.batch_id")).select("node", "other"))
     edges = cut_lineage(rest_edges.withColumn("kind", F.lit("rest"))
-                        .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))).distinct())
-    nodes = ok.select(node.alias("node"), F.col("batch_id").alias("batch"), F.lit(True).alias("ok"))
-    status = resolve_in_batch_order(nodes, edges.select("node", "other"))
+                        .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))))
+    nodes = rows.select(node.alias("node"), F.col("batch_id").alias("batch"), (F.size("_static") == 0).alias("ok"))
+    status = resolve(nodes, edges.select("node", "other"))
     flags = _edge_reasons(edges, status, "rest")
     decided = (status.join(flags, "node", "left")
-                     .select(*[F.col("node")[c].alias(c) for c in ASSIGN_NODE], "_edge_reasons"))
-    good = rows.where(F.size("_static") == 0).join(decided, ASSIGN_NODE).withColumn(
+                     .select(*[F.col("node")[c].alias(c) for c in ASSIGN_NODE], "accepted", "_edge_reasons"))
+    good = rows.where(F.size("_static") == 0).join(decided.drop("accepted"), ASSIGN_NODE).withColumn(
         "reasons", F.coalesce(F.col("_edge_reasons"), F.array().cast("array<string>")))
 
-    accepted = (decided.where(F.size(F.coalesce("_edge_reasons", F.array())) == 0)
+    accepted = (decided.where("accepted")
                        .select(*ASSIGN_NODE).join(times, "shift_id"))
     bad = rows.where(F.size("_static") > 0)
     bad = _earlier_same_key(bad, accepted, ["employee_id", "shift_id"], ASSIGN_NODE, "_inc_dup")
@@ -465,6 +467,17 @@ def admission_batch_report(shift_judged: DataFrame, assignment_judged: DataFrame
         per_batch(assignment_judged, "shift_assignment", "rest"))
 
 
+def whole_batch_report(judged: DataFrame, table: str, rule: str, code: int) -> DataFrame:
+    """Per load batch admitted as one statement: rows, rows that break a rule, rows written, error code."""
+    broken = F.count(F.when(~F.col("accepted"), 1))
+    return (judged.groupBy("batch_id")
+                  .agg(F.count(F.lit(1)).alias("incoming"), broken.alias("rejected"),
+                       F.max(F.when(F.array_contains("reasons", rule), F.lit(code))).alias("code"))
+                  .select(F.lit(table).alias("table_name"), "batch_id", "incoming", "rejected",
+                          F.when(F.col("rejected") == 0, F.col("incoming")).otherwise(F.lit(0)).alias("written"),
+                          "code"))
+
+
 def late_arrivals(stock: DataFrame, employee: DataFrame, work_shift: DataFrame) -> DataFrame:
     """Per table and load batch: distinct rows, those delivered after their event, most days late."""
     from wareshift.functions import date_of_batch
