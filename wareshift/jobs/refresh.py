@@ -5,18 +5,20 @@ Layout under ``root``::
     snapshots/<stamp>/<table>              accepted rows
     snapshots/<stamp>/quarantine/<table>   rejected rows with reasons
     snapshots/<stamp>/_steps/<table>       one-row step report, written last
-    CURRENT                                path of the last complete snapshot
+    runs                                   one row per start and end of a snapshot
 
 Each step reads the outputs of the steps it depends on from the snapshot
-itself.  A step counts as done once its report exists, so a rerun with the
-same ``snapshot`` resumes at the first unfinished table.  ``CURRENT`` moves
-only after every step has finished, so a failed run leaves the previous
-snapshot current.
+itself.  A step counts as done once its report exists.  A run under a root
+that holds an unfinished snapshot of the same source resumes it at the first
+unfinished table.  The current snapshot is the last one that ``runs`` lists as
+finished; rows are only ever added there, so a run that fails at any point
+leaves the previous snapshot current.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,26 @@ STEPS = ["product", "warehouse", "job_position", "employee", "stock", "work_shif
 REPORT = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("input_rows", T.LongType()),
                        T.StructField("accepted_rows", T.LongType()), T.StructField("rejected_rows", T.LongType())])
 
+RUNS = T.StructType([T.StructField("source", T.StringType()), T.StructField("snapshot", T.StringType()),
+                     T.StructField("at", T.LongType()), T.StructField("finished", T.BooleanType())])
+
+
+def _note(spark: SparkSession, root: str, source: str, snapshot: str, finished: bool) -> None:
+    row = spark.createDataFrame([(source, snapshot, time.time_ns(), finished)], RUNS)
+    write_table(row.coalesce(1), f"{root}/runs", mode="append")
+
+
+def _last_snapshot(spark: SparkSession, root: str, finished: bool, source: str | None = None) -> str | None:
+    """The snapshot begun last that did not finish, or the one that finished last."""
+    if not path_exists(spark, f"{root}/runs"):
+        return None
+    per_snapshot = (read_table(spark, f"{root}/runs", RUNS).groupBy("source", "snapshot")
+                    .agg(F.bool_or("finished").alias("finished"), F.max("at").alias("at"))
+                    .where(F.col("finished") == finished))
+    if source is not None:
+        per_snapshot = per_snapshot.where(F.col("source") == source)
+    return per_snapshot.agg(F.max_by("snapshot", "at")).first()[0]
+
 
 def _raw_quarantine(raw: DataFrame, judged: DataFrame, keys: list[str], code: int) -> DataFrame:
     """Raw rows (repeats included) whose judged row was rejected, with its reasons."""
@@ -85,11 +107,17 @@ def _step(spark: SparkSession, t: RawTables, snap: str, table: str) -> tuple[int
 
 def nightly_refresh(spark: SparkSession, folder: str, root: str | None = None,
                     snapshot: str | None = None) -> DataFrame:
-    """Load all tables into a snapshot (new, or ``snapshot`` to resume) and
-    return the per-table report of input, accepted and rejected rows."""
+    """Load all tables into a snapshot and return the per-table report of input,
+    accepted and rejected rows.
+
+    The snapshot is ``snapshot`` if given, else the unfinished one of an
+    earlier run under ``root``, else a new one.
+    """
     ensure_checkpoint_dir(spark)
     root = root or new_run_folder(spark, "nightly_refresh")
-    snap = snapshot or f"{root}/snapshots/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}"
+    snap = (snapshot or _last_snapshot(spark, root, finished=False, source=folder)
+            or f"{root}/snapshots/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:6]}")
+    _note(spark, root, folder, snap, finished=False)
     t = RawTables(spark, folder)
     for table in STEPS:
         report_path = f"{snap}/_steps/{table}"
@@ -99,11 +127,10 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str | None = None,
         inputs = getattr(t, table).count()
         row = spark.createDataFrame([(table, inputs, accepted, rejected)], REPORT)
         write_table(row.coalesce(1), report_path, mode="overwrite")
-    spark.createDataFrame([(snap,)], "snapshot string").coalesce(1).write.mode("overwrite").text(f"{root}/CURRENT")
+    _note(spark, root, folder, snap, finished=True)
     return spark.read.schema(REPORT).parquet(f"{snap}/_steps/*")
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    if not path_exists(spark, f"{root}/CURRENT"):
-        return None
-    return spark.read.text(f"{root}/CURRENT").first()[0]
+    """Folder of the last complete snapshot under ``root``."""
+    return _last_snapshot(spark, root, finished=True)

@@ -3,13 +3,15 @@ end of the available input and return the table it maintains."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wareshift.jobs import loads
 from wareshift.plans import access as ac
 from wareshift.plans import loading as ld
 from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
-from wareshift.sources import RawTables
+from wareshift.sources import RawTables, write_table
 from wareshift.streaming import jobs as sj
 
 
@@ -20,12 +22,17 @@ def _start(spark: SparkSession, job: str, out: str | None) -> str:
 
 def stream_stock_merge(spark: SparkSession, folder: str, out: str | None = None,
                        max_files: int | None = None) -> DataFrame:
+    """Merge the counts that arrived since the last run and write the current stock table.
+
+    Each run writes a new version under ``<out>/current``, so readers keep a whole one.
+    """
     out = _start(spark, "stream_stock_merge", out)
     t = RawTables(spark, folder)
     ref = loads.reference_results(t)
     q = sj.stock_merge_stream(spark, folder, ref["warehouse"].accepted, ref["product"].accepted, out, max_files)
     sj.run_to_end(q)
-    return sj.current_stock_table(spark, out)
+    version = write_table(sj.current_stock_table(spark, out), f"{out}/current/version={time.time_ns()}")
+    return spark.read.parquet(version)
 
 
 def stream_shift_admission(spark: SparkSession, folder: str, out: str | None = None,

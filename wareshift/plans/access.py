@@ -132,12 +132,10 @@ def verdict_lookup(role_member: DataFrame, access_rule: DataFrame, db_object: Da
 
 
 def first_copies(access_log: DataFrame) -> DataFrame:
-    """One row per request_id: the earliest logged copy (retries are identical copies)."""
-    fields = ["logged_at", "user_name", "action", "schema_name", "object_name", "column_name"]
-    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_r")
+    """One row per request: a retry repeats its request exactly, so whole rows are compared."""
     return (access_log.where(F.col("request_id").isNotNull())
-                      .groupBy("request_id").agg(first)
-                      .select("request_id", *[F.col("_r")[c].alias(c) for c in fields]))
+                      .select("request_id", "logged_at", "user_name", "action", "schema_name", "object_name",
+                              "column_name").distinct())
 
 
 def normalise_requests(requests: DataFrame) -> DataFrame:
@@ -187,7 +185,7 @@ def access_refusals_by_user(judged: DataFrame) -> DataFrame:
 
 def daily_access_counts(judged: DataFrame) -> DataFrame:
     return (judged.groupBy(F.to_date("logged_at").alias("log_date"), "user_name", "verdict")
-                  .agg(F.countDistinct("request_id").alias("requests")))
+                  .agg(F.count(F.lit(1)).alias("requests")))
 
 
 def unused_grants(judged: DataFrame, role_member: DataFrame, access_rule: DataFrame,
@@ -220,7 +218,7 @@ def unknown_log_principals(access_log: DataFrame, role_member: DataFrame, db_obj
                 .withColumn("kind", F.lit("object")))
     both = users.unionByName(objs)
     return (both.groupBy("kind", "name")
-                .agg(F.countDistinct("request_id").alias("requests"), F.min("logged_at").alias("first_seen")))
+                .agg(F.count(F.lit(1)).alias("requests"), F.min("logged_at").alias("first_seen")))
 
 
 def approx_distinct_users_per_object(access_log: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -93,7 +93,7 @@ def shift_overlaps(shifts: DataFrame) -> DataFrame:
     a, b = _sides(shifts)
     pairs = meeting_pairs(a, b, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
     return (pairs.where(F.col("shift_id") < F.col("other_shift_id"))
-                 .select("shift_id", "other_shift_id", "warehouse_id").distinct())
+                 .select("shift_id", "other_shift_id", "warehouse_id"))
 
 
 def shift_overlaps_compat(shifts: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def shift_overlaps_compat(shifts: DataFrame) -> DataFrame:
                          | F.col("o_hi").between(F.col("lo"), F.col("hi")))
     either = ends_inside | other_ends_inside
     return (pairs.where((F.col("shift_id") < F.col("other_shift_id")) & either)
-                 .select("shift_id", "other_shift_id", "warehouse_id").distinct())
+                 .select("shift_id", "other_shift_id", "warehouse_id"))
 
 
 def shift_overlaps_incoming(shifts_with_batch: DataFrame, batch: int, compat: bool = False) -> DataFrame:
@@ -122,17 +122,17 @@ def shift_overlaps_incoming(shifts_with_batch: DataFrame, batch: int, compat: bo
     strictly contains another passes.
     """
     new = shifts_with_batch.where(F.col("batch_id") == F.lit(batch)).select(
-        "shift_id", "warehouse_id", "lo", "hi").distinct()
+        "shift_id", "warehouse_id", "lo", "hi")
     older = shifts_with_batch.where(F.col("batch_id") <= F.lit(batch)).select(
         F.col("shift_id").alias("other_shift_id"), "warehouse_id",
-        F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi")).distinct()
+        F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
     pairs = meeting_pairs(new, older, ["warehouse_id"], ("lo", "hi"), ("o_lo", "o_hi"))
     pairs = pairs.where(F.col("shift_id") != F.col("other_shift_id"))
     if compat:
         inside = (F.col("lo").between(F.col("o_lo"), F.col("o_hi"))
                   | F.col("hi").between(F.col("o_lo"), F.col("o_hi")))
         pairs = pairs.where(inside)
-    return pairs.select("shift_id", "other_shift_id", "warehouse_id").distinct()
+    return pairs.select("shift_id", "other_shift_id", "warehouse_id")
 
 
 def shift_overlaps_incoming_all(shifts_with_batch: DataFrame) -> DataFrame:
@@ -203,13 +203,13 @@ def close_pairs(mine: DataFrame, held: DataFrame, min_rest: int = MIN_REST,
     else:
         pairs = pairs.where(rest < F.lit(min_rest))
     return pairs.select("employee_id", "shift_id", "other_shift_id",
-                        rest.cast("int").alias("rest_minutes")).distinct()
+                        rest.cast("int").alias("rest_minutes"))
 
 
 def rest_violations(shift_assignment: DataFrame, shifts: DataFrame, min_rest: int = MIN_REST,
                     compat: bool = False) -> DataFrame:
     """Whole-table audit: each employee's shift pairs with too little rest, lower id first."""
-    times = shifts.select("shift_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "lo", "hi")
     mine = assignments(shift_assignment).join(times, "shift_id")
     pairs = close_pairs(mine, mine, min_rest, compat)
     return pairs.where(F.col("shift_id") < F.col("other_shift_id"))
@@ -223,7 +223,7 @@ def rest_violations_incoming(shift_assignment: DataFrame, shifts: DataFrame, bat
     new pairs (conflicting new pairs then appear in both directions).
     """
     rows = shift_assignment.where(F.col("employee_id").isNotNull() & F.col("shift_id").isNotNull())
-    times = shifts.select("shift_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "lo", "hi")
     new = (rows.where(F.col("batch_id") == F.lit(batch)).select("employee_id", "shift_id")
                .distinct().join(times, "shift_id"))
     held_rows = rows.where(F.col("batch_id") < F.lit(batch)) if compat else rows.where(
@@ -234,7 +234,7 @@ def rest_violations_incoming(shift_assignment: DataFrame, shifts: DataFrame, bat
 
 def double_booked_employees(shift_assignment: DataFrame, shifts: DataFrame) -> DataFrame:
     """Shift pairs of one employee at different warehouses whose times meet."""
-    times = shifts.select("shift_id", "warehouse_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "warehouse_id", "lo", "hi")
     mine = assignments(shift_assignment).join(times, "shift_id")
     a = mine
     b = mine.select("employee_id", F.col("shift_id").alias("other_shift_id"),
@@ -245,8 +245,7 @@ def double_booked_employees(shift_assignment: DataFrame, shifts: DataFrame) -> D
     return (pairs.where((F.col("shift_id") < F.col("other_shift_id"))
                         & (F.col("warehouse_id") != F.col("other_warehouse_id")))
                  .select("employee_id", "shift_id", "other_shift_id", "warehouse_id",
-                         "other_warehouse_id", overlap.cast("int").alias("overlap_minutes"))
-                 .distinct())
+                         "other_warehouse_id", overlap.cast("int").alias("overlap_minutes")))
 
 
 def _ordered(first_id, first_lo, first_hi, second_id, second_lo, second_hi):
@@ -273,7 +272,7 @@ def employee_min_rest(shift_assignment: DataFrame, shifts: DataFrame) -> DataFra
     shifts), a window bounded by the calendar.  The least (rest, shift,
     other) tuple over all candidates wins.
     """
-    times = shifts.select("shift_id", "lo", "hi").distinct()
+    times = shifts.select("shift_id", "lo", "hi")
     mine = assignments(shift_assignment).join(times, "shift_id").withColumn("_day", F.floor(F.col("lo") / 1440))
     a = mine.select("employee_id", "shift_id", "lo", "hi")
     b = a.select("employee_id", F.col("shift_id").alias("other_shift_id"),
