@@ -111,3 +111,27 @@ def test_integrity_audit_writes_one_report_per_run(spark, scratch):
     assert os.path.isfile(f"{scratch}/a/_SUCCESS") and os.path.isfile(f"{scratch}/b/_SUCCESS")
     with pytest.raises(Exception):
         integrity.integrity_audit(spark, folder, out=f"{scratch}/a")
+
+
+def test_stopped_refresh_is_resumed_and_serves_the_gates(spark, scratch, monkeypatch):
+    folder, root = data_dir("sf0.001"), f"{scratch}/root"
+    step, done = refresh._step, []
+
+    def stops_at_stock(spark, tables, snapshot, table):
+        if table == "stock" and "stock" not in done:
+            done.append("stock")
+            raise RuntimeError("stopped")
+        done.append(table)
+        return step(spark, tables, snapshot, table)
+
+    monkeypatch.setattr(refresh, "_step", stops_at_stock)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.nightly_refresh(spark, folder, root=root)
+    assert refresh.current_snapshot(spark, root) is None
+    assert refresh.nightly_refresh(spark, folder, root=root).count() == len(refresh.STEPS)
+    assert done.count("product") == 1 and done.count("access_log") == 1
+
+    snapshot = refresh.current_snapshot(spark, root)
+    for gate in (loads.admit_shift_batch, loads.admit_assignment_batch):
+        from_stored = gate(spark, folder, snapshot=snapshot).collect()
+        assert sorted(map(str, from_stored)) == sorted(map(str, gate(spark, folder).collect()))

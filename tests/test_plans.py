@@ -14,6 +14,12 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def as_run(df) -> str:
+    """The plan that adaptive execution settled on, without the one it began with."""
+    df.collect()
+    return executed(df).split("== Initial Plan ==")[0]
+
+
 READ_ONLY_JOBS = [inventory.current_stock, inventory.stock_matrix, inventory.product_total,
                   inventory.top_products_per_warehouse, inventory.stock_deltas, roster.shift_overlaps,
                   roster.rest_violations, roster.employee_min_rest, roster.coverage_gaps,
@@ -59,11 +65,11 @@ def test_row_rules_scan_each_table_once(spark):
 
 
 def test_log_meets_the_verdict_lookup_by_broadcast(spark):
-    plan = executed(access.audit_access(spark, data_dir("sf0.001")))
+    plan = as_run(access.audit_access(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_dense_matrix_is_generated_after_the_join(spark):
-    plan = executed(inventory.stock_matrix(spark, data_dir("sf0.001")))
+def test_dense_matrix_is_generated_after_the_joins(spark):
+    plan = as_run(inventory.stock_matrix(spark, data_dir("sf0.001")))
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
-    assert plan.index("BroadcastNestedLoopJoin") < plan.index("BroadcastHashJoin")
+    assert plan.index("Generate") < plan.index("Join")
