@@ -3,10 +3,15 @@
 Each byte is predicted as eight binary choices.  A choice is estimated by
 Krichevsky-Trofimov counts in the contexts of the last 0, 1, ... ``DEPTH``
 bytes, and the estimates of all depths are mixed with the weights that the
-training texts give them.  Counts cover every training text.  A context has a
-node if at least one in ``2**NODE_BITS`` training bytes follows it, so there are
-at most ``2**NODE_BITS`` nodes a depth however large the corpus; rarer contexts
-count towards their shorter ones.
+training texts give them.  Counts cover every training text.  Every context that
+training saw at least ``LEAST`` times has a node, so the tree grows with the
+corpus; rarer contexts count towards their shorter ones.
+
+The tree stays distributed.  Texts are packed into slices, and each slice lists
+its distinct byte sequences once.  Sequences whose last ``TOP + 1`` bytes before
+the predicted one agree meet in one group, which holds the nodes below these
+bytes and answers every slice with the probabilities it asked for.  Only the
+``TOP`` upper levels, whose size the alphabet bounds, pass through the driver.
 
 The word counts behind the plain unigram score stay distributed: only words
 that make up at least one in ``2**COMMON_BITS`` tokens are sent to the tasks, and
@@ -19,7 +24,6 @@ scored alike.  With nothing to train on, every byte has the same probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +34,18 @@ from pyspark.sql import functions as F
 from wareshift.llm.tokens import mix, row_slices, text_buffers, word_hashes
 from wareshift.session import cut_lineage, new_run_folder
 
-DEPTH = 4
-NODE_BITS = 14
+DEPTH = 6
+TOP = 2
+LEAST = 2
+#: Bytes of text in a slice, and in the pieces that it is worked through in.
+SLICE, PIECE = 32 << 20, 2 << 20
 COMMON_BITS = 18
 SMOOTHING = 0.1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Stands for the end of a text among the word hashes.
 END = mix(np.array([1], np.uint64))[0]
-WORD, BYTES = 0, 1
+_BYTE = np.uint64(8)
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,26 +62,111 @@ def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return stream, np.arange(len(wanted)) + DEPTH + (DEPTH - 1) * wanted, wanted
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte sequences of ``DEPTH + 1``, by their hash or big-endian value."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = []
+        for first, last in row_slices(batch.column(0)):
+            texts = batch.column(0)[first:last]
+            parts.append(np.unique(np.append(word_hashes(texts)[0], np.full(len(texts), END)), return_counts=True))
+        if parts:
+            keys, n = _sum_up(parts)
+            yield pa.record_batch({"key": keys.view(np.int64), "n": n.astype(np.int64)})
+
+
+def _sum_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts in order, with the sums of their numbers."""
+    keys = np.concatenate([p[0] for p in parts])
+    order = np.argsort(keys, kind="stable")  # merges parts that are in order already
+    keys = keys[order]
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[new], np.add.reduceat(np.concatenate([p[1] for p in parts])[order], new) if len(new) else np.zeros(0)
+
+
+def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of about ``SLICE`` bytes of text each, as compressed Arrow streams."""
+    number, parts, size = TaskContext.get().partitionId() << 24, [], 0
+
+    def packed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(parts).combine_chunks())
+        return pa.record_batch({"slice": pa.array([number], pa.int64()), "n_bytes": pa.array([size], pa.int64()),
+                                "packed": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    for batch in batches:
+        for first, last in row_slices(batch.column(2), PIECE):
+            parts.append(batch[first:last])
+            size += int(text_buffers(batch.column(2)[first:last])[1][-1])
+            if size >= SLICE:
+                yield packed()
+                number, parts, size = number + 1, [], 0
+    if parts:
+        yield packed()
+
+
+def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks().to_batches()[0]
+
+
+def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By pieces: the sequence at each place to predict, and its text.
+
+    A sequence has the byte to predict lowest and the one just before it highest,
+    so that sequences in order are a tree in order.
+    """
+    for first, last in row_slices(texts, PIECE):
+        stream, at, row = _stream(texts[first:last])
+        keys = np.zeros(len(stream) - DEPTH, np.uint64)
+        for back in (*range(1, DEPTH + 1), 0):
+            keys <<= _BYTE
+            keys |= stream[DEPTH - back:len(stream) - back]
+        yield keys[at - DEPTH], row + first
+
+
+def _distinct(texts: pa.Array, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences in order, and how often the training texts have them."""
+    parts = []
+    for keys, row in _sequences(texts):
+        coded = np.sort(keys << np.uint64(1) | trains[row])
+        keys = coded >> np.uint64(1)
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        parts.append((keys[new], np.add.reduceat(coded & np.uint64(1), new).astype(float)))
+        if len(parts) == 4:
+            parts = [_sum_up(parts)]
+    return _sum_up(parts)
+
+
+def _by_group(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts ``keys`` group by group, and where each group begins."""
+    group = (mix(keys >> np.uint64(8 * (DEPTH - TOP))) % np.uint64(groups)).astype(np.int64)
+    return np.argsort(group, kind="stable"), np.append(0, np.cumsum(np.bincount(group, minlength=groups)))
+
+
+def _list_sequences(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """For each slice and group, the distinct sequences and how often training texts have them."""
     for batch in batches:
-        for kind in (WORD, BYTES):
-            parts = []
-            for first, last in row_slices(batch.column(0)):
-                texts = batch.column(0)[first:last]
-                if kind == WORD:
-                    keys = np.append(word_hashes(texts)[0], np.full(len(texts), END))
-                else:
-                    stream, at, _ = _stream(texts)
-                    keys = np.zeros(len(at), np.uint64)
-                    for back in range(DEPTH, -1, -1):
-                        keys = keys << np.uint64(8) | stream[at - back]
-                parts.append(np.unique(keys, return_counts=True))
-            if parts:
-                keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                n = np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
-                yield pa.record_batch({"kind": pa.array(np.full(len(keys), kind, np.int8)),
-                                       "key": keys.view(np.int64), "n": n})
+        for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rows = _unpack(packed)
+            trains = ~rows.column(1).to_numpy(zero_copy_only=False)
+            keys, n = _distinct(rows.column(2), trains)
+            order, ends = _by_group(keys, groups)
+            used = np.flatnonzero(np.diff(ends))
+            lists = [_squeeze(keys[order[ends[g]:ends[g + 1]]], n[order[ends[g]:ends[g + 1]]]) for g in used]
+            yield pa.record_batch({"group": used.astype(np.int32), "slice": np.full(len(used), number, np.int64),
+                                   "size": np.diff(ends)[used], "list": pa.array(lists, pa.binary())})
+
+
+def _squeeze(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """Compressed steps between sorted keys, and numbers, with bytes of the same rank together."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    planes = [x.view(np.uint8).reshape(len(keys), 8).T.tobytes() for x in (steps, n.astype(np.uint64))]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def _expand(data: pa.Scalar, size: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 16 * size, codec="zstd"), np.uint8).reshape(2, 8, size)
+    steps, n = (np.ascontiguousarray(x.T).view(np.uint64).ravel() for x in planes)
+    return np.cumsum(steps, dtype=np.uint64), n.astype(float)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -84,97 +176,144 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - low
 
 
-def _binary(counts: np.ndarray) -> np.ndarray:
-    """Byte counts as counts of the 255 binary choices: ``[node, choice, bit]``."""
-    heap = np.zeros((len(counts), 512))
-    heap[:, 256:] = counts
-    for start in (128, 64, 32, 16, 8, 4, 2, 1):
-        heap[:, start:2 * start] = heap[:, 2 * start:4 * start:2] + heap[:, 2 * start + 1:4 * start:2]
-    return heap.reshape(len(counts), 256, 2)
-
-
-def _block_log(bits: np.ndarray) -> np.ndarray:
+def _block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of Krichevsky-Trofimov for blocks with these counts."""
-    zeros, ones = bits[..., 0], bits[..., 1]
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
 
 
-@dataclass
-class ContextTree:
-    """Per node: the node one byte further back (or -1), and log10 probabilities of the next byte."""
-
-    children: np.ndarray
-    log10: np.ndarray
-
-    @staticmethod
-    def build(levels: list[dict[int, np.ndarray]]) -> ContextTree:
-        """``levels[d]`` maps contexts of ``d`` bytes (the last byte lowest) to counts of the next byte."""
-        starts = np.cumsum([0] + [len(level) for level in levels])
-        children = np.full((starts[-1], 256), -1, np.int32)
-        index = [{c: starts[d] + i for i, c in enumerate(level)} for d, level in enumerate(levels)]
-        parents = [None]
-        for d in range(1, len(levels)):
-            rows = []
-            for context, node in index[d].items():
-                parent = index[d - 1][context & ((1 << 8 * (d - 1)) - 1)]
-                children[parent, context >> 8 * (d - 1)] = node
-                rows.append(parent - starts[d - 1])
-            parents.append(np.array(rows, np.int64))
-        counts = [np.array(list(level.values()), float).reshape(-1, 256) for level in levels]
-        weights, below = [None] * len(levels), None
-        for d in range(len(levels) - 1, -1, -1):
-            own = _block_log(_binary(counts[d]))
-            if below is None:
-                weights[d], total = np.ones_like(own), own
-            else:
-                apart, rest = np.zeros_like(own), counts[d].copy()
-                np.add.at(apart, parents[d + 1], below)
-                np.subtract.at(rest, parents[d + 1], counts[d + 1])
-                apart += _block_log(_binary(rest))  # what follows rarer contexts
-                total = np.logaddexp(own, apart) - np.log(2)
-                weights[d] = np.exp(own - np.log(2) - total)
-            below = total
-        tables, mixed, left = [], None, None
-        for d in range(len(levels)):
-            bits = _binary(counts[d]) + 0.5
-            here = bits / bits.sum(axis=2, keepdims=True)
-            before = (0.0, 1.0) if d == 0 else (mixed[parents[d]], left[parents[d]])
-            mixed = before[0] + before[1] * weights[d][..., None] * here
-            left = before[1] * (1 - weights[d][..., None])
-            heap = np.log10(mixed + left * here).reshape(len(here), 512)
-            for start in (2, 4, 8, 16, 32, 64, 128):
-                heap[:, 2 * start:4 * start] += np.repeat(heap[:, start:2 * start], 2, axis=1)
-            tables.append(heap[:, 256:].astype(np.float32))
-        return ContextTree(children, np.concatenate(tables))
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each text with its end."""
-        stream, at, row = _stream(texts)
-        node, alive = np.zeros(len(at), np.int32), np.ones(len(at), bool)
-        for back in range(1, DEPTH + 1):
-            deeper = self.children[node, stream[at - back]]
-            alive &= deeper >= 0
-            node = np.where(alive, deeper, node)
-        return np.bincount(row, self.log10[node, stream[at]], minlength=len(texts))
-
-
-def _tree(counts: DataFrame) -> ContextTree:
-    grams = counts.where(F.col("kind") == BYTES)
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        follow = grams.groupBy(context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte")) \
-                      .agg(F.sum("n").alias("n"))
-        pairs = F.sort_array(F.collect_list(F.struct("byte", "n")))  # at most 256
-        rows = (follow.groupBy("context").agg(F.sum("n").alias("all"), pairs.alias("pairs"))
-                      .where(F.col("all") * (1 << NODE_BITS) >= total).select("context", "pairs").toArrow())
-        level = {}
-        for context, pairs in zip(rows["context"].to_pylist(), rows["pairs"].to_pylist()):
-            level[context] = np.zeros(256)
-            level[context][[p["byte"] for p in pairs]] = [p["n"] for p in pairs]
-        levels.append(level if depth or level else {0: np.zeros(256)})
-    return ContextTree.build(levels)
+class _Level:
+    """The binary choices in all contexts of one depth.
+
+    A choice's key is its context and, in the lowest byte, a one followed by the
+    bits already known.  ``below`` has, by choice, the sums over the nodes one byte
+    deeper: their zeros, ones and log probabilities.
+    """
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> None:
+        self.keys, self.zeros, self.ones = keys, zeros, ones
+        context = np.cumsum(keys & np.uint64(255) == 1) - 1  # each begins with the choice of the first bit
+        self.node = (zeros + ones)[keys & np.uint64(255) == 1][context] >= LEAST
+        own = _block_log(zeros, ones)
+        if below is None:
+            self.weight, self.total = np.ones_like(own), own
+        else:
+            apart = below[2] + _block_log(zeros - below[0], ones - below[1])  # and what follows rarer contexts
+            self.total = np.logaddexp(own, apart) - np.log(2)
+            self.weight = np.exp(own - np.log(2) - self.total)
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the choices in contexts one byte shorter, and five sums for each."""
+        shorter = self.keys >> np.uint64(16) << _BYTE | self.keys & np.uint64(255)
+        keys, self.parent = np.unique(shorter, return_inverse=True)
+        values = (self.zeros, self.ones, self.zeros * self.node, self.ones * self.node, self.total * self.node)
+        return keys, np.array([np.bincount(self.parent, v, minlength=len(keys)) for v in values])
+
+    def mix(self, mixed: np.ndarray, left: np.ndarray, one: np.ndarray, root: bool = False) -> tuple[np.ndarray, ...]:
+        """From the level above, by choice: the mixture so far, the weight left, and the probability of a one."""
+        here = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        one = np.where(self.node | root, mixed + left * here, one)
+        return mixed + left * self.weight * here, left * (1 - self.weight), one
+
+
+def _levels(level: _Level, depth: int) -> list[_Level]:
+    """``level`` and all above it up to ``depth`` steps."""
+    out = [level]
+    for _ in range(depth):
+        keys, sums = out[-1].sums()
+        out.append(_Level(keys, sums[0], sums[1], sums[2:]))
+    return out
+
+
+def _subtree(keys: np.ndarray, n: np.ndarray) -> tuple[list[_Level], np.ndarray]:
+    """The levels from ``DEPTH`` to ``TOP + 1`` bytes, and the place of each sequence's eight choices."""
+    byte = keys & np.uint64(255) | np.uint64(256)
+    choices = np.concatenate([keys >> _BYTE << _BYTE | byte >> np.uint64(8 - bit) for bit in range(8)])
+    ones = np.concatenate([byte >> np.uint64(7 - bit) & np.uint64(1) for bit in range(8)]) * np.tile(n, 8)
+    found, place = np.unique(choices, return_inverse=True)
+    both = np.bincount(place, np.tile(n, 8), minlength=len(found))
+    ones = np.bincount(place, ones, minlength=len(found))
+    return _levels(_Level(found, both - ones, ones, None), DEPTH - TOP - 1), place.reshape(8, -1)
+
+
+def _gather(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences of a group and how often training texts have them."""
+    waiting, held = [], 0
+    for size, data in zip(lists["size"].to_pylist(), lists["list"]):
+        waiting.append(_expand(data, size))
+        held += size
+        if held >= 1 << 21:
+            waiting = [_sum_up(waiting)]
+            held = 0
+    return _sum_up(waiting)
+
+
+def _together(lists: pa.Table) -> pa.Table:
+    """A group's lists in one row."""
+    rows = lists.select(["slice", "size", "list"]).combine_chunks().to_struct_array().combine_chunks()
+    return pa.table({"group": lists["group"][:1], "lists": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)})
+
+
+def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    for batch in batches:
+        for group, lists in zip(batch.column(0).to_pylist(), batch.column(1)):
+            yield group, pa.Table.from_struct_array(lists.values)
+
+
+def _upper_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each group adds to the choices in contexts of ``TOP`` bytes."""
+    for _, lists in _apart(batches):
+        levels, _ = _subtree(*_gather(lists))
+        keys, sums = levels[-1].sums()
+        yield pa.record_batch({"key": keys.view(np.int64)} | {f"s{i}": x for i, x in enumerate(sums)})
+
+
+def _upper_levels(sums: pa.Table) -> tuple[np.ndarray, ...]:
+    """Choices in contexts of ``TOP`` bytes, with what ``_Level.mix`` gives for them."""
+    sums = sums.sort_by("key")
+    values = np.array([sums[f"s{i}"].to_numpy() for i in range(5)])
+    levels = _levels(_Level(sums["key"].to_numpy().view(np.uint64), values[0], values[1], values[2:]), TOP)
+    start = len(levels[-1].keys)
+    state = levels[-1].mix(np.zeros(start), np.ones(start), np.zeros(start), root=True)
+    for level in levels[-2::-1]:
+        state = level.mix(*(x[level.parent] for x in state))
+    return levels[0].keys, *state
+
+
+def _answer(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """For each slice's list, the log10 probabilities of its sequences' last bytes."""
+    for group, lists in _apart(batches):
+        keys, n = _gather(lists)
+        levels, place = _subtree(keys, n)
+        above = np.searchsorted(upper[0], levels[-1].sums()[0])
+        state = [x[above] for x in upper[1:]]
+        for level in levels[::-1]:
+            state = level.mix(*(x[level.parent] for x in state))
+        bits = np.array([keys >> np.uint64(7 - bit) & np.uint64(1) for bit in range(8)]) == 1
+        logs = np.log10(np.where(bits, state[2][place], 1 - state[2][place])).sum(axis=0).astype(np.float32)
+        for number, size, data in zip(lists["slice"].to_pylist(), lists["size"].to_pylist(), lists["list"]):
+            planes = logs[np.searchsorted(keys, _expand(data, size)[0])].view(np.uint8).reshape(size, 4).T.tobytes()
+            yield pa.record_batch({"slice": pa.array([number], pa.int64()), "group": pa.array([group], pa.int32()),
+                                   "size": pa.array([size], pa.int64()),
+                                   "logs": pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary())})
+
+
+def _tree_scores(texts: pa.Array, answers: pa.Table, groups: int) -> np.ndarray:
+    """Log10 probability of each text with its end."""
+    keys, _ = _distinct(texts, np.zeros(len(texts), bool))
+    answers, parts = answers.sort_by("group"), []
+    for size, data in zip(answers["size"].to_pylist(), answers["logs"]):
+        planes = np.frombuffer(pa.decompress(data.as_buffer(), 4 * size, codec="zstd"), np.uint8).reshape(4, size)
+        parts.append(np.ascontiguousarray(planes.T).view(np.float32).ravel())
+    logs, out = np.empty(len(keys), np.float32), np.zeros(len(texts))
+    logs[_by_group(keys, groups)[0]] = np.concatenate(parts)
+    for places, row in _sequences(texts):
+        coded = pa.array(places).dictionary_encode()
+        own = coded.dictionary.to_numpy()
+        order = np.argsort(own)
+        found = np.empty(len(own), np.float32)
+        found[order] = logs[np.searchsorted(keys, own[order])]  # in order, the search stays in the cache
+        out[row[0]:row[-1] + 1] = np.bincount(row - row[0], found[coded.indices.to_numpy()])
+    return out
 
 
 def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,45 +328,60 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     key = F.coalesce(F.col(f"`{id_column}`").cast("string"), F.lit(""))
     docs = docs.select(F.col(f"`{id_column}`").alias("id"), (F.crc32(key) % 10 == 0).alias("held_out"),
                        F.col(f"`{text}`").cast("string").alias("text"))
-    counts = cut_lineage(docs.where(~F.col("held_out")).select("text")
-                             .mapInArrow(_count, "kind tinyint, key bigint, n bigint")
-                             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
+    words = cut_lineage(docs.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "key bigint, n bigint")
+                            .groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = words.where(F.col("n") * (1 << COMMON_BITS) >= total).orderBy("key").toArrow()
     common = common["key"].to_numpy(), common["n"].to_numpy()
-    model = spark.sparkContext.broadcast((_tree(counts), common))
+    folder = new_run_folder(spark, "text-scores")
+    docs.mapInArrow(_pack_slices, "slice bigint, n_bytes bigint, packed binary").write.parquet(f"{folder}/slices")
+    slices = spark.read.parquet(f"{folder}/slices")
+    size = slices.agg(F.sum("n_bytes")).first()[0] or 0
+    groups = 1 + int((size / (1 << 18)) ** 0.5)  # distinct sequences grow more slowly than the texts
+    slices.select("slice", "packed").mapInArrow(
+        lambda batches: _list_sequences(batches, groups), "group int, slice bigint, size bigint, list binary") \
+        .groupBy("group").applyInArrow(_together, "group int, lists array<struct<slice: bigint, size: bigint, list: binary>>") \
+        .write.parquet(f"{folder}/lists")
+    lists = spark.read.parquet(f"{folder}/lists")
+    sums = [f"s{i}" for i in range(5)]
+    upper = (lists.mapInArrow(_upper_sums, "key bigint, " + ", ".join(f"{x} double" for x in sums))
+                  .groupBy("key").agg(*[F.sum(x).alias(x) for x in sums]).toArrow())
+    upper = spark.sparkContext.broadcast(_upper_levels(upper) if len(upper) else None)
+    answers = lists.mapInArrow(lambda batches: _answer(batches, upper.value),
+                               "slice bigint, group int, size bigint, logs binary")
+    common = spark.sparkContext.broadcast(common)
     unit = np.log10(total + SMOOTHING * (distinct + 1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, (keys, n) = model.value
-        logs, row = np.log10(n + SMOOTHING) - unit, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for first, last in row_slices(batch.column(2)):
-                texts = batch.column(2)[first:last]
-                hashes, sizes = word_hashes(texts)
-                of = np.append(np.repeat(np.arange(len(texts)), sizes), np.arange(len(texts)))
-                hashes = np.append(hashes, np.full(len(texts), END)).view(np.int64)
-                place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-                known = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                rare, rare_of = hashes[~known], of[~known]
-                order = np.argsort(rare_of, kind="stable")
-                ends = np.append(0, np.cumsum(np.bincount(rare_of, minlength=len(texts)))).astype(np.int32)
-                yield pa.record_batch({
-                    "row": np.arange(row, row + len(texts)), "id": batch.column(0)[first:last],
-                    "held_out": batch.column(1)[first:last], "n_tokens": sizes.astype(np.int64) + 1,
-                    "common": np.bincount(of[known], minlength=len(texts)).astype(np.int64),
-                    "common_score": np.bincount(of[known], logs[place[known]] if len(keys) else None,
-                                                minlength=len(texts)).astype(float),
-                    "score": tree.score(texts), "n_bytes": np.diff(text_buffers(texts)[1]) + 1,
-                    "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order]))})
-                row += len(texts)
-
-    folder = new_run_folder(spark, "text-scores")
-    docs.mapInArrow(score, f"row bigint, id {docs.schema['id'].dataType.simpleString()}, held_out boolean, "
-                           "n_tokens bigint, common bigint, common_score double, score double, n_bytes bigint, "
-                           "rare array<bigint>").write.parquet(folder)
-    scored = spark.read.parquet(folder)
+    def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, n = common.value
+        logs, row = np.log10(n + SMOOTHING) - unit, packed["slice"][0].as_py() << 32
+        batch, out = _unpack(packed["packed"][0]), []
+        scores = _tree_scores(batch.column(2), answers, groups)
+        for first, last in row_slices(batch.column(2)):
+            texts = batch.column(2)[first:last]
+            hashes, sizes = word_hashes(texts)
+            of = np.append(np.repeat(np.arange(len(texts)), sizes), np.arange(len(texts)))
+            hashes = np.append(hashes, np.full(len(texts), END)).view(np.int64)
+            place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
+            known = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
+            rare, rare_of = hashes[~known], of[~known]
+            order = np.argsort(rare_of, kind="stable")
+            ends = np.append(0, np.cumsum(np.bincount(rare_of, minlength=len(texts)))).astype(np.int32)
+            out.append(pa.record_batch({
+                "row": np.arange(row + first, row + last), "id": batch.column(0)[first:last],
+                "held_out": batch.column(1)[first:last], "n_tokens": sizes.astype(np.int64) + 1,
+                "common": np.bincount(of[known], minlength=len(texts)).astype(np.int64),
+                "common_score": np.bincount(of[known], logs[place[known]] if len(keys) else None,
+                                            minlength=len(texts)).astype(float),
+                "score": scores[first:last], "n_bytes": np.diff(text_buffers(texts)[1]) + 1,
+                "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order]))}))
+        return pa.Table.from_batches(out)
+
+    slices.select("slice", "packed").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        score, f"row bigint, id {docs.schema['id'].dataType.simpleString()}, held_out boolean, "
+               "n_tokens bigint, common bigint, common_score double, score double, n_bytes bigint, "
+               "rare array<bigint>").write.parquet(f"{folder}/scores")
+    scored = spark.read.parquet(f"{folder}/scores")
     seen = F.coalesce("n", F.lit(0))
     rest = (scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
                   .join(words, "key", "left").groupBy("row")
