@@ -5,16 +5,19 @@ white space does not matter) or when one word was replaced, added or left out.
 The first occurrence, by document id and line number, stays.
 
 * Equal lines meet on a hash of all their words.
-* Two lines that differ in one word still agree in their first or in their
-  last five words.  Only lines that share one of those with another line go on
-  and emit their variants with one word deleted, as hashed keys.
+* Two lines of ten words or more that differ in one word still agree in their
+  first or in their last five words.  Only those that share one of these with
+  another line go on and emit their variants with one word deleted, as hashed
+  keys.  Shorter lines always do, and so do lines of ten words, which may have
+  one word more than a shorter one.
 * Lines with equal variants are verified by the place of the deleted word: one
   word was replaced if both places are the same, and one was added if the
   variant is all of the shorter line.  Each line needs comparing only with the
   earliest of its kind.
 
-Lines under ``min_words`` words always stay; those under ``2 * ANCHOR`` words
-go only when they repeat exactly.  A null or empty text has no lines to drop.
+Lines without a word always stay.  Those under ``min_words`` words go only when
+they repeat exactly, as one word is too much of them: any two lines of one word
+would match.  A null or empty text has no lines to drop.
 Rows that repeat both id and text count as one document and keep the same
 lines.  Other columns pass through untouched.
 """
@@ -54,10 +57,10 @@ class _Lines:
         self.first, self.last = (last - counts)[used], last[used]
         self.sums = running_sums(words)
         self.whole = mix(span_hash(self.sums, self.first, self.last, self.first))
-        reach = np.where(self.size >= 2 * ANCHOR, ANCHOR, 0)  # shorter lines share one anchor of no words
+        reach = np.where(self.size >= 2 * ANCHOR, ANCHOR, 0)
         self.head = mix(span_hash(self.sums, self.first, self.first + reach, self.first))
         self.tail = mix(span_hash(self.sums, self.last - reach, self.last, self.last - reach) + np.uint64(1))
-        self.near = reach > 0
+        self.anchored = reach > 0
 
 
 def _spots(batch: pa.RecordBatch, lines: _Lines) -> np.ndarray:
@@ -76,12 +79,13 @@ def _line_hashes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
     for batch in batches:
         for first, last in row_slices(batch.column(2)):
             part = batch[first:last]
-            lines = _Lines(part.column(2), min_words)
-            short = ~lines.near
+            lines = _Lines(part.column(2), 1)
+            bare = ~lines.anchored
             yield pa.record_batch(_place(part, lines.row, lines.number) | {
                 "spot": _spots(part, lines).view(np.int64), "whole": lines.whole.view(np.int64),
-                "head": pa.array(lines.head.view(np.int64), mask=short),
-                "tail": pa.array(lines.tail.view(np.int64), mask=short)})
+                "head": pa.array(lines.head.view(np.int64), mask=bare),
+                "tail": pa.array(lines.tail.view(np.int64), mask=bare),
+                "short": pa.array((lines.size >= min_words) & (lines.size <= 2 * ANCHOR))})
 
 
 def _variants(batches: Iterator[pa.RecordBatch], min_words: int, wanted: np.ndarray,
@@ -90,7 +94,7 @@ def _variants(batches: Iterator[pa.RecordBatch], min_words: int, wanted: np.ndar
     for batch in batches:
         for first, last in row_slices(batch.column(2)):
             part = batch[first:last]
-            x = _Lines(part.column(2), max(min_words, 2 * ANCHOR))
+            x = _Lines(part.column(2), min_words)
             chosen = np.flatnonzero(passes(wanted, _spots(part, x)))
             sizes = x.size[chosen]
             line = np.repeat(chosen, sizes)
@@ -119,15 +123,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     where = F.struct("id", "digest", "line")
     lines = cut_lineage(docs.mapInArrow(
         lambda batches: _line_hashes(batches, min_words),
-        f"{place}, spot bigint, whole bigint, head bigint, tail bigint"))
-    firsts = lines.groupBy("whole").agg(F.min(F.struct("id", "digest", "line", "spot", "head", "tail")).alias("first"))
+        f"{place}, spot bigint, whole bigint, head bigint, tail bigint, short boolean"))
+    firsts = lines.groupBy("whole").agg(F.min(
+        F.struct("id", "digest", "line", "spot", "head", "tail", "short")).alias("first"))
     earliest = firsts.select("whole", F.struct("first.id", "first.digest", "first.line").alias("earliest"))
     again = (lines.select("whole", where.alias("place")).join(earliest, "whole")
                   .where(F.col("earliest") < F.col("place")).select("place"))
 
     anchors = firsts.select("first.spot", F.explode(F.array("first.head", "first.tail")).alias("anchor")).dropna()
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = hash_filter(anchors.join(shared, "anchor").select("spot"))
+    wanted = hash_filter(anchors.join(shared, "anchor").select("spot")
+                                .unionByName(firsts.where("first.short").select("first.spot")))
     # Most variants are alone: count the bare keys first, then fetch the places of those that meet.
     keys = docs.mapInArrow(lambda batches: _variants(batches, min_words, wanted), "key bigint")
     meeting = hash_filter(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
