@@ -28,6 +28,15 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     assert found[9].startswith("Welcome")
 
 
+def test_pages_under_several_urls_keep_their_text(spark):
+    story = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, f"http://a.example/story?from={i}", f"<p>{story}</p>") for i in range(3)]
+    rows.append((3, "http://a.example/print", f"<p>{story} printed today</p>"))
+    found = {r.page_id: r.text for r in html_text.main_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {0: story, 1: story, 2: story, 3: f"{story} printed today"}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((60, 16))
