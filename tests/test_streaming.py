@@ -75,6 +75,15 @@ def test_daily_counts_stream_matches_batch(spark, scratch):
     assert rows_of_spark(final) == rows_of_spark(access.daily_access_counts_batch(spark, folder))
 
 
+def test_sessions_stream_matches_batch(spark, scratch):
+    folder = data_dir("sf0.001")
+    staged, hidden, later = _stage(scratch, folder, "access_log", "request_id")
+    streams.stream_access_sessions(spark, staged, out=f"{scratch}/out", max_files=1)
+    _release(hidden, later)
+    final = streams.stream_access_sessions(spark, staged, out=f"{scratch}/out", max_files=1)
+    assert rows_of_spark(final) == rows_of_spark(access.access_sessions(spark, folder))
+
+
 @pytest.mark.parametrize("stream_job,batch_job", [
     (streams.stream_shift_admission, loads.load_shifts),
     (streams.stream_assignment_admission, loads.load_assignments),

@@ -44,6 +44,11 @@ def daily_access_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
     return ac.daily_access_counts(_judged(RawTables(spark, folder)))
 
 
+def access_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's requests grouped into sessions, with the number refused."""
+    return ac.access_sessions(ac.request_bursts(_judged(RawTables(spark, folder))))
+
+
 def unused_grants(spark: SparkSession, folder: str) -> DataFrame:
     t = RawTables(spark, folder)
     return ac.unused_grants(_judged(t), t.role_member, t.access_rule, t.db_object)

@@ -76,3 +76,13 @@ def daily_access_counts(spark: SparkSession, folder: str, out: str | None = None
     counts = sj.daily_counts_stream(spark, f"{out}/audit/verdicts", f"{out}/counts")
     sj.run_to_end(counts)
     return sj.daily_counts_table(spark, f"{out}/counts")
+
+
+def stream_access_sessions(spark: SparkSession, folder: str, out: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Audit the log as a stream, then keep every user's sessions up to date from the verdict stream."""
+    out = _start(spark, "stream_access_sessions", out)
+    audit = sj.access_audit_stream(spark, folder, _lookup(RawTables(spark, folder)), f"{out}/audit", max_files)
+    sj.run_to_end(audit)
+    sj.run_to_end(sj.session_bursts_stream(spark, f"{out}/audit/verdicts", f"{out}/sessions"))
+    return sj.sessions_table(spark, f"{out}/sessions")

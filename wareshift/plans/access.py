@@ -16,7 +16,7 @@ streamed past it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareshift.functions import norm_action, norm_name, norm_user
@@ -188,6 +188,34 @@ def daily_access_counts(judged: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("requests")))
 
 
+SESSION_PAUSE = 30  # minutes
+
+
+def request_bursts(judged: DataFrame, pause: int = SESSION_PAUSE) -> DataFrame:
+    """Requests summed up per user and half pause of the clock: ``first``, ``last``, ``requests`` and ``refused``.
+
+    Requests of one such slot always share a session.  So however many a user issues, sessions need at most
+    one row per slot, and bursts of different parts of a log can be put together later.
+    """
+    minute = F.hour("logged_at") * 60 + F.minute("logged_at")
+    return (judged.groupBy("user_name", F.to_date("logged_at").alias("day"), F.floor(minute / (pause / 2)).alias("slot"))
+                  .agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"),
+                       F.count(F.lit(1)).alias("requests"), F.count_if(F.col("verdict") != "allowed").alias("refused"))
+                  .drop("day", "slot"))
+
+
+def access_sessions(bursts: DataFrame, pause: int = SESSION_PAUSE) -> DataFrame:
+    """Each user's requests in sessions, which end where ``pause`` minutes or more pass without a request."""
+    by_time = Window.partitionBy("user_name").orderBy("first", "last")
+    reach = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") >= reach + F.make_dt_interval(mins=F.lit(pause)), F.lit(True))
+    numbered = bursts.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("user_name", "session")
+                    .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                         F.sum("requests").alias("requests"), F.sum("refused").alias("refused")).drop("session"))
+
+
 def unused_grants(judged: DataFrame, role_member: DataFrame, access_rule: DataFrame,
                   db_object: DataFrame) -> DataFrame:
     """Allowed cells of a role that no member's allowed request ever used."""

@@ -429,7 +429,7 @@ def _day_pieces(shifts: DataFrame) -> DataFrame:
                          F.least("hi", start + 1440).alias("p_hi"))
 
 
-def _islands(df: DataFrame, keys: list[str], lo: str, hi: str, touching: bool) -> DataFrame:
+def merged_blocks(df: DataFrame, keys: list[str], lo: str, hi: str, touching: bool) -> DataFrame:
     """Merge intervals per key into blocks: (keys, b_lo, b_hi).
 
     A row starts a new block when it begins after every earlier row of its key
@@ -451,7 +451,7 @@ def warehouse_daily_coverage(shifts: DataFrame) -> DataFrame:
     holds one warehouse-day only.
     """
     pieces = _day_pieces(shifts)
-    blocks = _islands(pieces, ["warehouse_id", "_d"], "p_lo", "p_hi", touching=False)
+    blocks = merged_blocks(pieces, ["warehouse_id", "_d"], "p_lo", "p_hi", touching=False)
     covered = blocks.groupBy("warehouse_id", "_d").agg(
         F.sum(F.col("b_hi") - F.col("b_lo")).alias("covered_minutes"))
     begun = (shifts.select("warehouse_id", F.floor(F.col("lo") / 1440).alias("_d"))
@@ -464,6 +464,17 @@ def warehouse_daily_coverage(shifts: DataFrame) -> DataFrame:
                 .where((F.col("covered_minutes") > 0) | (F.col("shifts_begun") > 0)))
 
 
+def warehouse_day_blocks(shifts: DataFrame) -> DataFrame:
+    """Closed blocks ``b_lo`` to ``b_hi`` in which a warehouse's shifts meet one another, cut at midnight."""
+    first = F.floor(F.col("lo") / 1440)
+    last = F.floor(F.col("hi") / 1440)
+    pieces = shifts.select("warehouse_id", "lo", "hi", F.explode(F.sequence(first, last)).alias("_d"))
+    start = F.col("_d") * 1440
+    pieces = pieces.select("warehouse_id", "_d", F.greatest("lo", start).alias("p_lo"),
+                           F.least("hi", start + 1440).alias("p_hi"))
+    return merged_blocks(pieces, ["warehouse_id", "_d"], "p_lo", "p_hi", touching=True)
+
+
 def coverage_gaps(shifts: DataFrame, min_gap: int = 720) -> DataFrame:
     """Stretches of at least ``min_gap`` minutes with no shift running at a warehouse.
 
@@ -472,13 +483,7 @@ def coverage_gaps(shifts: DataFrame, min_gap: int = 720) -> DataFrame:
     per-warehouse pass then only orders those blocks, whose number is bounded
     by the calendar rather than by the number of shift rows.
     """
-    first = F.floor(F.col("lo") / 1440)
-    last = F.floor(F.col("hi") / 1440)
-    pieces = shifts.select("warehouse_id", "lo", "hi", F.explode(F.sequence(first, last)).alias("_d"))
-    start = F.col("_d") * 1440
-    pieces = pieces.select("warehouse_id", "_d", F.greatest("lo", start).alias("p_lo"),
-                           F.least("hi", start + 1440).alias("p_hi"))
-    day_blocks = _islands(pieces, ["warehouse_id", "_d"], "p_lo", "p_hi", touching=True)
+    day_blocks = warehouse_day_blocks(shifts)
     w = Window.partitionBy("warehouse_id").orderBy("b_lo", "b_hi")
     reach = F.max("b_hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
     gaps = (day_blocks.withColumn("_reach", reach)

@@ -206,5 +206,31 @@ def daily_counts_table(spark: SparkSession, out: str) -> DataFrame:
                  .agg(F.sum("requests").cast("bigint").alias("requests")))
 
 
+BURST_SCHEMA = T.StructType([
+    T.StructField("user_name", T.StringType()), T.StructField("first", T.TimestampNTZType()),
+    T.StructField("last", T.TimestampNTZType()), T.StructField("requests", T.LongType()),
+    T.StructField("refused", T.LongType())])
+
+
+def session_bursts_stream(spark: SparkSession, verdicts: str, out: str, available_now: bool = True):
+    """Sum up verdicts as they are appended, in pieces that ``sessions_table`` joins to sessions.
+
+    A late request may join two sessions, or belong between them, at any time; its
+    piece is simply one more of its user's.
+    """
+    def summed(batch: DataFrame, number: int) -> None:
+        _write_batch(ac.request_bursts(batch), f"{out}/bursts", number)
+
+    writer = spark.readStream.schema(VERDICT_SCHEMA).parquet(verdicts).writeStream.foreachBatch(summed).option(
+        "checkpointLocation", f"{out}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def sessions_table(spark: SparkSession, out: str) -> DataFrame:
+    return ac.access_sessions(read_batches(spark, f"{out}/bursts", BURST_SCHEMA))
+
+
 __all__ = ["stock_merge_stream", "current_stock_table", "shift_admission_stream", "assignment_admission_stream",
-           "accepted_table", "access_audit_stream", "daily_counts_stream", "daily_counts_table", "run_to_end"]
+           "accepted_table", "access_audit_stream", "daily_counts_stream", "daily_counts_table",
+           "session_bursts_stream", "sessions_table", "run_to_end"]
