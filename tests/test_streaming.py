@@ -3,6 +3,7 @@ end with the same tables as the batch loaders."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 from wareshift.jobs import access, loads, streams
+from wareshift.plans import loading
 from wareshift.streaming import jobs
 
 
@@ -129,6 +131,58 @@ def test_load_batches_split_over_files_or_out_of_order(spark, scratch, order):
     assert sorted(r.shift_id for r in found.collect()) == [1, 5]
 
 
+def _stream_shifts(spark, scratch, sites, shifts, step_rows=1):
+    """Deliver ``shifts`` (id, day of March, warehouse, load batch), 8 to 18 o'clock, as one file and admit them."""
+    rows = [(i, dt.datetime(2022, 3, day, 8), dt.datetime(2022, 3, day, 18), w, b) for i, day, w, b in shifts]
+    rows = spark.createDataFrame(rows, "shift_id long, begin_ts timestamp_ntz, end_ts timestamp_ntz, warehouse_id long, batch_id long")
+    rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in/work_shift.parquet")
+    _resume(spark, scratch, sites, step_rows)
+
+
+def _resume(spark, scratch, sites, step_rows=1):
+    jobs.run_to_end(jobs.shift_admission_stream(spark, f"{scratch}/in", sites, f"{scratch}/out", step_rows=step_rows))
+
+
+def _judged_shifts(monkeypatch, stop_at=None) -> list[set[int]]:
+    """The ids that each call judges from now on; the call numbered ``stop_at`` fails."""
+    calls, judge = [], loading.judge_shifts
+
+    def watched(rows, *args, **kwargs):
+        if len(calls) == stop_at:
+            raise RuntimeError("stopped for the test")
+        calls.append({r.shift_id for r in rows.collect()})
+        return judge(rows, *args, **kwargs)
+
+    monkeypatch.setattr(loading, "judge_shifts", watched)
+    return calls
+
+
+def test_a_stopped_stream_resumes_at_the_next_load_batch(spark, scratch, monkeypatch):
+    sites = spark.createDataFrame([(1,)], "warehouse_id long")
+    with monkeypatch.context() as until_stop:
+        calls = _judged_shifts(until_stop, stop_at=2)
+        with pytest.raises(Exception, match="stopped for the test"):
+            _stream_shifts(spark, scratch, sites, [(1, 1, 1, 5), (2, 2, 1, 6), (3, 2, 1, 7), (4, 4, 1, 8)])
+        assert calls == [{1}, {2}]
+    found = jobs.accepted_table(spark, f"{scratch}/out", jobs.SHIFT_ACCEPTED)
+    assert sorted(r.shift_id for r in found.collect()) == [1, 2]
+    calls = _judged_shifts(monkeypatch)
+    _resume(spark, scratch, sites)
+    assert calls == [{3}, {4}]
+    found = jobs.accepted_table(spark, f"{scratch}/out", jobs.SHIFT_ACCEPTED)
+    assert sorted(r.shift_id for r in found.collect()) == [1, 2, 4]
+
+
+def test_a_late_shift_has_only_its_warehouse_judged_again(spark, scratch, monkeypatch):
+    sites = spark.createDataFrame([(1,), (2,)], "warehouse_id long")
+    _stream_shifts(spark, scratch, sites, [(1, 1, 1, 5), (2, 2, 1, 6), (3, 3, 1, 7), (4, 2, 2, 6)], step_rows=100)
+    calls = _judged_shifts(monkeypatch)
+    _stream_shifts(spark, scratch, sites, [(5, 3, 1, 6)])
+    assert calls == [{2, 3, 5}]
+    found = jobs.accepted_table(spark, f"{scratch}/out", jobs.SHIFT_ACCEPTED)
+    assert sorted(r.shift_id for r in found.collect()) == [1, 2, 4, 5]
+
+
 def test_a_request_ten_days_late_gets_one_verdict(spark, scratch):
     folder = data_dir("sf0.001")
     staged, hidden, later = _stage(scratch, folder, "access_log", "request_id")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from wareshift.functions import minute_of
 from wareshift.plans import loading as ld
 from wareshift.plans import requests as rq
-from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
+from wareshift.session import cut_lineage, ensure_checkpoint_dir, work_root
 from wareshift.sources import RawTables, read_table, write_table
 from wareshift.sources.snapshots import path_exists
 
@@ -111,10 +111,11 @@ def nightly_refresh(spark: SparkSession, folder: str, root: str | None = None,
     accepted and rejected rows.
 
     The snapshot is ``snapshot`` if given, else the unfinished one of an
-    earlier run under ``root``, else a new one.
+    earlier run under ``root``, else a new one.  ``root`` is a folder below the
+    session's work folder by default, the same on every call.
     """
     ensure_checkpoint_dir(spark)
-    root = root or new_run_folder(spark, "nightly_refresh")
+    root = root or f"{work_root(spark)}/nightly-refresh"
     snap = (snapshot or _last_snapshot(spark, root, finished=False, source=folder)
             or f"{root}/snapshots/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:6]}")
     _note(spark, root, folder, snap, finished=False)

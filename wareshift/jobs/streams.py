@@ -3,15 +3,13 @@ end of the available input and return the table it maintains."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wareshift.jobs import loads
 from wareshift.plans import access as ac
 from wareshift.plans import loading as ld
 from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
-from wareshift.sources import RawTables, write_table
+from wareshift.sources import RawTables
 from wareshift.streaming import jobs as sj
 
 
@@ -22,35 +20,37 @@ def _start(spark: SparkSession, job: str, out: str | None) -> str:
 
 def stream_stock_merge(spark: SparkSession, folder: str, out: str | None = None,
                        max_files: int | None = None) -> DataFrame:
-    """Merge the counts that arrived since the last run and write the current stock table.
+    """Merge the counts that arrived since the last run into the current stock table.
 
-    Each run writes a new version under ``<out>/current``, so readers keep a whole one.
+    Each micro-batch writes a new version under ``<out>/current``, so readers keep a whole one.
     """
     out = _start(spark, "stream_stock_merge", out)
     t = RawTables(spark, folder)
     ref = loads.reference_results(t)
     q = sj.stock_merge_stream(spark, folder, ref["warehouse"].accepted, ref["product"].accepted, out, max_files)
     sj.run_to_end(q)
-    version = write_table(sj.current_stock_table(spark, out), f"{out}/current/version={time.time_ns()}")
-    return spark.read.parquet(version)
+    return sj.current_stock_table(spark, out)
 
 
 def stream_shift_admission(spark: SparkSession, folder: str, out: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, step_rows: int = sj.STEP_ROWS) -> DataFrame:
+    """Admit the shifts that arrived since the last run, in steps of whole load batches with about ``step_rows`` rows."""
     out = _start(spark, "stream_shift_admission", out)
     t = RawTables(spark, folder)
-    q = sj.shift_admission_stream(spark, folder, ld.load_warehouses(t.warehouse).accepted, out, max_files)
+    q = sj.shift_admission_stream(spark, folder, ld.load_warehouses(t.warehouse).accepted, out, max_files,
+                                  step_rows=step_rows)
     sj.run_to_end(q)
     return sj.accepted_table(spark, out, sj.SHIFT_ACCEPTED)
 
 
 def stream_assignment_admission(spark: SparkSession, folder: str, out: str | None = None,
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = None, step_rows: int = sj.STEP_ROWS) -> DataFrame:
+    """As ``stream_shift_admission``, for assignments."""
     out = _start(spark, "stream_assignment_admission", out)
     t = RawTables(spark, folder)
     shifts = cut_lineage(ld.shift_result(loads._shift_judgements(t)).accepted)
     employees = cut_lineage(loads._employees(t).accepted)
-    q = sj.assignment_admission_stream(spark, folder, employees, shifts, out, max_files)
+    q = sj.assignment_admission_stream(spark, folder, employees, shifts, out, max_files, step_rows=step_rows)
     sj.run_to_end(q)
     return sj.accepted_table(spark, out, sj.ASSIGN_ACCEPTED)
 

@@ -5,14 +5,16 @@ run one to the end of the available input (``availableNow``) and read the
 resulting table.  Output layout under ``out``:
 
 * ``<out>/checkpoint`` – the query's progress;
-* ``<out>/accepted/batch=N`` (or ``deltas``/``verdicts``) – one folder per
-  micro-batch, replaced when the batch is replayed;
+* ``<out>/accepted/batch=N`` (or ``current``/``verdicts``) – one folder per
+  micro-batch, or step of one, replaced when it is replayed;
 * ``<out>/quarantine/batch=N`` – rejected rows with reasons and codes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareshift.session import cut_lineage
@@ -22,10 +24,10 @@ from wareshift.operators import latest_per_key
 from wareshift.plans import access as ac
 from wareshift.plans import loading as ld
 from wareshift.sources.raw import RAW_SCHEMAS
-from wareshift.sources.snapshots import path_exists
+from wareshift.sources.snapshots import folders_in, path_exists, remove_folder
 from wareshift.streaming.common import batch_folder, read_batches, run_to_end, stream_table
 
-STOCK_DELTA = T.StructType([
+STOCK_ROW = T.StructType([
     T.StructField("warehouse_id", T.LongType()), T.StructField("product_id", T.LongType()),
     T.StructField("quantity", T.IntegerType()), T.StructField("op", T.StringType()),
     T.StructField("counted_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
@@ -46,23 +48,28 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def stock_merge_stream(spark: SparkSession, folder: str, warehouses: DataFrame, products: DataFrame,
                        out: str, max_files: int | None = None, available_now: bool = True):
-    """Validate each micro-batch of the stock feed and upsert it into current stock.
+    """Validate each micro-batch of the stock feed and merge it into the current stock table.
 
-    A micro-batch contributes the latest valid row per pair it holds (deletes
-    included, so a later old count cannot bring a removed pair back); the
-    current table is the latest row per pair over all contributions.
-    Ordering is by ``counted_at`` then ``batch_id``, never by arrival, so late
-    rows and repeated rows change nothing.
+    A micro-batch writes a new version of the table from the last one and its own rows, so readers always
+    find a whole one and the stream may run on for ever.  Removed pairs stay in it as such, so that an old count
+    cannot bring them back.  Ordering is by ``counted_at`` then ``batch_id``, never by arrival, so late rows and
+    repeated rows change nothing.  Versions that this run wrote are removed once two newer ones exist.
     """
     wh = cut_lineage(warehouses.select("warehouse_id").distinct())
     pr = cut_lineage(products.select("product_id").distinct())
+    written: list[str] = []
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, number: int) -> None:
         judged = cut_lineage(ld.stock_judgements(batch, wh, pr))
-        valid = judged.where(F.size("reasons") == 0).select(*batch.columns)
-        latest = latest_per_key(valid, ["warehouse_id", "product_id"], ["counted_at", "batch_id"], ["op", "quantity"])
-        _write_batch(latest.select(*STOCK_DELTA.fieldNames()), f"{out}/deltas", batch_id)
-        _write_batch(judged.where(F.size("reasons") > 0), f"{out}/quarantine", batch_id)
+        valid = judged.where(F.size("reasons") == 0).select(*STOCK_ROW.fieldNames())
+        last = _last_stock(spark, out, before=number)
+        latest = latest_per_key(valid.unionByName(last), ["warehouse_id", "product_id"], ["counted_at", "batch_id"],
+                                ["op", "quantity"])
+        _write_batch(latest.select(*STOCK_ROW.fieldNames()), f"{out}/current", number)
+        _write_batch(judged.where(F.size("reasons") > 0), f"{out}/quarantine", number)
+        written.append(batch_folder(f"{out}/current", number))
+        if len(written) > 2:
+            remove_folder(spark, written.pop(0))
 
     writer = stream_table(spark, folder, "stock", max_files).writeStream.foreachBatch(merge).option(
         "checkpointLocation", f"{out}/checkpoint")
@@ -70,39 +77,79 @@ def stock_merge_stream(spark: SparkSession, folder: str, warehouses: DataFrame,
     return writer.start()
 
 
+def _last_stock(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The last whole version of the table, removed pairs included."""
+    whole = [path for path in folders_in(spark, f"{out}/current") if path_exists(spark, f"{path}/_SUCCESS")
+             and (before is None or path.rsplit("/", 1)[-1] < batch_folder("", before)[1:])]
+    return spark.read.schema(STOCK_ROW).parquet(max(whole)) if whole else spark.createDataFrame([], STOCK_ROW)
+
+
 def current_stock_table(spark: SparkSession, out: str) -> DataFrame:
-    deltas = read_batches(spark, f"{out}/deltas", STOCK_DELTA)
-    latest = latest_per_key(deltas, ["warehouse_id", "product_id"], ["counted_at", "batch_id"], ["op", "quantity"])
-    return (latest.where(F.col("op") != "D")
-                  .select("warehouse_id", "product_id", F.col("quantity").cast("smallint").alias("quantity"),
-                          "counted_at"))
+    return (_last_stock(spark, out).where(F.col("op") != "D")
+            .select("warehouse_id", "product_id", F.col("quantity").cast("smallint").alias("quantity"), "counted_at"))
 
 
 # ---------------------------------------------------------------- shifts and assignments
 
-JUDGED_FROM = T.StructType([T.StructField("first", T.LongType())])
+REPLACED = T.StructType([T.StructField("key", T.LongType()), T.StructField("since", T.LongType())])
+ADMITTED = T.StructType([T.StructField("until", T.LongType())])
+STEPS = 1_000_000  # room for the steps of one micro-batch in their numbers
+STEP_ROWS = 1_000_000
+
+
+def _conflict_key(accepted: T.StructType) -> str:
+    """Only rows that share this column can rule one another out."""
+    return "warehouse_id" if "warehouse_id" in accepted.names else "employee_id"
+
+
+def _steps(rows: DataFrame, step_rows: int) -> Iterator[tuple[int, int]]:
+    """Runs of whole load batches, first and last id, of about ``step_rows`` rows."""
+    first, size = None, 0
+    for row in rows.groupBy("batch_id").count().orderBy("batch_id").toLocalIterator():  # one row per load date
+        if first is not None and size + row["count"] > step_rows:
+            yield first, last
+            first, size = None, 0
+        first, last, size = row.batch_id if first is None else first, row.batch_id, size + row["count"]
+    if first is not None:
+        yield first, last
 
 
 def _admission_stream(spark: SparkSession, folder: str, name: str, accepted: T.StructType, judge, out: str,
-                      max_files: int | None, available_now: bool):
-    """Admit load batches as a whole, whatever files they arrive in.
+                      max_files: int | None, available_now: bool, step_rows: int):
+    """Admit load batches as a whole and in order, whatever files they arrive in.
 
-    Each micro-batch is staged first.  Then every load batch from its lowest
-    ``batch_id`` on is judged again from all its staged rows, against what
-    earlier load batches had accepted.  So a load batch that is split over
-    files, or arrives after later ones, ends as if it had come in order.
+    Each micro-batch is staged, then admitted in steps of whole load batches.  A step counts once it is noted
+    under ``admitted``, so after a stop the stream goes on at the first load batch not noted.  A load batch that
+    arrives in pieces or late can change what later ones of the same warehouse or employee were told; those rows,
+    and no others, are judged again, and ``replaced`` notes since which load batch their former verdicts are void.
     """
+    key, schema = _conflict_key(accepted), RAW_SCHEMAS[name]
+
     def admit(batch: DataFrame, number: int) -> None:
-        first = batch.agg(F.min("batch_id")).first()[0]
-        if first is None:
-            return
-        _write_batch(batch, f"{out}/staged", number)
-        rows = read_batches(spark, f"{out}/staged", RAW_SCHEMAS[name]).where(F.col("batch_id") >= first)
-        history = accepted_table(spark, out, accepted, exclude=number).where(F.col("batch_id") < first)
-        result = judge(rows, history)
-        _write_batch(result.accepted, f"{out}/accepted", number)
-        _write_batch(result.rejected, f"{out}/quarantine", number)
-        _write_batch(spark.createDataFrame([(first,)], JUDGED_FROM), f"{out}/judged-from", number)
+        steps = read_batches(spark, f"{out}/admitted", ADMITTED, numbered=True).where(F.floor(F.col("batch") / STEPS) == number)
+        done, until = steps.agg(F.count("until"), F.max("until")).first()
+        if not done:
+            _write_batch(batch, f"{out}/staged", number)
+        own = spark.read.schema(schema).parquet(batch_folder(f"{out}/staged", number))
+        own = own.where(F.col("batch_id") > until) if done else own
+        for step, (first, last) in enumerate(_steps(own, step_rows), done):
+            place = number * STEPS + step
+            rows = own.where(F.col("batch_id").between(first, last))
+            if place == 0:  # nothing came before
+                replaced, result = spark.createDataFrame([], REPLACED), judge(rows, None)
+            else:
+                since = rows.groupBy(F.col(key).alias("key")).agg(F.min("batch_id").alias("since"))
+                reached = F.col(key).eqNullSafe(F.col("key")) & (F.col("batch_id") >= F.col("since"))
+                staged = read_batches(spark, f"{out}/staged", schema, numbered=True)
+                again = staged.where((F.col("batch") < number) & (F.col("batch_id") >= first)).join(since, reached)
+                again = cut_lineage(again.select(*schema.names, "key", "since"))
+                replaced = again.select("key", "since").distinct()
+                history = accepted_table(spark, out, accepted).join(replaced, reached, "left_anti")
+                result = judge(rows.unionByName(again.select(*schema.names)), history)
+            _write_batch(result.accepted, f"{out}/accepted", place)
+            _write_batch(result.rejected, f"{out}/quarantine", place)
+            _write_batch(replaced, f"{out}/replaced", place)
+            _write_batch(spark.createDataFrame([(last,)], ADMITTED), f"{out}/admitted", place)
 
     writer = stream_table(spark, folder, name, max_files).writeStream.foreachBatch(admit).option(
         "checkpointLocation", f"{out}/checkpoint")
@@ -111,35 +158,35 @@ def _admission_stream(spark: SparkSession, folder: str, name: str, accepted: T.S
 
 
 def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFrame, out: str,
-                           max_files: int | None = None, available_now: bool = True):
+                           max_files: int | None = None, available_now: bool = True, step_rows: int = STEP_ROWS):
     """Admit shifts under the duration and overlap rules as their load batches arrive."""
     wh = cut_lineage(warehouses.select("warehouse_id").distinct())
     return _admission_stream(
         spark, folder, "work_shift", SHIFT_ACCEPTED,
         lambda rows, history: ld.shift_result(cut_lineage(ld.judge_shifts(rows, wh, history=history))),
-        out, max_files, available_now)
+        out, max_files, available_now, step_rows)
 
 
 def assignment_admission_stream(spark: SparkSession, folder: str, employees: DataFrame, shifts: DataFrame,
-                                out: str, max_files: int | None = None, available_now: bool = True):
+                                out: str, max_files: int | None = None, available_now: bool = True,
+                                step_rows: int = STEP_ROWS):
     """Admit assignments under the minimum-rest rule as their load batches arrive."""
     emp = cut_lineage(employees.select("employee_id").distinct())
     sh = cut_lineage(shifts.select("shift_id", "begin_ts", "end_ts"))
     return _admission_stream(
         spark, folder, "shift_assignment", ASSIGN_ACCEPTED,
         lambda rows, history: ld.assignment_result(cut_lineage(ld.judge_assignments(rows, emp, sh, history=history))),
-        out, max_files, available_now)
-
-
-def accepted_table(spark: SparkSession, out: str, schema: T.StructType, exclude: int | None = None) -> DataFrame:
-    """Accepted rows of every load batch, as the last micro-batch that judged it left them."""
-    rows = read_batches(spark, f"{out}/accepted", schema, exclude, numbered=True)
-    judged = read_batches(spark, f"{out}/judged-from", JUDGED_FROM, exclude, numbered=True)
-    later = Window.orderBy("batch").rowsBetween(1, Window.unboundedFollowing)  # one row per micro-batch
-    valid = judged.select("batch", F.min("first").over(later).alias("_replaced_from"))
-    return (rows.join(valid, "batch")
-                .where(F.col("_replaced_from").isNull() | (F.col("batch_id") < F.col("_replaced_from")))
-                .select(*schema.fieldNames()))
+        out, max_files, available_now, step_rows)
+
+
+def accepted_table(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Accepted rows of every load batch, as the last step that judged them left them."""
+    rows = read_batches(spark, f"{out}/accepted", schema, numbered=True)
+    noted = read_batches(spark, f"{out}/admitted", ADMITTED, numbered=True).select("batch")
+    later = read_batches(spark, f"{out}/replaced", REPLACED, numbered=True).join(noted, "batch", "left_semi").select(
+        "key", "since", F.col("batch").alias("by"))
+    replaced = (F.col(_conflict_key(schema)) == F.col("key")) & (F.col("since") <= F.col("batch_id")) & (F.col("batch") < F.col("by"))
+    return rows.join(noted, "batch", "left_semi").join(later, replaced, "left_anti").select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- access log
