@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wareshift.plans import inventory as inv
+from wareshift.plans import loading as ld
+from wareshift.plans import names as nm
 from wareshift.sources import RawTables
 
 
@@ -60,3 +63,18 @@ def stock_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_movements_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return inv.stock_movements_monthly(RawTables(spark, folder).stock)
+
+
+def stockout_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """When each stocked product runs out at each warehouse by the trend of its valid counts."""
+    t = RawTables(spark, folder)
+    judged = ld.stock_judgements(t.stock, ld.load_warehouses(t.warehouse).accepted, ld.load_products(t.product).accepted)
+    return inv.stockout_dates(judged.where(F.size("reasons") == 0))
+
+
+def similar_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names and warehouse addresses within two typing errors of another one."""
+    t = RawTables(spark, folder)
+    products = t.product.select(F.lit("product").alias("table_name"), F.col("product_id").alias("row_id"), F.col("product_name").alias("name"))
+    sites = t.warehouse.select(F.lit("warehouse").alias("table_name"), F.col("warehouse_id").alias("row_id"), F.col("address").alias("name"))
+    return nm.similar_names(products.unionByName(sites))

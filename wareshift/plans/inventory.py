@@ -177,3 +177,29 @@ def stock_movements_monthly(stock: DataFrame) -> DataFrame:
     months = months.withColumn("_after", F.coalesce(after, F.lit(0)))
     before = F.lag("_after", 1, 0).over(Window.partitionBy(*PAIR).orderBy("month"))
     return months.select(*PAIR, "month", "counts", (F.col("_after") - before).alias("net_change"))
+
+
+STEADY = 0.001  # a smaller change per day counts as none
+
+
+def stockout_dates(valid: DataFrame) -> DataFrame:
+    """When each stocked pair runs out if the trend of its counts goes on.
+
+    ``valid`` holds the rows of the count feed that passed the checks.  The trend is the least-squares line through
+    a pair's counts since it was last removed: ``counts`` is their number, ``daily_change`` the slope and
+    ``days_left`` the time from the latest count until the line reaches zero, null where it does not fall.
+    """
+    rows = valid.select(*PAIR, "op", "quantity", "counted_at", "batch_id")
+    removed = F.max(F.when(F.col("op") == "D", F.col("counted_at"))).alias("removed_at")
+    latest = F.max(F.struct("counted_at", "batch_id", "op", "quantity")).alias("latest")
+    stocked = rows.groupBy(*PAIR).agg(latest, removed).where("latest.op != 'D' and latest.quantity > 0")
+    since = rows.where("op != 'D'").select(*PAIR, "quantity", "counted_at").distinct().join(stocked, PAIR).where(
+        F.col("removed_at").isNull() | (F.col("counted_at") > F.col("removed_at")))
+    day = F.timestamp_diff("MICROSECOND", F.col("latest.counted_at"), F.col("counted_at")) / 86_400_000_000
+    slope = F.regr_slope(F.col("quantity").cast("double"), day)
+    trend = since.groupBy(*PAIR, "latest").agg(F.count(F.lit(1)).alias("counts"), slope.alias("slope"))
+    change = F.when(F.abs("slope") < STEADY, 0.0).otherwise(F.col("slope"))
+    return (trend.withColumn("daily_change", change)
+                 .select(*PAIR, F.col("latest.quantity").cast("smallint").alias("quantity"), "latest.counted_at", "counts",
+                         "daily_change", F.when(F.col("daily_change") < 0, -F.col("latest.quantity") / F.col("daily_change"))
+                                          .alias("days_left")))
