@@ -17,6 +17,15 @@ def test_marked_articles_keep_all_their_text(spark):
     assert found == {i: "A & B\n\nOne two\n\nAll rights reserved here for good" if i < 4 else "" for i in range(6)}
 
 
+def test_ids_made_from_headings_and_open_paragraphs_lose_no_text(spark):
+    page = ("<main><h2 id='related-work'>Related work</h2><section id='search-trees'><p>Trees</section>"
+            "<div id='share'>Share this</div><p class='notice'>Note<div>Main text</div>"
+            "<p>One <b>bold<ul><li>Item</ul><p class='ad'>Buy <i>now<h3>Last</h3></main>")
+    rows = spark.createDataFrame([(1, "http://h.org/1", page)], "page_id int, url string, html string")
+    assert html_text.main_text(rows).first().text.split("\n\n") == [
+        "Related work", "Trees", "Main text", "One bold", "Item", "Last"]
+
+
 def test_unmarked_pages_lose_what_their_host_repeats(spark):
     frame = "<div>Welcome to the site with all the best things in town</div>"
     rows = [(i, f"http://h.org/{i}", f"<body>{frame}<p>{' '.join(f'word{i}x{k}' for k in range(12))}</p>")
