@@ -9,7 +9,7 @@ every row a slot from 0 without gaps.
 
 The order depends on the seed, the ids and the texts, never on how Spark read
 the rows.  Rows with a null id go to one shard.  Null and empty texts count
-``ROW_BYTES`` towards a bucket.  All columns are written; ``shard``,
+``ROW_BYTES`` towards a bucket.  An empty table gives empty shards.  All columns are written; ``shard``,
 ``bucket`` and ``place`` replace columns of these names.
 """
 
@@ -79,6 +79,12 @@ def write_shards(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     dealt.mapInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
 
 
+def read_shards(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The ``columns`` of written shards, with ``bucket``, ``place`` and ``shard``; no rows if none were written."""
+    added = [T.StructField("bucket", T.IntegerType()), T.StructField("place", T.LongType()), T.StructField("shard", T.IntegerType())]
+    return spark.read.schema(T.StructType([*columns, *added])).parquet(path)
+
+
 def with_slots(written: DataFrame) -> DataFrame:
     """Written rows, or some columns of them, with their ``slot`` in the shard (from 0, without gaps)."""
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,8 +97,9 @@ def with_slots(written: DataFrame) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle all ``documents`` into shards and report where every row went."""
     path = new_run_folder(spark, "shards")
-    write_shards(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    written = spark.read.parquet(path).select(
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    write_shards(docs, path)
+    written = read_shards(spark, path, docs.select("doc_id", "text").schema).select(
         *ADDED, "doc_id", row_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return with_slots(written).select(
