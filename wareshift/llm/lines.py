@@ -140,10 +140,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     keys = cut_lineage(docs.mapInArrow(lambda batches: _variants(batches, min_words, wanted, meeting),
                                        f"{place}, key bigint, at int").select("key", "at", where.alias("place")))
     whole = F.col("at") == NOTHING
-    earliest = (keys.groupBy("key", "at").agg(F.min("place").alias("first")))
+    earliest = (keys.groupBy("key", "at").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")))
     others = earliest.groupBy("key").agg(F.min(F.when(whole, F.col("first"))).alias("shorter"),
-                                         F.min(F.when(~whole, F.col("first"))).alias("longer"))
-    near = (keys.join(earliest, ["key", "at"]).join(others, "key")
+                                         F.min(F.when(~whole, F.col("first"))).alias("longer"), F.sum("n").alias("lines"))
+    # Keys that got here by chance are alone; they end before the places are joined.
+    earliest = earliest.drop("n").join(others.where("lines > 1"), "key")
+    near = (keys.join(earliest, ["key", "at"])
                 .where((F.col("first") < F.col("place"))
                        | F.coalesce(F.when(whole, F.col("longer")).otherwise(F.col("shorter")) < F.col("place"),
                                     F.lit(False)))

@@ -10,11 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 23
+BITS = 25
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
-    """The filter (1 MB) for the single bigint column of ``hashes``."""
+    """The filter (4 MB) for the single bigint column of ``hashes``."""
     cell = F.shiftrightunsigned(hashes.columns[0], 64 - BITS)
     words = (hashes.dropna()
                    .select(F.shiftright(cell, 5).cast("int").alias("word"),
