@@ -38,7 +38,7 @@ DEPTH = 6
 TOP = 2
 LEAST = 2
 #: Bytes of text in a slice, and in the pieces that it is worked through in.
-SLICE, PIECE = 32 << 20, 2 << 20
+SLICE, PIECE = 16 << 20, 2 << 20
 COMMON_BITS = 18
 SMOOTHING = 0.1
 _LOWER = np.arange(256, dtype=np.uint8)
