@@ -38,7 +38,7 @@ DEPTH = 6
 TOP = 2
 LEAST = 2
 #: Bytes of text in a slice, and in the pieces that it is worked through in.
-SLICE, PIECE = 16 << 20, 2 << 20
+SLICE, PIECE = 16 << 20, 1 << 20
 COMMON_BITS = 18
 SMOOTHING = 0.1
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -100,8 +100,11 @@ def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= SLICE:
                 yield packed()
                 number, parts, size = number + 1, [], 0
+                pa.default_memory_pool().release_unused()
     if parts:
         yield packed()
+        parts.clear()
+    pa.default_memory_pool().release_unused()  # the next task may run in this process
 
 
 def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
@@ -154,6 +157,8 @@ def _list_sequences(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[
             lists = [_squeeze(keys[order[ends[g]:ends[g + 1]]], n[order[ends[g]:ends[g + 1]]]) for g in used]
             yield pa.record_batch({"group": used.astype(np.int32), "slice": np.full(len(used), number, np.int64),
                                    "size": np.diff(ends)[used], "list": pa.array(lists, pa.binary())})
+            del rows, keys, n, order, lists
+            pa.default_memory_pool().release_unused()
 
 
 def _squeeze(keys: np.ndarray, n: np.ndarray) -> bytes:
