@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wareshift.jobs import loads
 from wareshift.plans import access as ac
 from wareshift.session import new_run_folder
-from wareshift.sources import RawTables, write_table
+from wareshift.sources import RawTables, read_table, write_table
 
 
 def role_permissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +54,20 @@ def unused_grants(spark: SparkSession, folder: str) -> DataFrame:
     return ac.unused_grants(_judged(t), t.role_member, t.access_rule, t.db_object)
 
 
+def tighten_access_rules(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Reduce each role's grants to what its members used.
+
+    Writes the new policy, deny rules included, to ``<out>/access_rule`` and returns its grants.
+    """
+    t = RawTables(spark, folder)
+    out = out or new_run_folder(spark, "tighten_access_rules")
+    unused = ac.unused_grants(_judged(t), t.role_member, t.access_rule, t.db_object)
+    grants = ac.tightened_grants(unused, t.access_rule, t.db_object).withColumn("effect", F.lit("grant"))
+    write_table(grants.unionByName(ac.deny_rules(t.access_rule)), f"{out}/access_rule")
+    return read_table(spark, f"{out}/access_rule").where("effect = 'grant'").select(
+        "role_name", "action", "schema_name", "object_name", "column_name")
+
+
 def unknown_log_principals(spark: SparkSession, folder: str) -> DataFrame:
     t = RawTables(spark, folder)
     return ac.unknown_log_principals(t.access_log, t.role_member, t.db_object)

@@ -65,6 +65,11 @@ def _employees(t: RawTables) -> ld.LoadResult:
     return ld.load_employees(t.employee, ld.load_positions(t.job_position).accepted, t.shift_assignment)
 
 
+def accepted_employees(t: RawTables) -> DataFrame:
+    """The employees that loading accepts, over all change rows."""
+    return _employees(t).accepted
+
+
 def load_employees(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return _write(spark, _employees(RawTables(spark, folder)), _out(spark, "load_employees", out), "employee")
 

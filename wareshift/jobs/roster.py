@@ -149,6 +149,14 @@ def position_monthly_minutes(spark: SparkSession, folder: str) -> DataFrame:
         t.employee, ro.assigned_valid_shifts(t.shift_assignment, ro.valid_shifts(t.work_shift)))
 
 
+def warehouse_labour_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What the work done in each warehouse and month cost in salaries."""
+    t = RawTables(spark, folder)
+    worked = st.worked_positions(
+        t.employee, ro.assigned_valid_shifts(t.shift_assignment, ro.valid_shifts(t.work_shift)))
+    return st.warehouse_labour_cost(worked, t.job_position)
+
+
 def shift_overlaps_incoming_all(spark: SparkSession, folder: str) -> DataFrame:
     return ro.shift_overlaps_incoming_all(ro.valid_shifts(RawTables(spark, folder).work_shift, with_batch=True))
 

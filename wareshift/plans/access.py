@@ -231,6 +231,36 @@ def unused_grants(judged: DataFrame, role_member: DataFrame, access_rule: DataFr
     return left.select("role_name", *CELL)
 
 
+def tightened_grants(unused: DataFrame, access_rule: DataFrame, db_object: DataFrame) -> DataFrame:
+    """The fewest grants that still allow each role what its members used, next to its deny rules.
+
+    ``unused`` comes from ``unused_grants``.  A role gets a whole object where it used or is denied every column to
+    which the action applies, and single columns elsewhere.  A whole object, like a function, has no ``column_name``.
+    """
+    place = ["role_name", "action", "schema_name", "object_name", "kind"]
+    cell_rows = cells(db_object)
+    width = cell_rows.groupBy(*place[1:]).agg(F.count(F.lit(1)).alias("width"))
+    covered = (coverage(rules(access_rule), cell_rows).groupBy(*place, "column_name")
+               .agg(F.bool_or(F.col("effect") == "deny").alias("denied"), F.bool_or(F.col("effect") == "grant").alias("granted")))
+    column = F.coalesce("column_name", F.lit(""))
+    idle = unused.select(*place[:-1], column.alias("column"), F.lit(True).alias("idle"))
+    marked = (covered.withColumn("column", column).join(idle, [*place[:-1], "column"], "left")
+                     .withColumn("used", F.col("granted") & ~F.col("denied") & F.col("idle").isNull()))
+    objects = (marked.groupBy(*place).agg(F.count_if(F.col("used") | F.col("denied")).alias("settled"),
+                                          F.array_sort(F.collect_set(F.when(F.col("used"), F.col("column")))).alias("columns"))
+                     .where(F.size("columns") > 0).join(width, place[1:]))
+    granted = F.when(F.col("settled") == F.col("width"), F.array(F.lit(""))).otherwise(F.col("columns"))
+    return (objects.select(*place[:-1], F.explode(granted).alias("column"))
+                   .select(*place[:-1], F.nullif("column", F.lit("")).alias("column_name")).distinct())
+
+
+def deny_rules(access_rule: DataFrame) -> DataFrame:
+    """The deny rules, with names written as in ``tightened_grants``."""
+    return rules(access_rule).where("effect = 'deny'").select(
+        "role_name", "effect", "action", F.col("r_schema").alias("schema_name"), F.col("r_object").alias("object_name"),
+        F.col("r_column").alias("column_name"))
+
+
 def unknown_log_principals(access_log: DataFrame, role_member: DataFrame, db_object: DataFrame) -> DataFrame:
     """Log users missing from the membership list and objects missing from the catalogue."""
     reqs = first_copies(access_log)

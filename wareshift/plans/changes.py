@@ -41,6 +41,30 @@ def apply_updates(current: DataFrame, changes: DataFrame, key: list[str]) -> Dat
     return kept.unionByName(matched.select(*current.columns))
 
 
+def row_changes(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
+    """Rows that differ between two states of a table, with their new values.
+
+    ``change`` is ``added``, ``changed`` or ``removed``; a removed row has only its key.  ``columns`` lists the columns
+    that a changed row differs in.  Two nulls are equal.  Keys must be unique and not null.
+    """
+    values = sorted(c for c in newer.columns if c not in key)
+    old = older.select(*key, F.struct(F.lit(True).alias("is_there"), *values).alias("old"))
+    new = newer.select(*key, F.struct(F.lit(True).alias("is_there"), *values).alias("new"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.`{c}`").eqNullSafe(F.col(f"new.`{c}`")), F.lit(c)) for c in values]))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    rows = old.join(new, key, "full").select(
+        *key, "new", change.alias("change"), F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("columns"))
+    return (rows.where((F.col("change") != "changed") | (F.size("columns") > 0))
+                .select(*key, *[F.col(f"new.`{c}`").alias(c) for c in values], "change", "columns"))
+
+
+def apply_row_changes(older: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """``older`` brought up to date with the rows of ``row_changes``."""
+    kept = older.join(changes.select(*key), key, "left_anti").select(older.columns)
+    return kept.unionByName(changes.where("change != 'removed'").select(older.columns))
+
+
 def referenced_keys(keys: DataFrame, children: list[tuple[DataFrame, list[str]]], key: list[str]) -> DataFrame:
     """The keys of ``keys`` that some child table still references.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareshift.operators import latest_per_key
+from wareshift.session import cut_lineage
 
 PAIR = ["warehouse_id", "product_id"]
 #: Warehouse ids that share a bucket of the stock matrix.
@@ -203,3 +204,47 @@ def stockout_dates(valid: DataFrame) -> DataFrame:
                  .select(*PAIR, F.col("latest.quantity").cast("smallint").alias("quantity"), "latest.counted_at", "counts",
                          "daily_change", F.when(F.col("daily_change") < 0, -F.col("latest.quantity") / F.col("daily_change"))
                                           .alias("days_left")))
+
+
+def stockout_periods(valid: DataFrame) -> DataFrame:
+    """Periods in which a product was out of stock at every warehouse; ``out_to`` is null while it still is.
+
+    ``valid`` holds the rows of the count feed that passed the checks.  Every count becomes a change of its pair,
+    and the changes of a moment are summed up per product.  Days are summed first, so the running stock within a day
+    starts from the day's opening stock and no window holds the counts of more than one pair, or of one product and
+    day.  Only the moments at which a product runs out or comes back are then ordered per product.
+    """
+    rows = valid.select(*PAIR, "counted_at", "batch_id", "op", "quantity").distinct()
+    held = F.when(F.col("op") == "D", F.lit(0)).otherwise(F.col("quantity")).cast("bigint")
+    in_order = Window.partitionBy(*PAIR).orderBy("counted_at", "batch_id", "op", "quantity")
+    changes = rows.withColumn("held", held).withColumn("change", F.col("held") - F.lag("held", 1, 0).over(in_order))
+    moments = cut_lineage(changes.groupBy("product_id", F.to_date("counted_at").alias("day"), "counted_at").agg(
+        F.sum("change").alias("change"), F.max(F.col("op") != "D").alias("counted")))
+    days = moments.groupBy("product_id", "day").agg(
+        F.sum("change").alias("change"), F.min(F.when(F.col("counted"), F.col("counted_at"))).alias("first"))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    opening = F.coalesce(F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = days.select("product_id", "day", opening.alias("opening"),
+                       F.min("first").over(Window.partitionBy("product_id")).alias("first"))
+    within = Window.partitionBy("product_id", "day").orderBy("counted_at")
+    stocks = (moments.withColumn("stock", F.sum("change").over(within)).join(days, ["product_id", "day"])
+                     .withColumn("stock", F.col("stock") + F.col("opening")).where(F.col("counted_at") >= F.col("first")))
+    runs_out = (F.col("stock") == 0) & ((F.col("change") < 0) | (F.col("counted_at") == F.col("first")))
+    comes_back = (F.col("stock") > 0) & (F.col("stock") == F.col("change"))
+    turns = stocks.where(runs_out | comes_back).select(
+        "product_id", "stock", F.col("counted_at").alias("out_from"),
+        F.lead("counted_at").over(Window.partitionBy("product_id").orderBy("counted_at")).alias("out_to"))
+    return turns.where("stock = 0").select("product_id", "out_from", "out_to")
+
+
+def stock_totals_by_level(current: DataFrame) -> DataFrame:
+    """Stocked pairs and their quantity per pair, product, warehouse and overall, in one pass.
+
+    ``level`` names what a row sums up: ``pair``, ``product``, ``warehouse`` or ``all``.
+    """
+    site, item = F.col("warehouse_id"), F.col("product_id")
+    level = (F.when(F.grouping_id() == 0, "pair").when(F.grouping_id() == 1, "warehouse")
+              .when(F.grouping_id() == 2, "product").otherwise("all"))
+    return current.groupingSets([[site, item], [site], [item], []], site, item).agg(
+        level.alias("level"), F.count(F.lit(1)).alias("pairs"), F.sum("quantity").cast("bigint").alias("quantity")
+    ).select("level", "warehouse_id", "product_id", "pairs", "quantity")

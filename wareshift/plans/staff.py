@@ -69,8 +69,8 @@ def employee_history(employee: DataFrame) -> DataFrame:
                 .select("employee_id", F.col("changed_at").alias("valid_from"), "valid_to", *EMPLOYEE_IMAGE))
 
 
-def position_monthly_minutes(employee: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Minutes worked per warehouse, month and the position held when the shift began.
+def worked_positions(employee: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Minutes per employee, month, warehouse and the position held when the shift began.
 
     ``assigned``: assignments with their shift's times.  Changes and shifts of
     an employee are put on one time line, and each shift takes the position of
@@ -88,9 +88,30 @@ def position_monthly_minutes(employee: DataFrame, assigned: DataFrame) -> DataFr
     placed = (changes.unionByName(shifts, allowMissingColumns=True)
                      .withColumn("held", F.last("held", ignorenulls=True).over(line))
                      .where(F.col("minutes").isNotNull()))
-    group = ["warehouse_id", "month", "position_id"]
-    per_employee = (placed.groupBy("warehouse_id", F.trunc(F.to_date("at"), "month").alias("month"),
-                                   F.col("held.position_id").alias("position_id"), "employee_id")
-                          .agg(F.sum("minutes").alias("minutes")))
-    return per_employee.groupBy(*group).agg(F.count(F.lit(1)).alias("employees"),
-                                            F.sum("minutes").cast("bigint").alias("minutes"))
+    return (placed.groupBy("warehouse_id", F.trunc(F.to_date("at"), "month").alias("month"),
+                           F.col("held.position_id").alias("position_id"), "employee_id")
+                  .agg(F.sum("minutes").alias("minutes")))
+
+
+def position_monthly_minutes(employee: DataFrame, assigned: DataFrame) -> DataFrame:
+    """People and minutes worked per warehouse, month and position (see ``worked_positions``)."""
+    return (worked_positions(employee, assigned).groupBy("warehouse_id", "month", "position_id")
+            .agg(F.count(F.lit(1)).alias("employees"), F.sum("minutes").cast("bigint").alias("minutes")))
+
+
+def warehouse_labour_cost(worked: DataFrame, job_position: DataFrame) -> DataFrame:
+    """Monthly salaries charged to the warehouses where the work was done.
+
+    ``worked`` comes from ``worked_positions``.  Each position an employee held in a month costs its salary times
+    the share of the employee's minutes worked in it.  Minutes without a salary, because the position is unknown or
+    has none, cost nothing and are reported as ``unpriced_minutes``.  Of a position listed repeatedly, the highest
+    salary counts.
+    """
+    salaries = (job_position.where(F.col("position_id").isNotNull()).groupBy("position_id")
+                            .agg(F.max(F.col("salary").cast("double")).alias("salary")))
+    whole_month = F.sum("minutes").over(Window.partitionBy("employee_id", "month"))
+    priced = worked.withColumn("share", F.col("minutes") / whole_month).join(salaries, "position_id", "left")
+    return priced.groupBy("warehouse_id", "month").agg(
+        F.sum("minutes").cast("bigint").alias("minutes"),
+        F.sum(F.when(F.col("salary").isNull(), F.col("minutes")).otherwise(0)).cast("bigint").alias("unpriced_minutes"),
+        F.coalesce(F.sum(F.col("salary") * F.col("share")), F.lit(0.0)).alias("cost"))
