@@ -38,7 +38,7 @@ DEPTH = 6
 TOP = 2
 LEAST = 2
 #: Bytes of text in a slice, and in the pieces that it is worked through in.
-SLICE, PIECE = 16 << 20, 1 << 20
+SLICE, PIECE = 8 << 20, 1 << 20
 COMMON_BITS = 18
 SMOOTHING = 0.1
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -380,6 +380,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
                                             minlength=len(texts)).astype(float),
                 "score": scores[first:last], "n_bytes": np.diff(text_buffers(texts)[1]) + 1,
                 "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order]))}))
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(out)
 
     slices.select("slice", "packed").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
