@@ -37,6 +37,23 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     assert found[9].startswith("Welcome")
 
 
+def test_what_two_main_parts_share_goes_and_unique_runs_stay(spark):
+    notice = "We are closed for the holidays and will answer your letters in January"
+    terms = " ".join(f"term{i}" for i in range(20))
+    own = {i: " ".join(f"word{i}x{k}" for k in range(30)) for i in range(2)}
+    quote = "an apple a day keeps the doctor away they say"
+    rows = [(i, f"http://h.org/{i}", f"<main><div>{notice}</div><p>{own[i]} {quote} {own[i]}</p><p>Page {i}: {terms}</p></main>")
+            for i in range(2)]
+    rows += [(i, f"http://h.org/{i}", f"<article><p>{notice}</p></article>") for i in (2, 3)]
+    found = {r.page_id: r.text for r in html_text.main_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: f"{own[i]} {quote} {own[i]}\n\nPage {i}:" if i < 2 else notice for i in range(4)}
+
+
+def test_no_pages(spark):
+    assert html_text.main_text(spark.createDataFrame([], "page_id int, url string, html string")).collect() == []
+
+
 def test_pages_under_several_urls_keep_their_text(spark):
     story = " ".join(f"word{i}" for i in range(80))
     rows = [(i, f"http://a.example/story?from={i}", f"<p>{story}</p>") for i in range(3)]
