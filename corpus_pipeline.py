@@ -55,7 +55,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, ready for training."""
+    """The token ids of every document, ready for training, with a digest of the text that they decode to."""
     return bpe.encode_documents(docs)
 
 

@@ -161,13 +161,18 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def _lists(machine: Automaton, ids: list[bytes]) -> dict[str, pa.Array]:
+    ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+    return {"token_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))}
+
+
+def _decoded_digest(machine: Automaton, ids: list[bytes]) -> dict[str, pa.Array]:
+    return {"decoded_sha256": pa.array([hashlib.sha256(machine.decode(i).encode()).hexdigest() for i in ids], pa.string())}
+
+
 def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The id and ``token_ids`` (array of int) of every row."""
-    def lists(machine: Automaton, ids: list[bytes]) -> dict[str, pa.Array]:
-        ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-        return {"token_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))}
-
-    return _map_texts(docs, path, id_column, text, "token_ids array<int>", lists)
+    return _map_texts(docs, path, id_column, text, "token_ids array<int>", _lists)
 
 
 def decode(encoded: DataFrame, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -187,11 +192,8 @@ def decode(encoded: DataFrame, path: str, id_column: str = "doc_id") -> DataFram
 def digests(docs: DataFrame, path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """As ``encode``, with the number of tokens and SHA-256 digests of the ids and of the text decoded from them."""
     def summed(machine: Automaton, ids: list[bytes]) -> dict[str, pa.Array]:
-        def digest(parts: list[bytes]) -> pa.Array:
-            return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
-
-        return {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids_sha256": digest(ids),
-                "decoded_sha256": digest([machine.decode(i).encode() for i in ids])}
+        return {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string())} | _decoded_digest(machine, ids)
 
     return _map_texts(docs, path, id_column, text, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", summed)
 
@@ -217,9 +219,13 @@ def _file(folder: str | None) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row; ``tokenizers`` is the vocabulary file's folder."""
-    return encode(docs, _file(tokenizers)).select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row, and the SHA-256 digest of the text decoded from them.
+
+    ``tokenizers`` is the vocabulary file's folder.
+    """
+    coded = _map_texts(docs, _file(tokenizers), "doc_id", "text", "token_ids array<int>, decoded_sha256 string",
+                       lambda machine, ids: _lists(machine, ids) | _decoded_digest(machine, ids))
+    return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "decoded_sha256")
 
 
 def tokenize_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
