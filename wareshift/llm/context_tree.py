@@ -23,6 +23,7 @@ scored alike.  With nothing to train on, every byte has the same probability.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,7 @@ DEPTH = 6
 TOP = 2
 LEAST = 2
 #: Bytes of text in a slice, and in the pieces that it is worked through in.
-SLICE, PIECE = 8 << 20, 1 << 20
+SLICE, PIECE = 16 << 20, 1 << 20
 COMMON_BITS = 18
 SMOOTHING = 0.1
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -48,6 +49,14 @@ END = mix(np.array([1], np.uint64))[0]
 _BYTE = np.uint64(8)
 
 
+def _give_back() -> None:
+    """Return freed memory to the system: idle Python workers stay beside those of the next stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have it
+    if trim:
+        trim(0)
+
+
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one row of bytes with ``DEPTH`` zeros between; the places to predict and their texts.
 
@@ -100,11 +109,11 @@ def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= SLICE:
                 yield packed()
                 number, parts, size = number + 1, [], 0
-                pa.default_memory_pool().release_unused()
+                _give_back()
     if parts:
         yield packed()
         parts.clear()
-    pa.default_memory_pool().release_unused()  # the next task may run in this process
+    _give_back()
 
 
 def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
@@ -158,7 +167,7 @@ def _list_sequences(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[
             yield pa.record_batch({"group": used.astype(np.int32), "slice": np.full(len(used), number, np.int64),
                                    "size": np.diff(ends)[used], "list": pa.array(lists, pa.binary())})
             del rows, keys, n, order, lists
-            pa.default_memory_pool().release_unused()
+            _give_back()
 
 
 def _squeeze(keys: np.ndarray, n: np.ndarray) -> bytes:
@@ -270,6 +279,8 @@ def _upper_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, _ = _subtree(*_gather(lists))
         keys, sums = levels[-1].sums()
         yield pa.record_batch({"key": keys.view(np.int64)} | {f"s{i}": x for i, x in enumerate(sums)})
+        del levels, keys, sums
+        _give_back()
 
 
 def _upper_levels(sums: pa.Table) -> tuple[np.ndarray, ...]:
@@ -300,6 +311,8 @@ def _answer(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) ->
             yield pa.record_batch({"slice": pa.array([number], pa.int64()), "group": pa.array([group], pa.int32()),
                                    "size": pa.array([size], pa.int64()),
                                    "logs": pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary())})
+        del keys, n, levels, place, above, state, bits, logs
+        _give_back()
 
 
 def _tree_scores(texts: pa.Array, answers: pa.Table, groups: int) -> np.ndarray:
@@ -380,7 +393,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
                                             minlength=len(texts)).astype(float),
                 "score": scores[first:last], "n_bytes": np.diff(text_buffers(texts)[1]) + 1,
                 "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order]))}))
-        pa.default_memory_pool().release_unused()
+        _give_back()
         return pa.Table.from_batches(out)
 
     slices.select("slice", "packed").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
