@@ -10,9 +10,10 @@ one shingle).  The steps:
    is lost and passages that many texts quote bring no texts together.
 3. Sets that share such a shingle and lie in neighbouring size bands form a
    tile.  Within a tile every set is compared with one centre, not with all
-   others.  After those links are joined into groups, only pairs that lie in a
-   common tile but not yet in one group are left to compare.
-4. A pair first meets a bound: each set has a bitmap of hashed shingles, and
+   others.  Those links are joined into groups.
+4. The tiles around one centre form a crowd.  Only sets of a crowd that are not
+   in one group yet are left to compare, and a found link joins their groups.
+5. A pair first meets a bound: each set has a bitmap of hashed shingles, and
    the bits in which two bitmaps differ bound the overlap from above.  The rest
    are settled by intersecting the two sorted arrays.
 
@@ -23,14 +24,14 @@ never names its group unless no member has an id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wareshift.llm.blocks import in_blocks
+from wareshift.llm.blocks import BLOCK, in_blocks
 from wareshift.llm.components import components
 from wareshift.llm.membership import hash_filter, passes
 from wareshift.llm.tokens import mix, row_slices, shingle_sets
@@ -40,6 +41,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_BITS = 18
 BITMAP_BITS = 2048
+BLOCK_SHINGLES = 1 << 20  # shingles of a crowd's block, whose arrays one task holds
+CROWD_ROW = ["centre", "band", "set_id", "size", "upper", "component"]
+CROWD_PART = ["centre", "band", "low", "high"]
 
 
 def _sketch(texts: DataFrame, words: int) -> np.ndarray:
@@ -108,39 +112,79 @@ def _may_link(percent: int) -> Column:
     return (both - differ) * (100 + percent) >= both * 2 * percent
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of one tile that are not in one group yet and that the bound from bitmaps lets pass.
-
-    The rows come sorted by tile; the last tile of a batch waits for the next one.
-    """
-    waiting = None
+def _whole_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one crowd (or pair of its blocks) at a time; they come sorted that way."""
+    waiting = []
     for batch in batches:
-        table = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch])
-        tile = np.stack([table.column(c).to_numpy() for c in ("shingle", "band", "low", "high")])
-        starts = np.append(0, np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1)
-        yield _compare_tiles(table[:starts[-1]], starts, percent)
-        waiting = table[starts[-1]:]
-    if waiting is not None:
-        yield _compare_tiles(waiting, np.array([0, len(waiting)]), percent)
-
-
-def _compare_tiles(rows: pa.Table, starts: np.ndarray, percent: int) -> pa.RecordBatch:
-    ids, group, size, own, low, high = (
-        rows.column(c).to_numpy() for c in ("set_id", "component", "size", "own", "low", "high"))
-    bits = np.concatenate([c.flatten().to_numpy() for c in rows.column("bitmap").chunks] or [ids])
-    bits = bits.view(np.uint64).reshape(-1, BITMAP_BITS // 64)
-    left, right = [ids[:0]], [ids[:0]]
-    for first, end in zip(starts[:-1], starts[1:]):
-        for i in range(first, end - 1):
-            others = np.arange(i + 1, end)
-            others = others[(group[others] != group[i]) & ((own[others] != own[i]) | (low[i] == high[i]))]
-            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            both = size[others] + size[i]
-            others = others[(both - differ) * (100 + percent) >= both * 2 * percent]
-            if len(others):
-                left.append(np.minimum(ids[i], ids[others]))
-                right.append(np.maximum(ids[i], ids[others]))
-    return pa.record_batch({"a": np.concatenate(left), "b": np.concatenate(right)})
+        if not len(batch):
+            continue
+        key = np.stack([batch.column(c).to_numpy() for c in CROWD_PART])
+        starts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
+        if waiting and any(waiting[0].column(c)[0] != batch.column(c)[0] for c in CROWD_PART):
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        for first, end in zip(starts[:-1], starts[1:]):
+            if first:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch[first:end])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _partners(rows: pa.Table, bits: np.ndarray, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function of a row and the rows' groups: later rows of other groups that the bounds let pass."""
+    size, own, low, high, upper = (rows.column(c).to_numpy() for c in ("size", "own", "low", "high", "upper"))
+    size = size.astype(np.int64)
+
+    def of(i: int, group: np.ndarray) -> np.ndarray:
+        near = np.minimum(size[i + 1:], size[i]) * 100 >= np.maximum(size[i + 1:], size[i]) * percent
+        meet = ((own[i + 1:] != own[i]) | (low[i] == high[i])) & (upper[i + 1:] | upper[i])
+        others = np.flatnonzero(near & meet & (group[i + 1:] != group[i])) + i + 1
+        differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        both = size[others] + size[i]
+        return others[(both - differ) * (100 + percent) >= both * 2 * percent]
+
+    return of
+
+
+def _undecided(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each crowd that may link with a row of another group, by their bitmaps."""
+    for rows in _whole_crowds(batches):
+        bits = np.concatenate([c.flatten().to_numpy() for c in rows.column("bitmap").chunks])
+        partners = _partners(rows, bits.view(np.uint64).reshape(len(rows), -1), percent)
+        group, keep = rows.column("component").to_numpy(), np.zeros(len(rows), bool)
+        for i in range(len(rows) - 1):
+            others = partners(i, group)
+            keep[others] = True
+            keep[i] |= len(others) > 0
+        yield from rows.select(CROWD_ROW).filter(pa.array(keep)).to_batches()
+
+
+def _crowd_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join the groups of each crowd: one for every two groups that become one."""
+    for rows in _whole_crowds(batches):
+        ids, size, group = (rows.column(c).to_numpy() for c in ("set_id", "size", "component"))
+        group = group.copy()
+        shingles = np.concatenate([c.flatten().to_numpy() for c in rows.column("shingles").chunks]).view(np.uint64)
+        ends = np.cumsum(size)
+        bits = np.zeros((len(rows), BITMAP_BITS), bool)
+        bits[np.repeat(np.arange(len(rows)), size), (shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
+        partners = _partners(rows, np.packbits(bits, axis=1).view(np.uint64), percent)
+        left, right = [], []
+        for i in range(len(rows) - 1):
+            mine = shingles[ends[i] - size[i]:ends[i]]
+            for other in partners(i, group):
+                if group[other] == group[i]:
+                    continue
+                theirs = shingles[ends[other] - size[other]:ends[other]]
+                place = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
+                common = np.count_nonzero(mine[place] == theirs)
+                if 100 * common >= percent * (size[i] + size[other] - common):
+                    left.append(ids[i])
+                    right.append(ids[other])
+                    group[group == group[other]] = group[i]
+        yield pa.record_batch({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
 
 def _sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
@@ -190,6 +234,33 @@ def _verified(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                        .mapInArrow(lambda batches: _overlaps(batches, percent), "a bigint, b bigint"))
 
 
+def _rest_of_links(tiles: DataFrame, sets: DataFrame, links: DataFrame, docs: DataFrame,
+                   words: int, percent: int) -> DataFrame:
+    """Links between groups that ``links`` leaves apart.
+
+    All tiles around one centre count as one crowd, so that sets which share
+    many shingles meet once and not in every tile.
+    """
+    groups = components(links, "a", "b").withColumnRenamed("node", "set_id")
+    crowds = cut_lineage(
+        tiles.where("n > 2 and set_id > centre").select("centre", "band", "set_id", "size", "upper").distinct()
+             .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    mixed = (crowds.groupBy("centre", "band").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+                   .where("first < last").select("centre", "band"))
+
+    def compare(rows: DataFrame, limit: int, weight: Column | None, task: Callable, schema: str) -> DataFrame:
+        return (in_blocks(rows, ["centre", "band"], "set_id", limit, weight)
+                .repartition(*CROWD_PART).sortWithinPartitions(*CROWD_PART)
+                .mapInArrow(lambda batches: task(batches, percent), schema))
+
+    signed = crowds.join(mixed, ["centre", "band"]).join(sets.select("set_id", "bitmap"), "set_id")
+    schema = ", ".join(f"{c} {signed.schema[c].dataType.simpleString()}" for c in CROWD_ROW)
+    undecided = cut_lineage(compare(signed, BLOCK, None, _undecided, schema).distinct())
+    arrays = _arrays(docs, words, hash_filter(undecided.select("set_id").distinct()))
+    return cut_lineage(compare(undecided.join(arrays, "set_id"), BLOCK_SHINGLES, F.col("size") + BITMAP_BITS // 32,
+                               _crowd_links, "a bigint, b bigint"))
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                    words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
@@ -217,7 +288,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     holders, members = Window.partitionBy("shingle"), Window.partitionBy(*tile)
     shared = (dealt.withColumn("low", F.min("set_id").over(holders)).withColumn("high", F.max("set_id").over(holders))
                    .where("low < high").select("shingle", "set_id", "size").distinct())
-    tiles = written(shared.withColumn("band", F.explode(F.array(band, band + 1)))
+    tiles = written(shared.withColumn("own_band", band).withColumn("band", F.explode(F.array(band, band + 1)))
+                          .withColumn("upper", F.col("band") == F.col("own_band"))
                           .withColumn("centre", F.min("set_id").over(members))
                           .withColumn("centre_size", F.min(F.struct("set_id", "size")).over(members)["size"])
                           .withColumn("n", F.count(F.lit(1)).over(members)).where("n > 1"), "tiles")
@@ -228,18 +300,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     likely = _sides(spokes, sets, ["size", "bitmap"]).where(_may_link(percent)).select("a", "b")
     links = _verified(likely, docs, words, percent)
 
-    groups = components(links, "a", "b")
-    placed = (tiles.where("n > 2").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                   .where("set_id > centre")
-                   .select(*tile, "set_id", F.coalesce("component", "set_id").alias("component")))
-    mixed = (placed.groupBy(*tile).agg(F.min("component").alias("first"), F.max("component").alias("last"))
-                   .where("first < last").select(*tile))
-    open_ = (placed.join(mixed, tile)
-                   .join(sets.select("set_id", "size", "bitmap"), "set_id"))
-    part = [*tile, "low", "high"]
-    rest = (in_blocks(open_, tile, "set_id").repartition(*part).sortWithinPartitions(*part)
-            .mapInArrow(lambda batches: _likely_pairs(batches, percent), "a bigint, b bigint").distinct())
-    links = links.unionByName(_verified(rest, docs, words, percent))
+    links = links.unionByName(_rest_of_links(tiles, sets, links, docs, words, percent))
 
     groups = components(links, "a", "b").withColumnRenamed("node", "set_id")
     named = sets.join(groups, "set_id", "left").select(
