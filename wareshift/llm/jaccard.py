@@ -13,8 +13,8 @@ one shingle).  The steps:
    others.  Those links are joined into groups.
 4. The tiles around one centre form a crowd.  Only sets of a crowd that are not
    in one group yet are left to compare, and a found link joins their groups.
-5. A pair first meets a bound: each set has a bitmap of hashed shingles, and
-   the bits in which two bitmaps differ bound the overlap from above.  The rest
+5. A pair first meets a bound: each set has a bitmap of hashed shingles, longer for
+   larger sets, and the bits in which two bitmaps differ bound the overlap from above.  The rest
    are settled by intersecting the two sorted arrays.
 
 A text that is null, empty or without words links with nothing.  Repeated rows
@@ -40,7 +40,7 @@ from wareshift.session import cut_lineage, new_run_folder
 SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_BITS = 18
-BITMAP_BITS = 2048
+BITMAP_BITS = 2048  # at least
 BLOCK_SHINGLES = 1 << 20  # shingles of a crowd's block, whose arrays one task holds
 CROWD_ROW = ["centre", "band", "set_id", "size", "upper", "component"]
 CROWD_PART = ["centre", "band", "low", "high"]
@@ -77,8 +77,7 @@ def _signatures(docs: DataFrame, id_type: str, words: int, percent: int, counts:
                 sums = np.zeros(len(shingles) + 1, np.uint64)
                 np.cumsum(mix(shingles + np.uint64(1)), out=sums[1:])
                 ends = np.cumsum(sizes)
-                bits = np.zeros((last - first, BITMAP_BITS), bool)
-                bits[row, (shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
+                widths = _widths(sizes)
                 rare = ranks[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 order = np.lexsort((shingles, rare, row))
                 place = np.arange(len(row)) - np.repeat(ends - sizes, sizes)
@@ -91,8 +90,7 @@ def _signatures(docs: DataFrame, id_type: str, words: int, percent: int, counts:
                     "id": batch.column(0)[first:last],
                     "set_id": ids,
                     "size": sizes.astype(np.int64),
-                    "bitmap": _lists(np.packbits(bits, axis=1).view(np.int64).ravel(),
-                                     np.full(last - first, BITMAP_BITS // 64)),
+                    "bitmap": _lists(_bitmaps(shingles, sizes, widths).view(np.int64), widths // 64),
                     "dealt": _lists(chosen.view(np.int64), dealt)})
 
     schema = f"id {id_type}, set_id bigint, size bigint, bitmap array<bigint>, dealt array<bigint>"
@@ -104,12 +102,35 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _may_link(percent: int) -> Column:
-    """The bound from bitmaps: bits that differ count no more than the shingles that differ."""
-    differ = sum((F.bit_count(F.col("a_bitmap")[k].bitwiseXOR(F.col("b_bitmap")[k]))
-                  for k in range(BITMAP_BITS // 64)), F.lit(0))
-    both = F.col("a_size") + F.col("b_size")
-    return (both - differ) * (100 + percent) >= both * 2 * percent
+def _widths(sizes: np.ndarray) -> np.ndarray:
+    """Bits of each set's bitmap: a power of two, at least two for each shingle."""
+    return np.maximum(BITMAP_BITS, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+
+
+def _bitmaps(shingles: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The bitmaps of all sets one after another, as 64-bit words."""
+    bits = np.zeros(int(widths.sum()), bool)
+    places = shingles & np.repeat(widths - 1, sizes).astype(np.uint64)
+    bits[np.repeat(np.cumsum(widths) - widths, sizes) + places.astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has at a width of ``words`` words."""
+    return np.bitwise_or.reduce(bitmap.reshape(-1, words), axis=0)
+
+
+def _may_link(pairs: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that pass the bound from bitmaps: bits that differ count no more than the shingles that differ."""
+    for batch in pairs:
+        both = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+        differ = np.zeros(len(batch), np.int64)
+        for i, (a, b) in enumerate(zip(batch.column("a_bitmap"), batch.column("b_bitmap"))):
+            a, b = a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)
+            words = min(len(a), len(b))
+            differ[i] = np.bitwise_count(_folded(a, words) ^ _folded(b, words)).sum(dtype=np.int64)
+        keep = (both - differ) * (100 + percent) >= both * 2 * percent
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def _whole_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -151,8 +172,9 @@ def _partners(rows: pa.Table, bits: np.ndarray, percent: int) -> Callable[[int,
 def _undecided(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The rows of each crowd that may link with a row of another group, by their bitmaps."""
     for rows in _whole_crowds(batches):
-        bits = np.concatenate([c.flatten().to_numpy() for c in rows.column("bitmap").chunks])
-        partners = _partners(rows, bits.view(np.uint64).reshape(len(rows), -1), percent)
+        bitmaps = [row.values.to_numpy().view(np.uint64) for row in rows.column("bitmap")]
+        words = min(map(len, bitmaps))
+        partners = _partners(rows, np.stack([_folded(b, words) for b in bitmaps]), percent)
         group, keep = rows.column("component").to_numpy(), np.zeros(len(rows), bool)
         for i in range(len(rows) - 1):
             others = partners(i, group)
@@ -168,9 +190,8 @@ def _crowd_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         group = group.copy()
         shingles = np.concatenate([c.flatten().to_numpy() for c in rows.column("shingles").chunks]).view(np.uint64)
         ends = np.cumsum(size)
-        bits = np.zeros((len(rows), BITMAP_BITS), bool)
-        bits[np.repeat(np.arange(len(rows)), size), (shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
-        partners = _partners(rows, np.packbits(bits, axis=1).view(np.uint64), percent)
+        widths = np.full(len(rows), _widths(size).min())
+        partners = _partners(rows, _bitmaps(shingles, size, widths).reshape(len(rows), -1), percent)
         left, right = [], []
         for i in range(len(rows) - 1):
             mine = shingles[ends[i] - size[i]:ends[i]]
@@ -255,7 +276,7 @@ def _rest_of_links(tiles: DataFrame, sets: DataFrame, links: DataFrame, docs: Da
 
     signed = crowds.join(mixed, ["centre", "band"]).join(sets.select("set_id", "bitmap"), "set_id")
     schema = ", ".join(f"{c} {signed.schema[c].dataType.simpleString()}" for c in CROWD_ROW)
-    undecided = cut_lineage(compare(signed, BLOCK, None, _undecided, schema).distinct())
+    undecided = cut_lineage(compare(signed, BLOCK, F.ceil(F.col("size") / 1024), _undecided, schema).distinct())
     arrays = _arrays(docs, words, hash_filter(undecided.select("set_id").distinct()))
     return cut_lineage(compare(undecided.join(arrays, "set_id"), BLOCK_SHINGLES, F.col("size") + BITMAP_BITS // 32,
                                _crowd_links, "a bigint, b bigint"))
@@ -297,7 +318,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     near_size = ((F.least("size", "centre_size") * 100) >= F.greatest("size", "centre_size") * percent)
     spokes = (tiles.where("set_id > centre").where(near_size)
                    .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
-    likely = _sides(spokes, sets, ["size", "bitmap"]).where(_may_link(percent)).select("a", "b")
+    likely = (_sides(spokes, sets, ["size", "bitmap"])
+              .mapInArrow(lambda pairs: _may_link(pairs, percent), "a bigint, b bigint"))
     links = _verified(likely, docs, words, percent)
 
     links = links.unionByName(_rest_of_links(tiles, sets, links, docs, words, percent))
