@@ -36,6 +36,18 @@ def test_all_close_pairs_are_found(spark):
     assert len(found) == len(set(found)) and {tuple(r)[1:] for r in found} == plain_pairs(rows)
 
 
+def test_variants_of_names_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("t", 1, "shelf oak"), ("t", 2, "shelf oaks")], "table_name string, row_id bigint, name string")
+    plan = names.similar_names(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [variant" in plan and "BroadcastHashJoin [variant" not in plan
+
+
+def test_names_of_equal_letters_are_found(spark):
+    rows = list(enumerate(["aaaa", "aa", "aaaaaa", "aabb", "abab", "baba", "bbaa", "aaab", "a", "bb"]))
+    found = names.similar_names(spark.createDataFrame([("t", *r) for r in rows], "table_name string, row_id bigint, name string")).collect()
+    assert {tuple(r)[1:] for r in found} == plain_pairs(rows) and len(found) == len(set(found))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_similar_names_of_the_tables(spark, folder):
     path = data_dir(folder)
