@@ -6,7 +6,9 @@ import pytest
 
 from tests.conftest import data_dir
 from wareshift.jobs import access, integrity, inventory, roster
+from wareshift.plans import access as ac
 from wareshift.plans import integrity as ig
+from wareshift.plans import requests as rq
 from wareshift.sources import RawTables
 
 
@@ -69,6 +71,17 @@ def test_log_meets_the_verdict_lookup_by_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+LOG_JOBS = {
+    "ingest_access_log": lambda t: rq.clean_access_log(t.access_log),
+}
+
+
+@pytest.mark.parametrize("name", LOG_JOBS)
+def test_requests_are_compared_only_after_they_are_dealt(spark, name):
+    plan = executed(LOG_JOBS[name](RawTables(spark, data_dir("sf0.001"))))
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning(request_id")[1].split("FileScan")[0]
+
+
 def test_dense_matrix_is_generated_after_the_joins(spark):
     plan = as_run(inventory.stock_matrix(spark, data_dir("sf0.001")))
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan

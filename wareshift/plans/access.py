@@ -132,10 +132,17 @@ def verdict_lookup(role_member: DataFrame, access_rule: DataFrame, db_object: Da
 
 
 def first_copies(access_log: DataFrame) -> DataFrame:
-    """One row per request: a retry repeats its request exactly, so whole rows are compared."""
+    """One row per request: a retry repeats its request exactly, so whole rows are compared.
+
+    Retries are few, so nothing is gained by comparing rows before they are dealt by request; a task would only
+    hold all rows of its part of the log.
+    """
+    parallelism, rows = access_log.sparkSession.sparkContext.defaultParallelism, access_log.count()
+    # A million rows for each task, or more up to 2.5 million, as more than 200 parts are buffered before they are written.
+    tasks = max(parallelism, min(rows // 1_000_000, 200), rows // 2_500_000)
     return (access_log.where(F.col("request_id").isNotNull())
                       .select("request_id", "logged_at", "user_name", "action", "schema_name", "object_name",
-                              "column_name").distinct())
+                              "column_name").repartition(tasks, "request_id").distinct())
 
 
 def normalise_requests(requests: DataFrame) -> DataFrame:
