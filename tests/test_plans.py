@@ -73,6 +73,7 @@ def test_log_meets_the_verdict_lookup_by_broadcast(spark):
 
 LOG_JOBS = {
     "ingest_access_log": lambda t: rq.clean_access_log(t.access_log),
+    "access_refusals_by_user": lambda t: access.access_refusals_by_user(t.spark, t.folder),
 }
 
 
