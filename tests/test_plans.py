@@ -75,6 +75,7 @@ LOG_JOBS = {
     "ingest_access_log": lambda t: rq.clean_access_log(t.access_log),
     "access_refusals_by_user": lambda t: access.access_refusals_by_user(t.spark, t.folder),
     "access_sessions": lambda t: access.access_sessions(t.spark, t.folder),
+    "audit_access": lambda t: access.audit_access(t.spark, t.folder),
 }
 
 
