@@ -173,6 +173,12 @@ def test_a_stopped_stream_resumes_at_the_next_load_batch(spark, scratch, monkeyp
     assert sorted(r.shift_id for r in found.collect()) == [1, 2, 4]
 
 
+def test_steps_cover_every_load_batch_once(spark):
+    assignments = spark.range(800).selectExpr("id employee_id", "id shift_id", "id div 2 batch_id")
+    steps = list(jobs._steps(assignments, 1))
+    assert steps == [(i, i + 49) for i in range(0, 400, 50)]
+
+
 def test_a_late_shift_has_only_its_warehouse_judged_again(spark, scratch, monkeypatch):
     sites = spark.createDataFrame([(1,), (2,)], "warehouse_id long")
     _stream_shifts(spark, scratch, sites, [(1, 1, 1, 5), (2, 2, 1, 6), (3, 3, 1, 7), (4, 2, 2, 6)], step_rows=100)

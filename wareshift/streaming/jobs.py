@@ -95,6 +95,7 @@ REPLACED = T.StructType([T.StructField("key", T.LongType()), T.StructField("sinc
 ADMITTED = T.StructType([T.StructField("until", T.LongType())])
 STEPS = 1_000_000  # room for the steps of one micro-batch in their numbers
 STEP_ROWS = 1_000_000
+FEW_STEPS = 8  # about; each looks through what was accepted before, so their number must not grow with the micro-batch
 
 
 def _conflict_key(accepted: T.StructType) -> str:
@@ -103,7 +104,8 @@ def _conflict_key(accepted: T.StructType) -> str:
 
 
 def _steps(rows: DataFrame, step_rows: int) -> Iterator[tuple[int, int]]:
-    """Runs of whole load batches, first and last id, of about ``step_rows`` rows."""
+    """Runs of whole load batches, first and last id, of about ``step_rows`` rows, or more to need few steps."""
+    step_rows = max(step_rows, -(-rows.count() // FEW_STEPS))
     first, size = None, 0
     for row in rows.groupBy("batch_id").count().orderBy("batch_id").toLocalIterator():  # one row per load date
         if first is not None and size + row["count"] > step_rows:
