@@ -173,6 +173,15 @@ def test_a_stopped_stream_resumes_at_the_next_load_batch(spark, scratch, monkeyp
     assert sorted(r.shift_id for r in found.collect()) == [1, 2, 4]
 
 
+def test_many_load_batches_take_few_steps(spark, scratch, monkeypatch):
+    sites = spark.createDataFrame([(1,)], "warehouse_id long")
+    calls = _judged_shifts(monkeypatch)
+    _stream_shifts(spark, scratch, sites, [(i, i, 1, i) for i in range(1, 13)] + [(13, 12, 1, 13)])
+    assert calls == [{1, 2}, {3, 4}, {5, 6}, {7, 8}, {9, 10}, {11, 12}, {13}]
+    found = jobs.accepted_table(spark, f"{scratch}/out", jobs.SHIFT_ACCEPTED)
+    assert sorted(r.shift_id for r in found.collect()) == [*range(1, 13)]
+
+
 def test_steps_cover_every_load_batch_once(spark):
     assignments = spark.range(800).selectExpr("id employee_id", "id shift_id", "id div 2 batch_id")
     steps = list(jobs._steps(assignments, 1))
