@@ -50,6 +50,18 @@ def test_what_two_main_parts_share_goes_and_unique_runs_stay(spark):
     assert found == {i: f"{own[i]} {quote} {own[i]}\n\nPage {i}:" if i < 2 else notice for i in range(4)}
 
 
+def test_articles_lose_unnamed_notices_that_their_host_repeats(spark):
+    notice = "We are closed for the holidays and will answer your letters in January"
+    quote = "an apple a day keeps the doctor away so they say in every village"
+    own = {i: " ".join(f"word{i}x{k}" for k in range(30)) for i in range(3)}
+    rows = [(i, f"http://{'h' if i < 2 else 'other'}.org/{i}",
+             f"<article><h1>Page {i}</h1><div>{notice}</div><p>{own[i]}</p><p>{quote}</p><div>{own[i]} end</div></article>")
+            for i in range(3)]
+    found = {r.page_id: r.text.split("\n\n") for r in html_text.main_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: [f"Page {i}", *[notice] * (i == 2), own[i], quote, f"{own[i]} end"] for i in range(3)}
+
+
 def test_no_pages(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id int, url string, html string")).collect() == []
 

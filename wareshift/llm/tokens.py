@@ -17,6 +17,7 @@ SLICE_BYTES = 2 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BYTE = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, np.uint64)
+_CASED_BYTE = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -61,13 +62,15 @@ def row_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each row.
 
+    With ``cased``, A-Z differ from a-z.
     The bytes are worked through in pieces that end between words, so a very
     long text needs memory for its words only.
     """
     data, offsets = text_buffers(column)
+    table = _CASED_BYTE if cased else _BYTE
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     hashes, places, at = [], [], 0
@@ -89,7 +92,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         first = np.flatnonzero(inside & cut[:-1])
         last = np.flatnonzero(inside & cut[1:]) + 1
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_BYTE[piece] * _power(_BASE, len(piece)), out=sums[1:])
+        np.cumsum(table[piece] * _power(_BASE, len(piece)), out=sums[1:])
         hashes.append(mix((sums[last] - sums[first]) * _power(_INVERSE, len(piece))[first]))
         places.append(first + at)
         at = end
