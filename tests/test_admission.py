@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wareshift.jobs import loads
+from wareshift.operators import resolve_in_batch_order
 from wareshift.plans import loading as ld
 from wareshift.sources import RawTables
 
@@ -169,3 +170,18 @@ def test_gates_agree_with_the_full_admission(spark, scratch):
         got = loads.admit_assignment_batch(spark, path, batch=b, out=f"{scratch}/a{b}")
         want = full_a.where(F.col("batch_id") == b).select("employee_id", "shift_id", "accepted", "reasons")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_few_conflicts_take_few_tasks(spark):
+    """Each round of the resolution costs tasks for the rows it holds, not for every shuffle partition."""
+    nodes = spark.createDataFrame([(1, 1, True), (2, 2, True), (3, 3, True)], "node int, batch int, ok boolean")
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "node int, other int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        decided = resolve_in_batch_order(nodes, edges)
+        parts = decided.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r.node, r.accepted) for r in decided.collect()} == {(1, True), (2, False), (3, True)}
+    assert parts < 60

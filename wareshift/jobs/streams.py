@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wareshift.jobs import loads
 from wareshift.plans import access as ac
 from wareshift.plans import loading as ld
-from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage
+from wareshift.session import ensure_checkpoint_dir, new_run_folder, cut_lineage_sized
 from wareshift.sources import RawTables
 from wareshift.streaming import jobs as sj
 
@@ -48,15 +48,15 @@ def stream_assignment_admission(spark: SparkSession, folder: str, out: str | Non
     """As ``stream_shift_admission``, for assignments."""
     out = _start(spark, "stream_assignment_admission", out)
     t = RawTables(spark, folder)
-    shifts = cut_lineage(ld.shift_result(loads._shift_judgements(t)).accepted)
-    employees = cut_lineage(loads._employees(t).accepted)
+    shifts = cut_lineage_sized(ld.shift_result(loads._shift_judgements(t)).accepted)
+    employees = cut_lineage_sized(loads._employees(t).accepted)
     q = sj.assignment_admission_stream(spark, folder, employees, shifts, out, max_files, step_rows=step_rows)
     sj.run_to_end(q)
     return sj.accepted_table(spark, out, sj.ASSIGN_ACCEPTED)
 
 
 def _lookup(t: RawTables) -> DataFrame:
-    return cut_lineage(ac.verdict_lookup(t.role_member, t.access_rule, t.db_object))
+    return cut_lineage_sized(ac.verdict_lookup(t.role_member, t.access_rule, t.db_object))
 
 
 def stream_access_audit(spark: SparkSession, folder: str, out: str | None = None,

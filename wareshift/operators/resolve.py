@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareshift.session import ensure_checkpoint_dir, cut_lineage
+from wareshift.session import ensure_checkpoint_dir, cut_lineage_sized
 
 
 def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                     .where(F.col("node") != F.col("other"))
                     .select("node", "batch", "other", "obatch")
                     .distinct())
-    both_ok = cut_lineage(both_ok)
+    both_ok = cut_lineage_sized(both_ok)
     active = both_ok.select("node").distinct()
 
     settled = (nodes.join(active.withColumn("_active", F.lit(True)), "node", "left")
@@ -58,7 +58,7 @@ def resolve_in_batch_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                     .select("node", F.lit(None).cast("boolean").alias("pre"),
                             F.lit(None).cast("boolean").alias("acc")))
     while status.where(F.col("acc").isNull()).limit(1).count() > 0:
-        status = cut_lineage(_round(status, earlier, same))
+        status = cut_lineage_sized(_round(status, earlier, same))
     return settled.unionByName(status.select("node", "pre", F.col("acc").alias("accepted")))
 
 
@@ -73,7 +73,7 @@ def resolve_whole_batches(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     batch_of = nodes.where("ok").select("node", "batch")
-    linked = cut_lineage(edges.join(batch_of, "node")
+    linked = cut_lineage_sized(edges.join(batch_of, "node")
                               .join(batch_of.select(F.col("node").alias("other"), F.col("batch").alias("obatch")), "other")
                               .where("obatch <= batch").select("node", "batch", "obatch"))
     blockers: dict[int, set[int]] = {}

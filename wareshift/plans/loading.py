@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from wareshift.functions import age_years, fold, is_blank, minute_of, parse_ymd, ts_of_minute
 from wareshift.operators import latest_per_key, meeting_pairs, resolve_in_batch_order
 from wareshift.plans.roster import MIN_REST
-from wareshift.session import ensure_checkpoint_dir, cut_lineage
+from wareshift.session import ensure_checkpoint_dir, cut_lineage_sized
 
 OVERLAP_CODE = 51001
 REST_CODE = 51002
@@ -291,7 +291,7 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
               ("warehouse_missing", F.col("warehouse_id").isNotNull() & ~F.col("_wh_ok")),
               ("duplicate_key", (F.col("_versions") > 1) | F.col("_hist_dup")),
               ("overlap", F.col("_hist_overlap"))]
-    rows = cut_lineage(rows.withColumn("_static", reasons_of(*static)))
+    rows = cut_lineage_sized(rows.withColumn("_static", reasons_of(*static)))
 
     ok = rows.where(F.size("_static") == 0).select(*SHIFT_NODE)
     node = F.struct(*[F.col(c) for c in SHIFT_NODE])
@@ -302,7 +302,7 @@ def judge_shifts(work_shift: DataFrame, warehouses: DataFrame, history: DataFram
     dup_edges = (ok.select(node.alias("node"), "shift_id")
                    .join(ok.select(node.alias("other"), "shift_id"), "shift_id")
                    .where(F.col("node.batch_id") != F.col("other.batch_id")).select("node", "other"))
-    edges = cut_lineage(overlap_edges.withColumn("kind", F.lit("overlap"))
+    edges = cut_lineage_sized(overlap_edges.withColumn("kind", F.lit("overlap"))
                         .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))))
     nodes = rows.select(node.alias("node"), F.col("batch_id").alias("batch"), (F.size("_static") == 0).alias("ok"))
     status = resolve(nodes, edges.select("node", "other"))
@@ -343,7 +343,7 @@ def _edge_reasons(edges: DataFrame, status: DataFrame, batch_rule: str) -> DataF
 
 
 def load_shifts(work_shift: DataFrame, warehouses: DataFrame) -> LoadResult:
-    judged = cut_lineage(judge_shifts(work_shift, warehouses))
+    judged = cut_lineage_sized(judge_shifts(work_shift, warehouses))
     return shift_result(judged)
 
 
@@ -385,7 +385,7 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
     """
     ensure_checkpoint_dir(shift_assignment.sparkSession)
     employees = employees.select("employee_id").distinct()
-    times = cut_lineage(shifts.select("shift_id", minute_of("begin_ts").alias("lo"),
+    times = cut_lineage_sized(shifts.select("shift_id", minute_of("begin_ts").alias("lo"),
                                       minute_of("end_ts").alias("hi")))
     rows = shift_assignment.select(*ASSIGN_NODE).distinct()
     rows = _member(rows, employees, "employee_id", "_emp_ok")
@@ -402,7 +402,7 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
               ("shift_missing", F.col("shift_id").isNotNull() & F.col("lo").isNull()),
               ("duplicate_key", F.col("_hist_dup")),
               ("rest", F.col("_hist_rest"))]
-    rows = cut_lineage(rows.withColumn("_static", reasons_of(*static)))
+    rows = cut_lineage_sized(rows.withColumn("_static", reasons_of(*static)))
 
     ok = rows.where(F.size("_static") == 0).select(*ASSIGN_NODE, "lo", "hi")
     node = F.struct(*[F.col(c) for c in ASSIGN_NODE])
@@ -419,7 +419,7 @@ def judge_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts:
     dup_edges = (ok.select(node.alias("node"), "employee_id", "shift_id")
                    .join(ok.select(node.alias("other"), "employee_id", "shift_id"), ["employee_id", "shift_id"])
                    .where(F.col("node.batch_id") != F.col("other.batch_id")).select("node", "other"))
-    edges = cut_lineage(rest_edges.withColumn("kind", F.lit("rest"))
+    edges = cut_lineage_sized(rest_edges.withColumn("kind", F.lit("rest"))
                         .unionByName(dup_edges.withColumn("kind", F.lit("duplicate_key"))))
     nodes = rows.select(node.alias("node"), F.col("batch_id").alias("batch"), (F.size("_static") == 0).alias("ok"))
     status = resolve(nodes, edges.select("node", "other"))
@@ -448,7 +448,7 @@ def assignment_result(judged: DataFrame) -> LoadResult:
 
 
 def load_assignments(shift_assignment: DataFrame, employees: DataFrame, shifts: DataFrame) -> LoadResult:
-    return assignment_result(cut_lineage(judge_assignments(shift_assignment, employees, shifts)))
+    return assignment_result(cut_lineage_sized(judge_assignments(shift_assignment, employees, shifts)))
 
 
 # ---------------------------------------------------------------- reports over loads

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+MERGE_CACHED_KEY = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wareshift",
@@ -80,3 +81,18 @@ def cut_lineage(df):
     out = kept.checkpoint()
     kept.unpersist()
     return out
+
+
+def cut_lineage_sized(df):
+    """``cut_lineage`` into parts that follow the size of the rows, not the number of shuffle partitions.
+
+    Spark keeps every shuffle partition of a cached table by default, however few rows it holds, and each then
+    costs a task and a file.  Steps that follow one another many times spend most of their time on that.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(MERGE_CACHED_KEY)
+    conf.set(MERGE_CACHED_KEY, "true")
+    try:
+        return cut_lineage(df)
+    finally:
+        conf.set(MERGE_CACHED_KEY, before)

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareshift.session import cut_lineage
+from wareshift.session import cut_lineage_sized
 from pyspark.sql import types as T
 
 from wareshift.operators import latest_per_key
@@ -55,12 +55,12 @@ def stock_merge_stream(spark: SparkSession, folder: str, warehouses: DataFrame,
     cannot bring them back.  Ordering is by ``counted_at`` then ``batch_id``, never by arrival, so late rows and
     repeated rows change nothing.  Versions that this run wrote are removed once two newer ones exist.
     """
-    wh = cut_lineage(warehouses.select("warehouse_id").distinct())
-    pr = cut_lineage(products.select("product_id").distinct())
+    wh = cut_lineage_sized(warehouses.select("warehouse_id").distinct())
+    pr = cut_lineage_sized(products.select("product_id").distinct())
     written: list[str] = []
 
     def merge(batch: DataFrame, number: int) -> None:
-        judged = cut_lineage(ld.stock_judgements(batch, wh, pr))
+        judged = cut_lineage_sized(ld.stock_judgements(batch, wh, pr))
         valid = judged.where(F.size("reasons") == 0).select(*STOCK_ROW.fieldNames())
         last = _last_stock(spark, out, before=number)
         latest = latest_per_key(valid.unionByName(last), ["warehouse_id", "product_id"], ["counted_at", "batch_id"],
@@ -144,7 +144,7 @@ def _admission_stream(spark: SparkSession, folder: str, name: str, accepted: T.S
                 reached = F.col(key).eqNullSafe(F.col("key")) & (F.col("batch_id") >= F.col("since"))
                 staged = read_batches(spark, f"{out}/staged", schema, numbered=True)
                 again = staged.where((F.col("batch") < number) & (F.col("batch_id") >= first)).join(since, reached)
-                again = cut_lineage(again.select(*schema.names, "key", "since"))
+                again = cut_lineage_sized(again.select(*schema.names, "key", "since"))
                 replaced = again.select("key", "since").distinct()
                 history = accepted_table(spark, out, accepted).join(replaced, reached, "left_anti")
                 result = judge(rows.unionByName(again.select(*schema.names)), history)
@@ -162,10 +162,10 @@ def _admission_stream(spark: SparkSession, folder: str, name: str, accepted: T.S
 def shift_admission_stream(spark: SparkSession, folder: str, warehouses: DataFrame, out: str,
                            max_files: int | None = None, available_now: bool = True, step_rows: int = STEP_ROWS):
     """Admit shifts under the duration and overlap rules as their load batches arrive."""
-    wh = cut_lineage(warehouses.select("warehouse_id").distinct())
+    wh = cut_lineage_sized(warehouses.select("warehouse_id").distinct())
     return _admission_stream(
         spark, folder, "work_shift", SHIFT_ACCEPTED,
-        lambda rows, history: ld.shift_result(cut_lineage(ld.judge_shifts(rows, wh, history=history))),
+        lambda rows, history: ld.shift_result(cut_lineage_sized(ld.judge_shifts(rows, wh, history=history))),
         out, max_files, available_now, step_rows)
 
 
@@ -173,11 +173,11 @@ def assignment_admission_stream(spark: SparkSession, folder: str, employees: Dat
                                 out: str, max_files: int | None = None, available_now: bool = True,
                                 step_rows: int = STEP_ROWS):
     """Admit assignments under the minimum-rest rule as their load batches arrive."""
-    emp = cut_lineage(employees.select("employee_id").distinct())
-    sh = cut_lineage(shifts.select("shift_id", "begin_ts", "end_ts"))
+    emp = cut_lineage_sized(employees.select("employee_id").distinct())
+    sh = cut_lineage_sized(shifts.select("shift_id", "begin_ts", "end_ts"))
     return _admission_stream(
         spark, folder, "shift_assignment", ASSIGN_ACCEPTED,
-        lambda rows, history: ld.assignment_result(cut_lineage(ld.judge_assignments(rows, emp, sh, history=history))),
+        lambda rows, history: ld.assignment_result(cut_lineage_sized(ld.judge_assignments(rows, emp, sh, history=history))),
         out, max_files, available_now, step_rows)
 
 
