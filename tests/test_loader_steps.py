@@ -135,3 +135,26 @@ def test_stopped_refresh_is_resumed_and_serves_the_gates(spark, scratch, monkeyp
     for gate in (loads.admit_shift_batch, loads.admit_assignment_batch):
         from_stored = gate(spark, folder, snapshot=snapshot).collect()
         assert sorted(map(str, from_stored)) == sorted(map(str, gate(spark, folder).collect()))
+
+
+def test_refresh_writes_few_assignments_in_few_tasks(spark, scratch, monkeypatch):
+    """A loaded table is written in parts that follow its rows, not the number of shuffle partitions."""
+    spark.createDataFrame([(1, 7, 20240101), (2, 7, 20240101), (9, 7, 20240101)],
+                          "employee_id bigint, shift_id bigint, batch_id bigint").write.parquet(f"{scratch}/shift_assignment.parquet")
+    spark.createDataFrame([(1,), (2,)], "employee_id bigint").write.parquet(f"{scratch}/snap/employee")
+    (spark.sql("SELECT 7L AS shift_id, timestamp_ntz'2024-01-02 08:00:00' AS begin_ts, timestamp_ntz'2024-01-02 17:00:00' AS end_ts")
+          .write.parquet(f"{scratch}/snap/work_shift"))
+    parts, write = [], refresh.write_table
+
+    def counted(df, *args, **kwargs):
+        parts.append(df.rdd.getNumPartitions())
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(refresh, "write_table", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        assert refresh._step(spark, RawTables(spark, scratch), f"{scratch}/snap", "shift_assignment") == (2, 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(parts) < 60

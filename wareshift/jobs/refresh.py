@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from wareshift.functions import minute_of
 from wareshift.plans import loading as ld
 from wareshift.plans import requests as rq
-from wareshift.session import cut_lineage, ensure_checkpoint_dir, work_root
+from wareshift.session import cut_lineage_sized, ensure_checkpoint_dir, work_root
 from wareshift.sources import RawTables, read_table, write_table
 from wareshift.sources.snapshots import path_exists
 
@@ -90,12 +90,12 @@ def _step(spark: SparkSession, t: RawTables, snap: str, table: str) -> tuple[int
     elif table == "stock":
         put(ld.load_stock(t.stock, upstream("warehouse"), upstream("product")))
     elif table == "work_shift":
-        judged = cut_lineage(ld.judge_shifts(t.work_shift, upstream("warehouse")))
+        judged = cut_lineage_sized(ld.judge_shifts(t.work_shift, upstream("warehouse")))
         raw = t.work_shift.withColumn("lo", minute_of("begin_ts")).withColumn("hi", minute_of("end_ts"))
         quarantine = _raw_quarantine(raw, judged, ld.SHIFT_NODE, ld.OVERLAP_CODE).drop("lo", "hi")
         put(ld.LoadResult(ld.shift_result(judged).accepted, quarantine), ["batch_id"], ["shift_id"])
     elif table == "shift_assignment":
-        judged = cut_lineage(ld.judge_assignments(t.shift_assignment, upstream("employee"), upstream("work_shift")))
+        judged = cut_lineage_sized(ld.judge_assignments(t.shift_assignment, upstream("employee"), upstream("work_shift")))
         quarantine = _raw_quarantine(t.shift_assignment, judged, ld.ASSIGN_NODE, ld.REST_CODE)
         put(ld.LoadResult(ld.assignment_result(judged).accepted, quarantine))
     elif table == "access_log":
