@@ -13,9 +13,8 @@ the predicted one agree meet in one group, which holds the nodes below these
 bytes and answers every slice with the probabilities it asked for.  Only the
 ``TOP`` upper levels, whose size the alphabet bounds, pass through the driver.
 
-The word counts behind the plain unigram score stay distributed: only words
-that make up at least one in ``2**COMMON_BITS`` tokens are sent to the tasks, and
-the others are joined.
+The word counts behind the plain unigram score stay distributed, too: each slice
+asks once for every distinct word that it has, however many of its texts do.
 
 A-Z count as a-z.  A null or empty text is its end alone.  Repeated rows are
 scored alike.  With nothing to train on, every byte has the same probability.
@@ -40,7 +39,6 @@ TOP = 2
 LEAST = 2
 #: Bytes of text in a slice, and in the pieces that it is worked through in.
 SLICE, PIECE = 16 << 20, 1 << 20
-COMMON_BITS = 18
 SMOOTHING = 0.1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -91,6 +89,13 @@ def _sum_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[new], np.add.reduceat(np.concatenate([p[1] for p in parts])[order], new) if len(new) else np.zeros(0)
 
 
+def _once(parts: list[np.ndarray]) -> np.ndarray:
+    """The distinct keys of all parts in order."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
 def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of about ``SLICE`` bytes of text each, as compressed Arrow streams."""
     number, parts, size = TaskContext.get().partitionId() << 24, [], 0
@@ -120,19 +125,36 @@ def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks().to_batches()[0]
 
 
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice, its distinct words and the end."""
+    for batch in batches:
+        for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = _unpack(packed).column(2)
+            parts = [_once([word_hashes(texts[first:last])[0]]) for first, last in row_slices(texts)]
+            keys = _once([*parts, np.array([END])])
+            yield pa.record_batch({"slice": np.full(len(keys), number, np.int64), "key": keys.view(np.int64)})
+            del texts, parts, keys
+            _give_back()
+
+
 def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """By pieces: the sequence at each place to predict, and its text.
+    """By pieces: the sequence at each place to predict, and its text."""
+    for first, last in row_slices(texts, PIECE):
+        yield _piece_sequences(texts[first:last], first)  # holds nothing of a piece once it is handed over
+
 
-    A sequence has the byte to predict lowest and the one just before it highest,
+def _piece_sequences(texts: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sequence has the byte to predict lowest and the one just before it highest,
     so that sequences in order are a tree in order.
     """
-    for first, last in row_slices(texts, PIECE):
-        stream, at, row = _stream(texts[first:last])
-        keys = np.zeros(len(stream) - DEPTH, np.uint64)
-        for back in (*range(1, DEPTH + 1), 0):
-            keys <<= _BYTE
-            keys |= stream[DEPTH - back:len(stream) - back]
-        yield keys[at - DEPTH], row + first
+    stream, at, row = _stream(texts)
+    at -= DEPTH
+    row += first
+    keys = np.zeros(len(stream) - DEPTH, np.uint64)
+    for back in (*range(1, DEPTH + 1), 0):
+        keys <<= _BYTE
+        keys |= stream[DEPTH - back:len(stream) - back]
+    return keys[at], row
 
 
 def _distinct(texts: pa.Array, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +165,7 @@ def _distinct(texts: pa.Array, trains: np.ndarray) -> tuple[np.ndarray, np.ndarr
         keys = coded >> np.uint64(1)
         new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         parts.append((keys[new], np.add.reduceat(coded & np.uint64(1), new).astype(float)))
+        del keys, row, coded, new
         if len(parts) == 4:
             parts = [_sum_up(parts)]
     return _sum_up(parts)
@@ -308,8 +331,8 @@ def _answer(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) ->
         logs = np.log10(np.where(bits, state[2][place], 1 - state[2][place])).sum(axis=0).astype(np.float32)
         for number, size, data in zip(lists["slice"].to_pylist(), lists["size"].to_pylist(), lists["list"]):
             planes = logs[np.searchsorted(keys, _expand(data, size)[0])].view(np.uint8).reshape(size, 4).T.tobytes()
-            yield pa.record_batch({"slice": pa.array([number], pa.int64()), "group": pa.array([group], pa.int32()),
-                                   "size": pa.array([size], pa.int64()),
+            yield pa.record_batch({"slice": pa.array([number], pa.int64()), "key": pa.array([group], pa.int64()),
+                                   "n": pa.array([size], pa.int64()),
                                    "logs": pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary())})
         del keys, n, levels, place, above, state, bits, logs
         _give_back()
@@ -317,20 +340,28 @@ def _answer(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) ->
 
 def _tree_scores(texts: pa.Array, answers: pa.Table, groups: int) -> np.ndarray:
     """Log10 probability of each text with its end."""
-    keys, _ = _distinct(texts, np.zeros(len(texts), bool))
-    answers, parts = answers.sort_by("group"), []
-    for size, data in zip(answers["size"].to_pylist(), answers["logs"]):
+    parts = []
+    for places, row in _sequences(texts):
+        parts.append(_once([places]))
+        del places, row
+        if len(parts) == 4:
+            parts = [_once(parts)]
+    keys = _once(parts)
+    answers, parts = answers.sort_by("key"), []
+    for size, data in zip(answers["n"].to_pylist(), answers["logs"]):
         planes = np.frombuffer(pa.decompress(data.as_buffer(), 4 * size, codec="zstd"), np.uint8).reshape(4, size)
         parts.append(np.ascontiguousarray(planes.T).view(np.float32).ravel())
     logs, out = np.empty(len(keys), np.float32), np.zeros(len(texts))
     logs[_by_group(keys, groups)[0]] = np.concatenate(parts)
+    del answers, parts
     for places, row in _sequences(texts):
-        coded = pa.array(places).dictionary_encode()
-        own = coded.dictionary.to_numpy()
-        order = np.argsort(own)
-        found = np.empty(len(own), np.float32)
-        found[order] = logs[np.searchsorted(keys, own[order])]  # in order, the search stays in the cache
-        out[row[0]:row[-1] + 1] = np.bincount(row - row[0], found[coded.indices.to_numpy()])
+        for first in range(row[0], row[-1] + 1, 256):  # a text's number among 256 fits below its sequences
+            begin, end = np.searchsorted(row, (first, first + 256))
+            coded = places[begin:end] << _BYTE | (row[begin:end] - first).astype(np.uint64)
+            coded.sort()  # in order, the search stays in the cache
+            sums = np.bincount((coded & np.uint64(255)).view(np.int64), logs[np.searchsorted(keys, coded >> _BYTE)])
+            out[first:first + len(sums)] = sums
+        del places, row, coded
     return out
 
 
@@ -349,8 +380,6 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     words = cut_lineage(docs.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "key bigint, n bigint")
                             .groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = words.where(F.col("n") * (1 << COMMON_BITS) >= total).orderBy("key").toArrow()
-    common = common["key"].to_numpy(), common["n"].to_numpy()
     folder = new_run_folder(spark, "text-scores")
     docs.mapInArrow(_pack_slices, "slice bigint, n_bytes bigint, packed binary").write.parquet(f"{folder}/slices")
     slices = spark.read.parquet(f"{folder}/slices")
@@ -365,53 +394,41 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     upper = (lists.mapInArrow(_upper_sums, "key bigint, " + ", ".join(f"{x} double" for x in sums))
                   .groupBy("key").agg(*[F.sum(x).alias(x) for x in sums]).toArrow())
     upper = spark.sparkContext.broadcast(_upper_levels(upper) if len(upper) else None)
+    # A slice gets two kinds of answers: a group's number and size with logs, and a word with its count and no logs.
+    counts = slices.select("slice", "packed").mapInArrow(_list_words, "slice bigint, key bigint").join(words, "key")
     answers = lists.mapInArrow(lambda batches: _answer(batches, upper.value),
-                               "slice bigint, group int, size bigint, logs binary")
-    common = spark.sparkContext.broadcast(common)
+                               "slice bigint, key bigint, n bigint, logs binary") \
+        .unionByName(counts.withColumn("logs", F.lit(None).cast("binary")))
     unit = np.log10(total + SMOOTHING * (distinct + 1))
 
     def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, n = common.value
-        logs, row = np.log10(n + SMOOTHING) - unit, packed["slice"][0].as_py() << 32
         batch, out = _unpack(packed["packed"][0]), []
-        scores = _tree_scores(batch.column(2), answers, groups)
+        counts = answers.filter(answers["logs"].is_null()).select(["key", "n"]).sort_by("key")
+        keys = counts["key"].to_numpy()
+        logs = np.log10(np.append(counts["n"].to_numpy(), 0) + SMOOTHING) - unit  # the last is for unknown words
+        scores = _tree_scores(batch.column(2), answers.filter(answers["logs"].is_valid()), groups)
         for first, last in row_slices(batch.column(2)):
             texts = batch.column(2)[first:last]
             hashes, sizes = word_hashes(texts)
             of = np.append(np.repeat(np.arange(len(texts)), sizes), np.arange(len(texts)))
             hashes = np.append(hashes, np.full(len(texts), END)).view(np.int64)
-            place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-            known = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            rare, rare_of = hashes[~known], of[~known]
-            order = np.argsort(rare_of, kind="stable")
-            ends = np.append(0, np.cumsum(np.bincount(rare_of, minlength=len(texts)))).astype(np.int32)
+            place = np.searchsorted(keys, hashes)
+            place[np.append(keys, 0)[place] != hashes] = len(keys)
             out.append(pa.record_batch({
-                "row": np.arange(row + first, row + last), "id": batch.column(0)[first:last],
-                "held_out": batch.column(1)[first:last], "n_tokens": sizes.astype(np.int64) + 1,
-                "common": np.bincount(of[known], minlength=len(texts)).astype(np.int64),
-                "common_score": np.bincount(of[known], logs[place[known]] if len(keys) else None,
-                                            minlength=len(texts)).astype(float),
-                "score": scores[first:last], "n_bytes": np.diff(text_buffers(texts)[1]) + 1,
-                "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order]))}))
+                "id": batch.column(0)[first:last], "held_out": batch.column(1)[first:last],
+                "n_tokens": sizes.astype(np.int64) + 1,
+                "n_known": np.bincount(of[place < len(keys)], minlength=len(texts)).astype(np.int64),
+                "base_score": np.bincount(of, logs[place], minlength=len(texts)),
+                "score": scores[first:last], "n_bytes": np.diff(text_buffers(texts)[1]) + 1}))
         _give_back()
         return pa.Table.from_batches(out)
 
     slices.select("slice", "packed").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
-        score, f"row bigint, id {docs.schema['id'].dataType.simpleString()}, held_out boolean, "
-               "n_tokens bigint, common bigint, common_score double, score double, n_bytes bigint, "
-               "rare array<bigint>").write.parquet(f"{folder}/scores")
-    scored = spark.read.parquet(f"{folder}/scores")
-    seen = F.coalesce("n", F.lit(0))
-    rest = (scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
-                  .join(words, "key", "left").groupBy("row")
-                  .agg(F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                       F.sum(F.col("times") * (F.log10(seen + F.lit(SMOOTHING)) - F.lit(float(unit)))).alias("rare_score")))
-    return scored.drop("rare").join(rest, "row", "left").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens",
-        (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
-        (-F.col("score") * F.lit(float(np.log2(10))) / F.col("n_bytes")).alias("bits_per_byte"))
+        score, f"id {docs.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, "
+               "base_score double, score double, n_bytes bigint").write.parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores").select(
+        F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+        "base_score", "score", (-F.col("score") * F.lit(float(np.log2(10))) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
